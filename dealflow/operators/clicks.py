@@ -68,3 +68,30 @@ def click_orphan_check(clicks: DataFrame, links: DataFrame) -> DataFrame:
     """Clicks whose slug has no link in the catalog."""
     return clicks.join(links.select("slug"), "slug", "left_anti").select(
         "id", "slug", "created_at", "referrer", "page_url", "user_agent")
+
+
+# Reference SQL (DuckDB) of the default parameters: 24 hours before 2024-01-31 00:00 UTC.
+CLICK_LINK_JOIN_SQL = """
+SELECT c.id, c.slug, c.created_at, l.network
+FROM short_link_clicks c JOIN short_links l ON l.slug = c.slug
+WHERE c.created_at >= TIMESTAMPTZ '2024-01-30 00:00:00+00'
+"""
+
+CLICKS_BY_NETWORK_SQL = """
+SELECT l.network, count(*)::BIGINT AS clicks
+FROM short_link_clicks c JOIN short_links l ON l.slug = c.slug
+WHERE c.created_at >= TIMESTAMPTZ '2024-01-30 00:00:00+00'
+GROUP BY l.network
+"""
+
+DAILY_CLICKS_BY_NETWORK_SQL = """
+SELECT (c.created_at AT TIME ZONE 'America/Sao_Paulo')::DATE AS click_date, l.network, count(*)::BIGINT AS clicks
+FROM short_link_clicks c JOIN short_links l ON l.slug = c.slug
+GROUP BY 1, 2
+"""
+
+CLICK_ORPHANS_SQL = """
+SELECT c.id, c.slug, c.created_at, c.referrer, c.page_url, c.user_agent
+FROM short_link_clicks c
+WHERE NOT EXISTS (SELECT 1 FROM short_links l WHERE l.slug = c.slug)
+"""

@@ -177,3 +177,30 @@ def landing_funnel(events: DataFrame) -> DataFrame:
         F.count_if(F.col("s90") > 0).alias("scrolled_90"),
         F.count_if(F.col("leads") > 0).alias("leads"),
         F.count_if(F.col("offers") > 0).alias("offer_clicks"))
+
+
+# Reference SQL (DuckDB) over the distinct events.
+_DISTINCT_EVENTS = "(SELECT DISTINCT ON (event_id) * FROM page_events ORDER BY event_id)"
+
+PAGE_ONCE_EVENTS_SQL = f"""
+WITH first_load AS (
+  SELECT DISTINCT ON (page_view_id) page_view_id, event_id, ts, page_url, page_type
+  FROM {_DISTINCT_EVENTS} WHERE kind = 'load' ORDER BY page_view_id, seq)
+SELECT page_view_id, 'PageView' AS event_name, event_id, ts, page_url, page_type FROM first_load
+UNION ALL
+SELECT page_view_id, 'ViewContent', event_id, ts, page_url, page_type FROM first_load WHERE page_type = 'landing'
+"""
+
+SCROLL_MILESTONES_SQL = f"""
+WITH samples AS (
+  SELECT page_view_id, event_id, ts, page_url, seq,
+         CASE WHEN scroll_height - coalesce(viewport_h, 0) <= 0 THEN 100
+              ELSE least(100, greatest(0, round(coalesce(scroll_top, 0) /
+                   (scroll_height - coalesce(viewport_h, 0)) * 100))) END AS pct
+  FROM {_DISTINCT_EVENTS} WHERE kind IN ('scroll', 'resize')),
+marks AS (SELECT * FROM (VALUES (50), (90)) t(mark))
+SELECT DISTINCT ON (page_view_id, mark) page_view_id, 'Scroll' || mark AS event_name, event_id, ts, page_url,
+       mark::INTEGER AS scroll_percent
+FROM samples JOIN marks ON pct >= mark
+ORDER BY page_view_id, mark, seq
+"""

@@ -267,3 +267,58 @@ def catalog_health_report(links: DataFrame, as_of: datetime | None = None,
 def link_schema_evolve(old: DataFrame, new: DataFrame) -> DataFrame:
     """Bring an older snapshot without ``network``/``product_id`` to the current schema."""
     return new.select(*LINK_COLUMNS).unionByName(old, allowMissingColumns=True).select(*LINK_COLUMNS)
+
+
+# Reference SQL (DuckDB) of the catalog checks, with the default policy and as_of 2024-01-31.
+def _reference_sql() -> dict[str, str]:
+    from dealflow.functions.policy_sql import target_allowed_any_sql, target_allowed_sql
+
+    allowed = target_allowed_sql("target_url", "network")
+    nets = ", ".join(f"'{n}'" for n in NETWORKS)
+    prod_bad = "(product_id IS NULL OR NOT regexp_matches(product_id, '^[a-z0-9][a-z0-9-]{1,79}\\z'))"
+    net_bad = f"(network IS NULL OR network NOT IN ({nets}))"
+    failures = f"""list_filter([
+        CASE WHEN slug IS NULL THEN 'not_null_slug' END,
+        CASE WHEN target_url IS NULL THEN 'not_null_target_url' END,
+        CASE WHEN active IS NULL THEN 'not_null_active' END,
+        CASE WHEN created_at IS NULL THEN 'not_null_created_at' END,
+        CASE WHEN updated_at IS NULL THEN 'not_null_updated_at' END,
+        CASE WHEN NOT regexp_matches(slug, '^[a-z0-9][a-z0-9-]{{1,100}}\\z') THEN 'slug_format' END,
+        CASE WHEN NOT starts_with(target_url, 'https://') THEN 'target_https' END,
+        CASE WHEN active AND {net_bad} THEN 'network_allowed' END,
+        CASE WHEN active AND {prod_bad} THEN 'product_id_format' END,
+        CASE WHEN active AND NOT coalesce({allowed}, false) THEN 'target_allowed' END], lambda x: x IS NOT NULL)"""
+    live = (f"coalesce(active, false) AND coalesce({allowed}, false) "
+            f"AND (expires_at IS NULL OR expires_at > TIMESTAMPTZ '2024-01-31 00:00:00+00')")
+    amazon = "lower(network) = 'amzn' AND coalesce(active, false)"
+    return {
+        "link_policy_check": f"SELECT slug, network, target_url, {allowed} AS allowed FROM short_links",
+        "link_policy_any": f"SELECT slug, {target_allowed_any_sql('target_url')} AS allowed_any FROM short_links",
+        "link_constraint_check": f"SELECT slug, unnest({failures}) AS \"constraint\" FROM short_links",
+        "link_live_filter": f"SELECT * FROM short_links WHERE {live}",
+        "link_tag_audit": f"""SELECT count(*) FILTER (WHERE {amazon})::BIGINT AS active_amazon_links,
+            count(*) FILTER (WHERE {amazon} AND regexp_matches(target_url, '(?i)[?&]tag=demo\\-20(?:&|\\z)'))::BIGINT
+                AS with_current_tag,
+            count(*) FILTER (WHERE {amazon} AND regexp_matches(target_url, '(?i)[?&]tag=(?:old1\\-20|old2\\-20)(?:&|\\z)'))::BIGINT
+                AS with_retired_tag
+            FROM short_links""",
+        "catalog_health_report": f"""SELECT network, count(*)::BIGINT AS links,
+            count(*) FILTER (WHERE active)::BIGINT AS active_links,
+            count(*) FILTER (WHERE {live})::BIGINT AS live_links,
+            count(*) FILTER (WHERE coalesce({allowed}, false))::BIGINT AS allowed_links,
+            count(*) FILTER (WHERE len({failures}) > 0)::BIGINT AS failing_links
+            FROM short_links GROUP BY network""",
+        "link_deactivate_invalid": f"""SELECT slug, target_url, title,
+            CASE WHEN m THEN false ELSE active END AS active, expires_at, created_at,
+            CASE WHEN m THEN TIMESTAMPTZ '2024-01-31 00:00:00+00' ELSE updated_at END AS updated_at, network, product_id
+            FROM (SELECT *, coalesce(active, false) AND ({net_bad} OR {prod_bad}
+                  OR NOT coalesce({allowed}, false)) AS m FROM short_links)""",
+        "link_product_backfill": f"""SELECT slug, target_url, title, active, expires_at, created_at,
+            CASE WHEN m THEN TIMESTAMPTZ '2024-01-31 00:00:00+00' ELSE updated_at END AS updated_at, network,
+            CASE WHEN m THEN left(regexp_replace(regexp_replace(slug, '^({'|'.join(NETWORKS)})-', ''),
+                                                 '[^a-z0-9-]+', '-', 'g'), 80) ELSE product_id END AS product_id
+            FROM (SELECT *, {prod_bad} AS m FROM short_links)""",
+    }
+
+
+REFERENCE_SQL: dict[str, str] = _reference_sql()

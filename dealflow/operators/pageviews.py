@@ -343,3 +343,32 @@ def page_view_snapshots_core(events: DataFrame) -> DataFrame:
     running = _running_engagement(distinct_events(events))
     return running.where(F.col("kind").isin("load", "flush") & F.col("_load_seq").isNotNull()) \
         .select("event_id", "page_view_id", "seq", "ts", "duration_ms", "visible_ms")
+
+
+# Reference SQL (DuckDB) over the distinct events.
+_DISTINCT_EVENTS = "(SELECT DISTINCT ON (event_id) * FROM page_events ORDER BY event_id)"
+
+SCROLL_DEPTH_MAX_SQL = f"""
+SELECT page_view_id, coalesce(max(CASE WHEN kind IN ('load', 'scroll', 'flush') AND scroll_top IS NOT NULL THEN
+    least(100, greatest(0, round(scroll_top / greatest(1, coalesce(scroll_height, 0) - coalesce(viewport_h, 0)) * 100)))
+    END), 0)::INTEGER AS max_scroll_pct
+FROM {_DISTINCT_EVENTS} GROUP BY page_view_id
+"""
+
+OUTBOUND_CLICK_COUNTS_SQL = f"""
+WITH flags AS (
+  SELECT page_view_id,
+         (kind = 'click' AND coalesce(track, '') <> '') AS tracked,
+         coalesce(is_whatsapp_link, false) AS wa,
+         coalesce(contains(href, 'instagram.com/'), false) AS ig,
+         coalesce(contains(href, 't.me/') OR contains(href, 'telegram.me/'), false) AS tg
+  FROM {_DISTINCT_EVENTS})
+SELECT page_view_id,
+       count(*) FILTER (WHERE tracked AND wa)::BIGINT AS whatsapp_clicks,
+       count(*) FILTER (WHERE tracked AND ig)::BIGINT AS instagram_clicks,
+       (count(*) FILTER (WHERE tracked AND wa) + count(*) FILTER (WHERE tracked AND ig)
+        + count(*) FILTER (WHERE tracked AND tg))::BIGINT AS external_redirects,
+       count(*) FILTER (WHERE tracked AND wa) > 0 AS redirected_to_whatsapp,
+       count(*) FILTER (WHERE tracked AND ig) > 0 AS redirected_to_instagram
+FROM flags GROUP BY page_view_id
+"""

@@ -158,3 +158,39 @@ def activity_summary(spark: SparkSession, promos: DataFrame, clicks: DataFrame,
         audience_row.select("members_text").scalar().alias("members_text"),
         audience_row.select("is_fallback").scalar().alias("is_fallback"),
     )
+
+
+# Reference SQL (DuckDB) of the default parameters: as_of 2024-01-31 00:00 UTC, k = 5.
+LIVE_PROMOTIONS_SQL = """
+SELECT * FROM posted_promotions
+WHERE expires_at IS NULL OR expires_at > TIMESTAMPTZ '2024-01-31 00:00:00+00'
+"""
+
+PROMO_FEED_ENRICH_SQL = """
+SELECT id,
+       coalesce(nullif(image_public_url, ''), nullif(image_url, ''), 'assets/logo_sem_fundo.png') AS image,
+       coalesce(nullif(product_title, ''), 'Promoção publicada no grupo') AS title,
+       coalesce(store <> '', false) AS has_store,
+       coalesce(price_text <> '', false) AS has_price
+FROM posted_promotions
+"""
+
+RECENT_PROMOTIONS_SQL = """
+SELECT count(*) FILTER (WHERE published_at >= TIMESTAMPTZ '2024-01-30 00:00:00+00')::BIGINT AS recent_promotions
+FROM posted_promotions
+"""
+
+LATEST_PROMOTIONS_SQL = """
+SELECT (row_number() OVER (ORDER BY published_at DESC NULLS FIRST, id DESC))::INTEGER AS rank, *
+FROM posted_promotions
+WHERE expires_at IS NULL OR expires_at > TIMESTAMPTZ '2024-01-31 00:00:00+00'
+ORDER BY published_at DESC NULLS FIRST, id DESC
+LIMIT 5
+"""
+
+AUDIENCE_LATEST_SQL = """
+SELECT DISTINCT ON (id) id, total_members, whatsapp_members, telegram_members, status, updated_at
+FROM audience_stats
+WHERE updated_at <= TIMESTAMPTZ '2024-01-31 00:00:00+00'
+ORDER BY id, updated_at DESC
+"""

@@ -40,3 +40,26 @@ def approx_daily_visitors(sessions: DataFrame, zone: str = LOCAL_ZONE, rsd: floa
     merged map-side, so cost does not grow with the number of visitors)."""
     return sessions.groupBy(local_date(F.col("created_at"), zone).alias("visit_date")).agg(
         F.approx_count_distinct("visitor_id", rsd).alias("approx_visitors"))
+
+
+# Reference SQL (DuckDB).
+UTM_CAMPAIGN_PERFORMANCE_SQL = """
+SELECT utm_source, utm_medium, utm_campaign, count(*)::BIGINT AS page_views,
+       count(DISTINCT visitor_id)::BIGINT AS visitors,
+       count(*) FILTER (WHERE redirected_to_whatsapp)::BIGINT AS whatsapp_redirects,
+       avg(visible_ms)::DOUBLE AS avg_visible_ms
+FROM page_sessions GROUP BY 1, 2, 3
+"""
+
+SESSION_SUMMARY_SQL = """
+SELECT visitor_id, session_id, count(*)::BIGINT AS page_views, min(created_at) AS first_created_at,
+       max(created_at) AS last_created_at, coalesce(sum(duration_ms), 0)::BIGINT AS total_duration_ms,
+       max(max_scroll_pct) AS max_scroll_pct, coalesce(bool_or(redirected_to_whatsapp), false) AS converted
+FROM page_sessions GROUP BY 1, 2
+"""
+
+DAILY_UNIQUE_VISITORS_SQL = """
+SELECT (created_at AT TIME ZONE 'America/Sao_Paulo')::DATE AS visit_date,
+       count(DISTINCT visitor_id)::BIGINT AS visitors, count(*)::BIGINT AS page_views
+FROM page_sessions GROUP BY 1
+"""
