@@ -102,3 +102,28 @@ def infer_network(url: Column, fallback: Column, policy: PatternPolicy = DEFAULT
         cond = network_matches(url, name, policy)
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return expr.otherwise(fallback)
+
+
+def match_flags(url: Column, policy: PatternPolicy = DEFAULT_POLICY, prefix: str = "_pm_") -> dict[str, Column]:
+    """One boolean column per network: ``url`` meets that network's patterns. Adding them once
+    lets several checks of one row share a single evaluation of each regex."""
+    return {f"{prefix}{name}": network_matches(url, name, policy) for name in policy}
+
+
+def allowed_from_flags(network: Column, policy: PatternPolicy = DEFAULT_POLICY, prefix: str = "_pm_") -> Column:
+    """:func:`target_allowed` from columns added with :func:`match_flags`."""
+    net = F.lower(network)
+    expr = None
+    for name in policy:
+        flag = F.col(f"{prefix}{name}")
+        expr = F.when(net == name, flag) if expr is None else expr.when(net == name, flag)
+    return expr.otherwise(F.lit(False))
+
+
+def infer_from_flags(fallback: Column, policy: PatternPolicy = DEFAULT_POLICY, prefix: str = "_pm_") -> Column:
+    """:func:`infer_network` from columns added with :func:`match_flags`."""
+    expr = None
+    for name in policy:
+        flag = F.col(f"{prefix}{name}")
+        expr = F.when(flag, F.lit(name)) if expr is None else expr.when(flag, F.lit(name))
+    return expr.otherwise(fallback)

@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 
 from dealflow.config import DEFAULT_SETTINGS, NETWORKS, AffiliateSettings
 from dealflow.functions import urls
-from dealflow.functions.policy import DEFAULT_POLICY, PatternPolicy, infer_network, target_allowed, target_allowed_any
+from dealflow.functions.policy import (
+    DEFAULT_POLICY,
+    PatternPolicy,
+    allowed_from_flags,
+    infer_from_flags,
+    infer_network,
+    match_flags,
+    target_allowed,
+    target_allowed_any,
+)
 from dealflow.functions.safety import normalize_network, target_safe
 from dealflow.functions.text import js_trim
 from dealflow.functions.timeparts import as_utc, ts_lit
@@ -203,10 +212,26 @@ def link_deactivate_invalid(links: DataFrame, as_of: datetime | None = None,
 
 def link_catalog_repair(links: DataFrame, as_of: datetime | None = None,
                         policy: PatternPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Network backfill, then product backfill, then deactivation; one pass, no shuffle."""
-    step1 = link_network_backfill(links, as_of, policy)
-    step2 = link_product_backfill(step1, as_of)
-    return link_deactivate_invalid(step2, as_of, policy)
+    """Network backfill, then product backfill, then deactivation, in one map-only pass.
+
+    Repair never changes a target, so each network's patterns are evaluated once per link (as
+    flag columns) and shared by the inference of step 1 and the policy check of step 3.
+    """
+    stamp = ts_lit(as_utc(as_of))
+    df = links.withColumns(match_flags(F.col("target_url"), policy))
+    m1 = _network_unknown(F.col("network"))
+    df = df.withColumns({"network": F.when(m1, infer_from_flags(F.col("network"), policy)).otherwise(F.col("network")),
+                         "_touched": m1})
+    m2 = _product_bad(F.col("product_id"))
+    df = df.withColumns({"product_id": F.when(m2, product_from_slug(F.col("slug"))).otherwise(F.col("product_id")),
+                         "_touched": F.col("_touched") | m2})
+    m3 = (F.coalesce(F.col("active"), F.lit(False))
+          & (_network_unknown(F.col("network")) | _product_bad(F.col("product_id"))
+             | ~F.coalesce(allowed_from_flags(F.col("network"), policy), F.lit(False))))
+    df = df.withColumns({"active": F.when(m3, F.lit(False)).otherwise(F.col("active")),
+                         "_touched": F.col("_touched") | m3})
+    return df.withColumn("updated_at", F.when(F.col("_touched"), stamp).otherwise(F.col("updated_at"))) \
+        .select(*LINK_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------------

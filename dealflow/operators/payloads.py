@@ -37,11 +37,15 @@ def _type_ok(t: Column, values_ok: Column | None, data_type) -> Column:
 def parse_beacons(raw: DataFrame) -> DataFrame:
     """Each distinct arrival with ``reject_reason`` (null when accepted) and the typed fields.
 
-    The body is parsed once into a VARIANT column; the JSON type of every field is then read
-    from it in one projection and the typed values in the next.
+    Rows repeating an arrival are one arrival. The body is parsed once into a VARIANT column;
+    the JSON type of every field is then read from it in one projection and the typed values in
+    the next.
     """
-    arrivals = raw.dropDuplicates(["arrival_seq"])
-    parsed = arrivals.withColumn("_v", F.try_parse_json(F.col("body")))
+    # Parsing inside the de-duplicating aggregate makes the parsed value an aggregate output:
+    # filters on it cannot be pushed below it, so no later check re-parses the body.
+    parsed = raw.groupBy("arrival_seq").agg(
+        F.first("received_at").alias("received_at"), F.first("body").alias("body"),
+        F.first(F.try_parse_json(F.col("body"))).alias("_v"))
     v = F.col("_v")
     fields = PAGE_VIEW_PAYLOAD.fields
     typed = parsed.select(

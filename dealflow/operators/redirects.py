@@ -112,25 +112,31 @@ def click_log_append(requests: DataFrame, links: DataFrame, policy: PatternPolic
 def outcome_details(requests: DataFrame, links: DataFrame, settings: AffiliateSettings = DEFAULT_SETTINGS,
                     policy: PatternPolicy = DEFAULT_POLICY) -> DataFrame:
     """Every distinct request with its outcome, its resolved link (if any) and its click row
-    fields. The shared plan of :func:`redirect_outcomes` and the click-logging job."""
+    fields. The shared plan of :func:`redirect_outcomes` and the click-logging job.
+
+    A servable link always has one of the eight networks (the pattern policy allows nothing
+    else), so the network the redirect page judges is the link's own, and the structural check
+    is evaluated once per link before the join instead of once per request.
+    """
     identified = request_identity(requests)
-    live = servable_links(links, policy).withColumnRenamed("slug", "link_slug")
+    judged = normalize_network(F.col("network"))
+    live = servable_links(links, policy).select(
+        F.col("slug").alias("link_slug"), "target_url", "title", "network", "expires_at",
+        judged.alias("judged"),
+        ((judged != "") & target_safe(F.col("target_url"), judged, settings)).alias("safe"))
     cond = ((F.col("slug") == F.col("link_slug"))
             & (F.col("expires_at").isNull() | (F.col("expires_at") > F.col("ts"))))
     joined = identified.join(live, cond, "left")
-    stored = F.col("network")
-    judged = normalize_network(F.when(F.coalesce(stored, F.lit("")) == "", F.col("route_network")).otherwise(stored))
-    safe = (judged != "") & target_safe(F.col("target_url"), judged, settings)
     outcome = (F.when(F.col("slug").isNull(), F.lit("bad_request"))
                .when(F.col("link_slug").isNull(), F.lit("not_found"))
-               .when(~safe, F.lit("unsafe_target"))
-               .when(judged == "amzn", F.lit("confirm"))
+               .when(~F.col("safe"), F.lit("unsafe_target"))
+               .when(F.col("judged") == "amzn", F.lit("confirm"))
                .otherwise(F.lit("redirect")))
     title = F.when(F.coalesce(F.col("title"), F.lit("")) == "", F.lit(REDIRECT_DEFAULT_TITLE)).otherwise(F.col("title"))
     resolved = F.col("link_slug").isNotNull()
     return joined.select(
         "request_id", "ts", "slug", outcome.alias("outcome"),
-        F.when(resolved, stored).alias("network"),
+        F.when(resolved, F.col("network")).alias("network"),
         F.when(resolved, F.col("target_url")).alias("target_url"),
         F.when(resolved, title).alias("title"),
         "link_slug", "referrer", "page_url", "user_agent")

@@ -130,3 +130,19 @@ def test_click_stats_edges(spark):
                                     ("c3", "gone", later, None, None, None)], SHORT_LINK_CLICKS)
     row = click_stats(clicks, lk, 24, as_of).first()
     assert (row["total_clicks"], row["by_network"], row["period_hours"]) == (2, {"amzn": 1}, 24)
+
+
+def test_repair_equals_its_three_steps(spark, data_dir):
+    from dealflow.sources.tables import read_table
+
+    as_of = datetime(2024, 1, 31, tzinfo=timezone.utc)
+    catalog = read_table(spark, f"{data_dir}/sf0.01", "short_links")
+    stepwise = links.link_deactivate_invalid(
+        links.link_product_backfill(links.link_network_backfill(catalog, as_of), as_of), as_of)
+    assert links.link_catalog_repair(catalog, as_of).exceptAll(stepwise).count() == 0
+    assert stepwise.exceptAll(links.link_catalog_repair(catalog, as_of)).count() == 0
+    # Idempotent apart from updated_at, and every active row passes every constraint.
+    again = links.link_catalog_repair(links.link_catalog_repair(catalog, as_of), as_of)
+    cols = [c for c in catalog.columns if c != "updated_at"]
+    assert again.select(cols).exceptAll(links.link_catalog_repair(catalog, as_of).select(cols)).count() == 0
+    assert links.link_constraint_check(links.link_catalog_repair(catalog, as_of).where("active")).count() == 0
