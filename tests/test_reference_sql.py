@@ -9,7 +9,7 @@ from dealflow.plans.oracle import ORACLE_SQL
 from tests.compare import canonical_rows, duckdb_rows, spark_rows
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_matches_reference_sql(spark, data_dir, name, scale):
     base = f"{data_dir}/{scale}"
