@@ -204,3 +204,47 @@ SELECT DISTINCT ON (page_view_id, mark) page_view_id, 'Scroll' || mark AS event_
 FROM samples JOIN marks ON pct >= mark
 ORDER BY page_view_id, mark, seq
 """
+
+# White space as in the Spark expressions: ASCII space class, vertical tab, next line, BOM and
+# the Unicode separators.
+_SQL_WS = r"[\s\x{0B}\x{85}\x{FEFF}\pZ]"
+
+CLICK_ATTRIBUTION_SQL = f"""
+SELECT event_id, page_view_id, seq, ts, meta_event AS event_type,
+       regexp_replace(regexp_replace(coalesce(nullif(aria_label, ''), nullif(inner_text, ''), nullif(text_content, ''), ''),
+                                     '{_SQL_WS}+', ' ', 'g'), '^ | $', '', 'g') AS button_text,
+       CASE WHEN coalesce(data_section, '') <> '' THEN data_section
+            WHEN container_tag IS NULL THEN 'unknown'
+            WHEN coalesce(container_id, '') <> '' THEN container_id
+            WHEN coalesce(container_class, '') <> '' THEN
+                 CASE WHEN regexp_matches(container_class, '^{_SQL_WS}') THEN 'unknown'
+                      ELSE regexp_extract(container_class, '^([^{_SQL_WS[1:-1]}]+)', 1) END
+            ELSE lower(container_tag) END AS source_section,
+       href, page_url
+FROM {_DISTINCT_EVENTS} WHERE kind = 'click' AND meta_event IS NOT NULL
+"""
+
+# The cooldown as a walk: from each key's first click, jump to the first click of the key at
+# least 1,200 ms later; the clicks visited are the accepted ones.
+CLICK_COOLDOWN_SQL = f"""
+WITH RECURSIVE c AS (
+  SELECT *, coalesce(href, '') AS hk,
+         row_number() OVER (PARTITION BY page_view_id, event_type, source_section, button_text, coalesce(href, '')
+                            ORDER BY ts, seq, event_id) AS rn
+  FROM ({CLICK_ATTRIBUTION_SQL})),
+nxt AS (
+  SELECT a.event_id, min(b.rn) AS next_rn
+  FROM c a JOIN c b ON a.page_view_id = b.page_view_id AND a.event_type = b.event_type
+       AND a.source_section = b.source_section AND a.button_text = b.button_text AND a.hk = b.hk
+       AND epoch_us(b.ts) - epoch_us(a.ts) >= 1200000 AND b.rn > a.rn
+  GROUP BY a.event_id),
+walk AS (
+  SELECT c.*, n.next_rn FROM c LEFT JOIN nxt n USING (event_id) WHERE c.rn = 1
+  UNION ALL
+  SELECT c.*, n.next_rn
+  FROM walk w JOIN c ON c.page_view_id = w.page_view_id AND c.event_type = w.event_type
+       AND c.source_section = w.source_section AND c.button_text = w.button_text AND c.hk = w.hk
+       AND c.rn = w.next_rn
+  LEFT JOIN nxt n ON n.event_id = c.event_id)
+SELECT event_id, page_view_id, seq, ts, event_type, button_text, source_section, href, page_url FROM walk
+"""

@@ -372,3 +372,26 @@ SELECT page_view_id,
        count(*) FILTER (WHERE tracked AND ig) > 0 AS redirected_to_instagram
 FROM flags GROUP BY page_view_id
 """
+
+DWELL_TIME_SQL = f"""
+WITH ev AS {_DISTINCT_EVENTS},
+loads AS (SELECT page_view_id, min(seq) AS load_seq, arg_min(ts, seq) AS load_ts FROM ev WHERE kind = 'load' GROUP BY 1),
+x AS (
+  SELECT e.page_view_id, e.seq, e.event_id, e.kind, e.ts, l.load_seq, l.load_ts,
+         coalesce(last_value(CASE WHEN e.kind IN ('load', 'visibility') THEN e.visibility END IGNORE NULLS)
+                  OVER (PARTITION BY e.page_view_id ORDER BY e.seq, e.event_id
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 'visible') AS vis
+  FROM ev e JOIN loads l USING (page_view_id)),
+y AS (
+  SELECT *, lag(vis) OVER w AS pvis, lag(ts) OVER w AS pts, lag(seq) OVER w AS pseq
+  FROM x WINDOW w AS (PARTITION BY page_view_id ORDER BY seq, event_id)),
+z AS (
+  SELECT *, sum(CASE WHEN pseq >= load_seq AND pvis <> 'hidden' AND ts >= pts THEN epoch_us(ts) - epoch_us(pts)
+                     ELSE 0 END)
+            OVER (PARTITION BY page_view_id ORDER BY seq, event_id ROWS UNBOUNDED PRECEDING) AS vis_us
+  FROM y)
+SELECT DISTINCT ON (page_view_id) page_view_id,
+       floor((epoch_us(ts) - epoch_us(load_ts)) / 1000)::BIGINT AS duration_ms,
+       floor(vis_us / 1000)::BIGINT AS visible_ms
+FROM z WHERE kind IN ('load', 'flush') ORDER BY page_view_id, seq DESC, event_id DESC
+"""

@@ -27,4 +27,7 @@ ORACLE_SQL: dict[str, str] = {
     "outbound_click_counts": pageviews.OUTBOUND_CLICK_COUNTS_SQL,
     "page_once_events": conversions.PAGE_ONCE_EVENTS_SQL,
     "scroll_milestones": conversions.SCROLL_MILESTONES_SQL,
+    "click_attribution": conversions.CLICK_ATTRIBUTION_SQL,
+    "click_cooldown": conversions.CLICK_COOLDOWN_SQL,
+    "dwell_time": pageviews.DWELL_TIME_SQL,
 }
