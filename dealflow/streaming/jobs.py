@@ -30,6 +30,16 @@ from dealflow.streaming import state_folds
 cloudpickle.register_pickle_by_value(state_folds)
 
 
+def _above_watermark(condition, ts: str = "ts"):
+    """A filter that stays above the watermark node.
+
+    Lateness is judged over every event, so the watermark must see rows a later filter drops.
+    Catalyst pushes filters that do not reference the event-time column below the watermark;
+    tying the condition to ``ts`` in one predicate keeps it where it is written.
+    """
+    return F.when(F.col(ts).isNotNull(), condition).otherwise(F.lit(False))
+
+
 def _start(writer, trigger: dict | None) -> StreamingQuery:
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
@@ -93,8 +103,9 @@ def stream_sessions(events: DataFrame, out_path: str, checkpoint: str, lateness:
     ``session_window`` merges rows exactly ``gap`` apart, while a session here continues only
     while the gap is strictly shorter; a gap one microsecond shorter gives that rule.
     """
-    acts = (events.where(F.col("kind").isin("load", "flush") & F.col("device_id").isNotNull())
-            .withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["event_id"]))
+    acts = (events.withWatermark("ts", lateness)
+            .where(_above_watermark(F.col("kind").isin("load", "flush") & F.col("device_id").isNotNull()))
+            .dropDuplicatesWithinWatermark(["event_id"]))
     gap = f"{gap_ms * 1000 - 1} microseconds"
     sessions = acts.groupBy("device_id", F.session_window("ts", gap)).agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
@@ -145,8 +156,9 @@ def stream_click_cooldown(events: DataFrame, out_path: str, checkpoint: str, ms:
                           lateness: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
     """The click cooldown across micro-batches, folded per key in ``(ts, seq)`` order once the
     watermark passes the rows; accepted clicks are appended with the attribution columns."""
-    clicks = (events.where((F.col("kind") == "click") & F.col("meta_event").isNotNull())
-              .withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["event_id"]))
+    clicks = (events.withWatermark("ts", lateness)
+              .where(_above_watermark((F.col("kind") == "click") & F.col("meta_event").isNotNull()))
+              .dropDuplicatesWithinWatermark(["event_id"]))
     attributed = clicks.select(
         "event_id", "page_view_id", "seq", "ts", F.col("meta_event").alias("event_type"),
         conversions.collapse_ws(F.coalesce(conversions.first_non_empty(
