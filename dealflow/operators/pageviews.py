@@ -286,35 +286,22 @@ def _running_engagement(ev: DataFrame) -> DataFrame:
     })
 
 
-def _snapshot_click_counts(ev: DataFrame, snaps: DataFrame) -> DataFrame:
-    """``click_counts`` of each snapshot: tracked clicks per track with ``seq`` up to its own.
+def page_view_snapshots(events: DataFrame) -> DataFrame:
+    """One cumulative engagement snapshot per load or flush row of page views with a load.
 
-    Snapshots are paired with the distinct track names of their page view (not with its clicks),
-    then a running count per ``(page view, track)`` over clicks and snapshot markers gives each
-    snapshot its counts, so the work grows with snapshots x tracks, not snapshots x clicks.
+    ``click_counts`` at a snapshot counts the tracked clicks per track name with ``seq`` up to
+    the snapshot's. Each snapshot row is expanded into one marker per distinct track of its page
+    view (a handful), click rows keep their own track, and a running count per
+    ``(page view, track)`` gives every marker its count. All windows and the final grouping are
+    keyed by the page view first, so the event log is shuffled only once, by page view.
     """
-    clicks = ev.where(tracked_click()).select("page_view_id", "track", "seq", "event_id")
-    tracks = clicks.select("page_view_id", "track").distinct()
-    markers = snaps.select("page_view_id", "seq", F.col("event_id").alias("snap_id")).join(tracks, "page_view_id")
-    both = (clicks.select("page_view_id", "track", "seq", "event_id", F.lit(None).cast("long").alias("snap_id"),
-                          F.lit(1).alias("is_click"))
-            .unionByName(markers.select("page_view_id", "track", "seq", F.lit(None).cast("long").alias("event_id"),
-                                        "snap_id", F.lit(0).alias("is_click"))))
-    w = (Window.partitionBy("page_view_id", "track").orderBy("seq", F.col("is_click").desc(), "event_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    counted = both.withColumn("n", F.sum("is_click").over(w).cast("long"))
-    return (counted.where((F.col("is_click") == 0) & (F.col("n") > 0))
-            .groupBy(F.col("snap_id").alias("event_id"))
-            .agg(F.map_from_entries(F.collect_list(F.struct("track", "n"))).alias("click_counts")))
-
-
-def page_view_snapshots(events: DataFrame) -> DataFrame:
-    """One cumulative engagement snapshot per load or flush row of page views with a load."""
     ev = distinct_events(events)
     running = _running_engagement(ev)
-    snaps = running.where(F.col("kind").isin("load", "flush") & F.col("_load_seq").isNotNull())
-    snaps = snaps.select(
-        "event_id", "page_view_id", "seq", "ts",
+    tracked = tracked_click()
+    is_snap = F.col("kind").isin("load", "flush") & F.col("_load_seq").isNotNull()
+    running = running.withColumn(
+        "_tracks", F.collect_set(F.when(tracked, F.col("track"))).over(Window.partitionBy("page_view_id")))
+    snapshot_cols = [
         F.when(F.col("kind") == "load", F.lit("page_view"))
         .otherwise(F.coalesce(F.col("flush_reason"), F.lit("scheduled"))).alias("flush_reason"),
         "duration_ms", "visible_ms", F.col("max_scroll_pct").cast("int").alias("max_scroll_pct"),
@@ -324,11 +311,20 @@ def page_view_snapshots(events: DataFrame) -> DataFrame:
         (F.col("instagram_clicks") > 0).alias("redirected_to_instagram"),
         ((F.col("kind") == "flush")
          & F.coalesce(F.col("flush_reason").isin(*CLOSING_REASONS), F.lit(False))).alias("closed"),
-    )
-    counts = _snapshot_click_counts(ev, snaps)
-    out = snaps.join(counts, "event_id", "left").withColumn(
-        "click_counts", F.coalesce(F.col("click_counts"), empty_counts()))
-    return out.select("event_id", "page_view_id", "seq", "ts", *ENGAGEMENT_COLUMNS)
+    ]
+    rows = running.where(is_snap | tracked).select(
+        "page_view_id", "event_id", "seq", "ts", *snapshot_cols,
+        F.when(is_snap, 0).otherwise(1).alias("_is_click"),
+        F.explode_outer(F.when(is_snap, F.col("_tracks")).otherwise(F.array(F.col("track")))).alias("_track"))
+    w = (Window.partitionBy("page_view_id", "_track").orderBy("seq", F.col("_is_click").desc(), "event_id")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    markers = rows.withColumn("_n", F.sum("_is_click").over(w).cast("long")).where(F.col("_is_click") == 0)
+    keep = ["seq", "ts", *[c for c in ENGAGEMENT_COLUMNS if c != "click_counts"]]
+    entry = F.when(F.col("_track").isNotNull() & (F.col("_n") > 0), F.struct(F.col("_track"), F.col("_n")))
+    snaps = markers.groupBy("page_view_id", "event_id").agg(
+        *[F.first(c).alias(c) for c in keep],
+        F.map_from_entries(F.collect_list(entry)).cast("map<string,bigint>").alias("click_counts"))
+    return snaps.select("event_id", "page_view_id", "seq", "ts", *ENGAGEMENT_COLUMNS)
 
 
 def dwell_time(events: DataFrame) -> DataFrame:
