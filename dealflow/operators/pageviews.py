@@ -1,10 +1,11 @@
 """Page-view engagement from raw browser events.
 
-Events arrive with repeats (same ``event_id``); :func:`distinct_events` removes them after one
-hash exchange on ``page_view_id``, and the per-page-view windows and aggregates that follow reuse
-that partitioning, so a whole engagement pipeline shuffles the event log once. Per-page-view
-results are built with partial aggregation (``min_by``/``max_by``/``count_if``) wherever order
-does not matter, and with running windows where it does (visibility and cumulative snapshots).
+Events arrive with repeats (same ``event_id``). Order-free per-page-view results (first load,
+scroll depth, click counts) de-duplicate by ``event_id`` and aggregate partially before their
+shuffle (:func:`unique_events`), so a page view with a huge share of events is pre-reduced on
+every partition. Ordered results (visibility time, cumulative snapshots) need each page view's
+rows in ``seq`` order: :func:`distinct_events` shuffles the log once by ``page_view_id`` and the
+running windows that follow reuse that partitioning.
 """
 
 from __future__ import annotations
@@ -33,10 +34,20 @@ def empty_counts() -> Column:
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """Events without repeats, hash-partitioned by page view for the steps that follow."""
+    """Events without repeats, hash-partitioned by page view, for the ordered (window) steps
+    that follow and reuse that partitioning."""
     return events.repartition("page_view_id").dropDuplicates(["page_view_id", "event_id"])
 
 
+def unique_events(events: DataFrame) -> DataFrame:
+    """Events without repeats, spread by ``event_id``, for order-free per-page-view aggregates.
+
+    Grouping these by page view aggregates partially on every partition before the shuffle, so
+    a page view holding a large share of all events never lands whole in one task.
+    """
+    return events.dropDuplicates(["event_id"])
+
+
 def first_loads(events: DataFrame) -> DataFrame:
     """Per page view, its load row with the lowest ``seq`` (page views without one are absent)."""
     cols = [c for c in events.columns if c != "page_view_id"]
@@ -52,7 +63,7 @@ def url_path(url: Column) -> Column:
 
 def page_context(events: DataFrame) -> DataFrame:
     """Context columns of each page view, from its first load row."""
-    loads = first_loads(distinct_events(events))
+    loads = first_loads(unique_events(events))
 
     def size(c: str) -> Column:
         return F.when(F.col(c) == 0, F.lit(None)).otherwise(F.col(c)).alias(c)
@@ -104,7 +115,7 @@ def utm_values(url: Column) -> Column:
 
 def utm_attribution(events: DataFrame) -> DataFrame:
     """The five UTM parameters of each page view's landing URL."""
-    loads = first_loads(distinct_events(events))
+    loads = first_loads(unique_events(events))
     return loads.select("page_view_id", utm_values(F.col("page_url")).alias("u")) \
         .select("page_view_id", *[F.col("u")[k].alias(k) for k in UTM_KEYS])
 
@@ -115,7 +126,7 @@ def utm_attribution(events: DataFrame) -> DataFrame:
 
 def traffic_segments(events: DataFrame, invite_url: str = "https://chat.whatsapp.example/INVITE") -> DataFrame:
     """In-app browser and Android flags of each page view and the group-join retry link."""
-    loads = first_loads(distinct_events(events))
+    loads = first_loads(unique_events(events))
     ua = F.coalesce(F.col("user_agent"), F.lit(""))
     in_app = ua.contains("Instagram") | ua.contains("FBAN") | ua.contains("FBAV") | ua.contains("FB_IAB")
     android = ua.contains("Android")
@@ -133,7 +144,7 @@ def visitor_identity(events: DataFrame) -> DataFrame:
     """A visitor id per page view: a stored id longer than 8 characters, else the latest earlier
     one of the same device, else an id derived from the device (unique per page view without a
     device). Derived ids carry a ``d:``/``p:`` prefix, so they never equal a stored id."""
-    loads = first_loads(distinct_events(events)).select("page_view_id", "device_id", "stored_visitor_id", "ts")
+    loads = first_loads(unique_events(events)).select("page_view_id", "device_id", "stored_visitor_id", "ts")
     valid = F.when(F.length("stored_visitor_id") > 8, F.col("stored_visitor_id"))
     # Page views without a device form one-row partitions instead of a single null partition.
     part = F.coalesce(F.concat(F.lit("d:"), F.col("device_id")), F.concat(F.lit("p:"), F.col("page_view_id")))
@@ -186,7 +197,7 @@ def session_id(key: Column, index: Column) -> Column:
 
 def activity_rows(events: DataFrame) -> DataFrame:
     """Distinct load and flush rows of page views that have a load row."""
-    ev = distinct_events(events)
+    ev = unique_events(events)
     return ev.where(F.col("kind").isin("load", "flush")).select("event_id", "page_view_id", "ts")
 
 
@@ -226,13 +237,13 @@ def _outbound_flags() -> dict[str, Column]:
 
 def scroll_depth_max(events: DataFrame) -> DataFrame:
     """Deepest sampled scroll percentage of every page view (0 without samples)."""
-    ev = distinct_events(events)
+    ev = unique_events(events)
     return ev.groupBy("page_view_id").agg(F.coalesce(F.max(scroll_sample_pct()), F.lit(0)).alias("max_scroll_pct"))
 
 
 def click_count_map(events: DataFrame) -> DataFrame:
     """Tracked clicks per track name of every page view, and whether any happened."""
-    ev = distinct_events(events)
+    ev = unique_events(events)
     per_track = (ev.where(tracked_click()).groupBy("page_view_id", "track").agg(F.count(F.lit(1)).alias("n"))
                  .groupBy("page_view_id").agg(F.map_from_entries(F.collect_list(F.struct("track", "n"))).alias("m")))
     views = ev.select("page_view_id").distinct()
@@ -243,7 +254,7 @@ def click_count_map(events: DataFrame) -> DataFrame:
 
 def outbound_click_counts(events: DataFrame) -> DataFrame:
     """WhatsApp, Instagram and external-redirect click counts of every page view."""
-    ev = distinct_events(events)
+    ev = unique_events(events)
     f = _outbound_flags()
     agg = ev.groupBy("page_view_id").agg(
         F.count_if(f["wa"]).alias("whatsapp_clicks"),
