@@ -265,79 +265,139 @@ def outbound_click_counts(events: DataFrame) -> DataFrame:
                       (F.col("instagram_clicks") > 0).alias("redirected_to_instagram"))
 
 
-def _running_engagement(ev: DataFrame) -> DataFrame:
-    """Every event row with the cumulative engagement of its page view up to that row."""
-    whole = Window.partitionBy("page_view_id")
-    w = Window.partitionBy("page_view_id").orderBy("seq", "event_id")
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_load = F.col("kind") == "load"
-    t = F.unix_micros(F.col("ts"))
-    f = _outbound_flags()
-    df = ev.withColumns({
-        "_load_seq": F.min(F.when(is_load, F.col("seq"))).over(whole),
-        "_load_t": F.min_by(F.when(is_load, t), F.when(is_load, F.col("seq"))).over(whole),
-        "_vis": F.coalesce(F.last(F.when(F.col("kind").isin("load", "visibility"), F.col("visibility")),
-                                  ignorenulls=True).over(run), F.lit("visible")),
-    })
-    prev_vis = F.lag("_vis").over(w)
-    prev_t = F.lag(t).over(w)
-    prev_seq = F.lag("seq").over(w)
-    interval = t - prev_t
-    counted = (prev_seq >= F.col("_load_seq")) & (prev_vis != "hidden") & (interval >= 0)
-    df = df.withColumn("_vis_us", F.when(counted, interval).otherwise(F.lit(0)))
-    return df.withColumns({
-        "duration_ms": F.floor((t - F.col("_load_t")) / F.lit(1000)).cast("long"),
-        "visible_ms": F.floor(F.sum("_vis_us").over(run) / F.lit(1000)).cast("long"),
-        "max_scroll_pct": F.coalesce(F.max(scroll_sample_pct()).over(run), F.lit(0)),
-        "_clicks": F.count_if(tracked_click()).over(run),
-        "whatsapp_clicks": F.count_if(f["wa"]).over(run),
-        "instagram_clicks": F.count_if(f["ig"]).over(run),
-        "external_redirects": (F.count_if(f["wa"]).over(run) + F.count_if(f["ig"]).over(run)
-                               + F.count_if(f["tg"]).over(run)),
-    })
-
-
-def page_view_snapshots(events: DataFrame) -> DataFrame:
-    """One cumulative engagement snapshot per load or flush row of page views with a load.
-
-    ``click_counts`` at a snapshot counts the tracked clicks per track name with ``seq`` up to
-    the snapshot's. Each snapshot row is expanded into one marker per distinct track of its page
-    view (a handful), click rows keep their own track, and a running count per
-    ``(page view, track)`` gives every marker its count. All windows and the final grouping are
-    keyed by the page view first, so the event log is shuffled only once, by page view.
+def _prefix(col: str, w) -> Column:
+    """Sum of ``col`` over the earlier buckets of the window (0 when none)."""
+    return F.coalesce(F.sum(col).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+
+def _snapshot_rows(events: DataFrame, rows_per_bucket: int, with_click_counts: bool) -> DataFrame:
+    """Load and flush rows with the cumulative engagement of their page view up to that row.
+
+    The running values are computed as a two-level scan so that no task needs all rows of one
+    page view: rows are cut into buckets of ``rows_per_bucket`` consecutive ``seq`` values; a
+    window per ``(page view, bucket)`` gives the running values inside a bucket; small
+    per-bucket summaries, scanned per page view, give what the earlier buckets carry in (the
+    load row, the visibility state, the last row before the bucket, running totals and maxima).
     """
-    ev = distinct_events(events)
-    running = _running_engagement(ev)
+    t = F.unix_micros(F.col("ts"))
+    is_load = F.col("kind") == "load"
     tracked = tracked_click()
+    f = _outbound_flags()
+    vis_value = F.when(F.col("kind").isin("load", "visibility"), F.col("visibility"))
+    ev = unique_events(events).withColumns({
+        "_b": F.floor(F.col("seq") / F.lit(rows_per_bucket)), "_t": t, "_vis_value": vis_value,
+        "_pct": scroll_sample_pct(), "_c": F.when(tracked, 1).otherwise(0),
+        "_wa": F.when(f["wa"], 1).otherwise(0), "_ig": F.when(f["ig"], 1).otherwise(0),
+        "_tg": F.when(f["tg"], 1).otherwise(0)})
+    order = F.struct("seq", "event_id")
+
+    # Level 1: what each bucket holds, reduced map-side.
+    buckets = ev.groupBy("page_view_id", "_b").agg(
+        F.min(F.when(is_load, F.col("seq"))).alias("_load_seq_b"),
+        F.min_by(F.when(is_load, F.col("_t")), F.when(is_load, F.col("seq"))).alias("_load_t_b"),
+        F.max_by(F.col("_vis_value"), F.when(F.col("_vis_value").isNotNull(), order)).alias("_last_vis_b"),
+        F.max_by(F.col("_t"), order).alias("_last_t_b"),
+        F.max("seq").alias("_last_seq_b"))
+    pv = Window.partitionBy("page_view_id")
+    wb = Window.partitionBy("page_view_id").orderBy("_b")
+    carried = buckets.select(
+        "page_view_id", "_b",
+        F.min("_load_seq_b").over(pv).alias("_load_seq"),
+        F.min_by("_load_t_b", "_load_seq_b").over(pv).alias("_load_t"),
+        F.last("_last_vis_b", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_vis_before"),
+        F.lag("_last_t_b").over(wb).alias("_prev_t"),
+        F.lag("_last_seq_b").over(wb).alias("_prev_seq"))
+
+    # Level 2: running values inside each bucket.
+    rows = ev.join(carried, ["page_view_id", "_b"])
+    w = Window.partitionBy("page_view_id", "_b").orderBy("seq", "event_id")
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    state = F.coalesce(F.last("_vis_value", ignorenulls=True).over(run), F.col("_vis_before"), F.lit("visible"))
+    rows = rows.withColumn("_state", state)
+    prev_t = F.coalesce(F.lag("_t").over(w), F.col("_prev_t"))
+    prev_seq = F.coalesce(F.lag("seq").over(w), F.col("_prev_seq"))
+    prev_state = F.coalesce(F.lag("_state").over(w), F.col("_vis_before"), F.lit("visible"))
+    counted = (prev_seq >= F.col("_load_seq")) & (prev_state != "hidden") & (F.col("_t") >= prev_t)
+    rows = rows.withColumn("_vis_us", F.when(counted, F.col("_t") - prev_t).otherwise(F.lit(0)))
+    sums = ["_vis_us", "_c", "_wa", "_ig", "_tg"]
+    rows = rows.withColumns({**{f"{c}_in": F.sum(c).over(run) for c in sums},
+                             "_pct_in": F.max("_pct").over(run)})
+
+    # Totals of the earlier buckets, from a second small summary.
+    totals = rows.groupBy("page_view_id", "_b").agg(*[F.sum(c).alias(f"{c}_b") for c in sums],
+                                                    F.max("_pct").alias("_pct_b"))
+    before = totals.select("page_view_id", "_b", *[_prefix(f"{c}_b", wb).alias(f"{c}_before") for c in sums],
+                           F.max("_pct_b").over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias("_pct_before"))
     is_snap = F.col("kind").isin("load", "flush") & F.col("_load_seq").isNotNull()
-    running = running.withColumn(
-        "_tracks", F.collect_set(F.when(tracked, F.col("track"))).over(Window.partitionBy("page_view_id")))
-    snapshot_cols = [
-        F.when(F.col("kind") == "load", F.lit("page_view"))
-        .otherwise(F.coalesce(F.col("flush_reason"), F.lit("scheduled"))).alias("flush_reason"),
-        "duration_ms", "visible_ms", F.col("max_scroll_pct").cast("int").alias("max_scroll_pct"),
-        (F.col("_clicks") > 0).alias("click_any"),
-        "whatsapp_clicks", "instagram_clicks", "external_redirects",
-        (F.col("whatsapp_clicks") > 0).alias("redirected_to_whatsapp"),
-        (F.col("instagram_clicks") > 0).alias("redirected_to_instagram"),
-        ((F.col("kind") == "flush")
-         & F.coalesce(F.col("flush_reason").isin(*CLOSING_REASONS), F.lit(False))).alias("closed"),
-    ]
-    rows = running.where(is_snap | tracked).select(
-        "page_view_id", "event_id", "seq", "ts", *snapshot_cols,
-        F.when(is_snap, 0).otherwise(1).alias("_is_click"),
-        F.explode_outer(F.when(is_snap, F.col("_tracks")).otherwise(F.array(F.col("track")))).alias("_track"))
-    w = (Window.partitionBy("page_view_id", "_track").orderBy("seq", F.col("_is_click").desc(), "event_id")
+    keep = rows.where(is_snap | (tracked if with_click_counts else F.lit(False))) \
+        .join(before, ["page_view_id", "_b"])
+    total = {c: (F.col(f"{c}_in") + F.col(f"{c}_before")) for c in sums}
+    out = keep.withColumns({
+        "_is_snap": is_snap,
+        "duration_ms": F.floor((F.col("_t") - F.col("_load_t")) / F.lit(1000)).cast("long"),
+        "visible_ms": F.floor(total["_vis_us"] / F.lit(1000)).cast("long"),
+        "max_scroll_pct": F.coalesce(F.greatest(F.col("_pct_in"), F.col("_pct_before")), F.lit(0)).cast("int"),
+        "click_any": total["_c"] > 0,
+        "whatsapp_clicks": total["_wa"].cast("long"),
+        "instagram_clicks": total["_ig"].cast("long"),
+        "external_redirects": (total["_wa"] + total["_ig"] + total["_tg"]).cast("long"),
+        "redirected_to_whatsapp": total["_wa"] > 0,
+        "redirected_to_instagram": total["_ig"] > 0,
+        "closed": (F.col("kind") == "flush") & F.coalesce(F.col("flush_reason").isin(*CLOSING_REASONS), F.lit(False)),
+    }).withColumn("flush_reason", F.when(F.col("kind") == "load", F.lit("page_view"))
+                  .otherwise(F.coalesce(F.col("flush_reason"), F.lit("scheduled"))))
+    return out
+
+
+def _click_counts(rows: DataFrame) -> DataFrame:
+    """``click_counts`` of every snapshot row of :func:`_snapshot_rows` (which also holds the
+    tracked click rows): per track, the tracked clicks with ``seq`` up to the snapshot's.
+
+    Snapshots are expanded into one marker per distinct track of their page view; a running
+    count per ``(page view, bucket, track)`` plus the counts of the track in earlier buckets
+    gives each marker its value.
+    """
+    clicks = rows.where(~F.col("_is_snap")).select("page_view_id", "_b", F.col("track").alias("_track"), "seq",
+                                                   "event_id", F.lit(1).alias("_is_click"))
+    tracks = clicks.groupBy("page_view_id").agg(F.collect_set("_track").alias("_tracks"))
+    snaps = rows.where(F.col("_is_snap")).select("page_view_id", "_b", "seq", "event_id")
+    # The track list reaches the snapshots through the small (page view, bucket) table, so the
+    # snapshots themselves are joined on (page view, bucket), never on the page view alone.
+    bucket_tracks = snaps.select("page_view_id", "_b").distinct().join(tracks, "page_view_id")
+    markers = snaps.join(bucket_tracks, ["page_view_id", "_b"]).select(
+        "page_view_id", "_b", F.explode("_tracks").alias("_track"), "seq", "event_id", F.lit(0).alias("_is_click"))
+    both = clicks.unionByName(markers)
+    w = (Window.partitionBy("page_view_id", "_b", "_track").orderBy("seq", F.col("_is_click").desc(), "event_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    markers = rows.withColumn("_n", F.sum("_is_click").over(w).cast("long")).where(F.col("_is_click") == 0)
-    keep = ["seq", "ts", *[c for c in ENGAGEMENT_COLUMNS if c != "click_counts"]]
-    entry = F.when(F.col("_track").isNotNull() & (F.col("_n") > 0), F.struct(F.col("_track"), F.col("_n")))
-    snaps = markers.groupBy("page_view_id", "event_id").agg(
-        *[F.first(c).alias(c) for c in keep],
-        F.map_from_entries(F.collect_list(entry)).cast("map<string,bigint>").alias("click_counts"))
+    inner = both.withColumn("_n_in", F.sum("_is_click").over(w)).where(F.col("_is_click") == 0)
+    per_bucket = clicks.groupBy("page_view_id", "_track", "_b").agg(F.count(F.lit(1)).alias("_n_b"))
+    grid = markers.select("page_view_id", "_track", "_b").distinct().unionByName(
+        per_bucket.select("page_view_id", "_track", "_b")).distinct() \
+        .join(per_bucket, ["page_view_id", "_track", "_b"], "left")
+    wt = Window.partitionBy("page_view_id", "_track").orderBy("_b")
+    prefix = grid.select("page_view_id", "_track", "_b", _prefix("_n_b", wt).alias("_n_before"))
+    counted = inner.join(prefix, ["page_view_id", "_track", "_b"]).withColumn(
+        "_n", (F.col("_n_in") + F.col("_n_before")).cast("long"))
+    return counted.where(F.col("_n") > 0).groupBy("event_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("_track", "_n"))).cast("map<string,bigint>").alias("click_counts"))
+
+
+def page_view_snapshots(events: DataFrame, rows_per_bucket: int = 4096) -> DataFrame:
+    """One cumulative engagement snapshot per load or flush row of page views with a load."""
+    rows = _snapshot_rows(events, rows_per_bucket, with_click_counts=True)
+    counts = _click_counts(rows)
+    snaps = rows.where(F.col("_is_snap")).join(counts, "event_id", "left").withColumn(
+        "click_counts", F.coalesce(F.col("click_counts"), empty_counts()))
     return snaps.select("event_id", "page_view_id", "seq", "ts", *ENGAGEMENT_COLUMNS)
 
 
+def page_view_snapshots_core(events: DataFrame, rows_per_bucket: int = 4096) -> DataFrame:
+    """Load and flush rows with their running duration and visible time (no click maps)."""
+    return _snapshot_rows(events, rows_per_bucket, with_click_counts=False).select(
+        "event_id", "page_view_id", "seq", "ts", "duration_ms", "visible_ms")
+
+
 def dwell_time(events: DataFrame) -> DataFrame:
     """Time on page and in the foreground per page view, up to its last load or flush."""
     snaps = page_view_snapshots_core(events)
@@ -345,13 +405,6 @@ def dwell_time(events: DataFrame) -> DataFrame:
     return last.select("page_view_id", "s.duration_ms", "s.visible_ms")
 
 
-def page_view_snapshots_core(events: DataFrame) -> DataFrame:
-    """Load and flush rows with their running duration and visible time (no click maps)."""
-    running = _running_engagement(distinct_events(events))
-    return running.where(F.col("kind").isin("load", "flush") & F.col("_load_seq").isNotNull()) \
-        .select("event_id", "page_view_id", "seq", "ts", "duration_ms", "visible_ms")
-
-
 # Reference SQL (DuckDB) over the distinct events.
 _DISTINCT_EVENTS = "(SELECT DISTINCT ON (event_id) * FROM page_events ORDER BY event_id)"
 

@@ -204,3 +204,14 @@ def test_tracked_links_and_audit(spark):
     assert cat[1]["text"] == "Go Anúncio"
     audit = pages.affiliate_page_audit(df).first()
     assert tuple(audit)[2:] == (3, 1, 1, 1, 1, True)
+
+
+def test_snapshots_do_not_depend_on_bucket_size(spark, data_dir):
+    from dealflow.sources.tables import read_table
+    from tests.compare import canonical_rows
+
+    for scale in ("sf0.001", "odd"):
+        ev = read_table(spark, f"{data_dir}/{scale}", "page_events")
+        results = [canonical_rows([tuple(r) for r in pageviews.page_view_snapshots(ev, rows_per_bucket=n).collect()])
+                   for n in (1, 3, 4096)]
+        assert results[0] == results[1] == results[2], scale

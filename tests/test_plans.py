@@ -33,7 +33,11 @@ def test_batch_plans_have_no_python(spark, data_dir, name):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_snapshots_shuffle_events_once(spark, data_dir):
+def test_snapshot_event_rows_are_shuffled_by_bucket(spark, data_dir):
     events = read_table(spark, f"{data_dir}/sf0.001", "page_events")
     plan = _plan(pageviews.page_view_snapshots(events))
-    assert plan.count("Exchange hashpartitioning") == 1
+    # Event rows meet their page view's carried state on (page view, bucket), never on the page
+    # view alone, so a huge page view is spread over many tasks.
+    assert "Exchange hashpartitioning(page_view_id#" in plan
+    assert "Exchange hashpartitioning(event_id#" in plan
+    assert plan.count("Window [") >= 2
