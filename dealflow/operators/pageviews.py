@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from dealflow.config import SESSION_GAP_MS
 from dealflow.functions.text import empty_to_null
+from dealflow.sources.snapshots import cut_lineage
 
 CONTEXT_COLUMNS = ["page_path", "page_url", "referrer", "user_agent", "language", "timezone",
                    "screen_w", "screen_h", "viewport_w", "viewport_h"]
@@ -42,10 +43,13 @@ def distinct_events(events: DataFrame) -> DataFrame:
 def unique_events(events: DataFrame) -> DataFrame:
     """Events without repeats, spread by ``event_id``, for order-free per-page-view aggregates.
 
-    Grouping these by page view aggregates partially on every partition before the shuffle, so
-    a page view holding a large share of all events never lands whole in one task.
+    Rows sharing an ``event_id`` are whole copies, so a plain ``distinct`` removes them; it is a
+    hash aggregate on the row (``dropDuplicates`` would keep every other column with ``first``
+    and fall back to a sort-based aggregate). Grouping the result by page view aggregates
+    partially on every partition before the shuffle, so a page view holding a large share of
+    all events never lands whole in one task.
     """
-    return events.dropDuplicates(["event_id"])
+    return events.distinct()
 
 
 def first_loads(events: DataFrame) -> DataFrame:
@@ -385,7 +389,9 @@ def _click_counts(rows: DataFrame) -> DataFrame:
 
 def page_view_snapshots(events: DataFrame, rows_per_bucket: int = 4096) -> DataFrame:
     """One cumulative engagement snapshot per load or flush row of page views with a load."""
-    rows = _snapshot_rows(events, rows_per_bucket, with_click_counts=True)
+    rows = cut_lineage(_snapshot_rows(events, rows_per_bucket, with_click_counts=True).select(
+        "event_id", "page_view_id", "_b", "seq", "ts", "track", "_is_snap", *ENGAGEMENT_COLUMNS[:5],
+        *ENGAGEMENT_COLUMNS[6:]))
     counts = _click_counts(rows)
     snaps = rows.where(F.col("_is_snap")).join(counts, "event_id", "left").withColumn(
         "click_counts", F.coalesce(F.col("click_counts"), empty_counts()))

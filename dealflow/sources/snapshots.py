@@ -46,6 +46,16 @@ def workspace_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, *parts])
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` with a reliable checkpoint in the session's checkpoint folder.
+
+    Used where a plan branches into several consumers of one expensive intermediate result: it
+    is computed once, and a retry after a lost executor re-reads it instead of recomputing it.
+    """
+    workspace_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 class SnapshotStore:
     """Versioned tables under one root folder.
 
