@@ -194,3 +194,38 @@ FROM audience_stats
 WHERE updated_at <= TIMESTAMPTZ '2024-01-31 00:00:00+00'
 ORDER BY id, updated_at DESC
 """
+
+PROMO_AGE_BUCKETS_SQL = """
+WITH a AS (
+  SELECT id, published_at,
+         (published_at AT TIME ZONE 'America/Sao_Paulo')::DATE AS local_date,
+         (epoch_us(TIMESTAMPTZ '2024-01-31 00:00:00+00') - epoch_us(published_at)) / 1000.0 AS age_ms
+  FROM posted_promotions)
+SELECT id, local_date,
+       CASE WHEN published_at IS NULL THEN 'recente'
+            WHEN age_ms < 60000 THEN 'agora mesmo'
+            WHEN age_ms < 3600000 THEN 'há ' || floor(age_ms / 60000)::BIGINT || ' min'
+            WHEN age_ms < 86400000 THEN CASE WHEN floor(age_ms / 3600000) = 1 THEN 'há 1 hora'
+                                             ELSE 'há ' || floor(age_ms / 3600000)::BIGINT || ' horas' END
+            WHEN local_date = (TIMESTAMPTZ '2024-01-31 00:00:00+00' AT TIME ZONE 'America/Sao_Paulo')::DATE THEN 'hoje'
+            WHEN local_date = (TIMESTAMPTZ '2024-01-30 00:00:00+00' AT TIME ZONE 'America/Sao_Paulo')::DATE THEN 'ontem'
+            ELSE 'há ' || greatest(1, floor(floor(age_ms / 3600000) / 24))::BIGINT || ' dias' END AS recency_label
+FROM a
+"""
+
+AUDIENCE_SNAPSHOT_SQL = """
+WITH r AS (
+  SELECT * FROM audience_stats
+  WHERE id = 'community' AND updated_at <= TIMESTAMPTZ '2024-01-31 00:00:00+00'
+  ORDER BY updated_at DESC LIMIT 1),
+one AS (SELECT 1 AS k)
+SELECT 'community' AS audience_id,
+       CASE WHEN r.total_members > 0 THEN r.total_members ELSE 620 END::BIGINT AS total_members,
+       NOT coalesce(r.total_members > 0, false) AS is_fallback,
+       replace(format('{:,}', CASE WHEN r.total_members > 0 THEN r.total_members ELSE 620 END), ',', '.')
+           AS members_text,
+       coalesce(r.whatsapp_members, 0)::BIGINT AS whatsapp_members,
+       coalesce(r.telegram_members, 0)::BIGINT AS telegram_members,
+       r.updated_at
+FROM one LEFT JOIN r ON true
+"""

@@ -20,6 +20,8 @@ ORACLE_SQL: dict[str, str] = {
     "promo_recent_count": promotions.RECENT_PROMOTIONS_SQL,
     "promo_latest": promotions.LATEST_PROMOTIONS_SQL,
     "audience_latest": promotions.AUDIENCE_LATEST_SQL,
+    "promo_age_buckets": promotions.PROMO_AGE_BUCKETS_SQL,
+    "audience_snapshot": promotions.AUDIENCE_SNAPSHOT_SQL,
     "utm_campaign_performance": stored_sessions.UTM_CAMPAIGN_PERFORMANCE_SQL,
     "session_summary": stored_sessions.SESSION_SUMMARY_SQL,
     "daily_unique_visitors": stored_sessions.DAILY_UNIQUE_VISITORS_SQL,
