@@ -144,23 +144,36 @@ def traffic_segments(events: DataFrame, invite_url: str = "https://chat.whatsapp
 # Visitors and sessions
 # ---------------------------------------------------------------------------------------------
 
-def visitor_identity(events: DataFrame) -> DataFrame:
+def visitor_identity(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
     """A visitor id per page view: a stored id longer than 8 characters, else the latest earlier
     one of the same device, else an id derived from the device (unique per page view without a
-    device). Derived ids carry a ``d:``/``p:`` prefix, so they never equal a stored id."""
+    device). Derived ids carry a ``d:``/``p:`` prefix, so they never equal a stored id.
+
+    "Latest earlier stored id" is carried in two levels, as one device may hold a large share
+    of all page views: within ``(device, hour of the load)`` by a window, and across hours by a
+    small per-bucket summary of the last stored id.
+    """
     loads = first_loads(unique_events(events)).select("page_view_id", "device_id", "stored_visitor_id", "ts")
     valid = F.when(F.length("stored_visitor_id") > 8, F.col("stored_visitor_id"))
-    # Page views without a device form one-row partitions instead of a single null partition.
+    # Page views without a device get a key of their own instead of sharing a null key.
     part = F.coalesce(F.concat(F.lit("d:"), F.col("device_id")), F.concat(F.lit("p:"), F.col("page_view_id")))
-    w = Window.partitionBy(part).orderBy("ts", "page_view_id").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = F.last(valid, ignorenulls=True).over(w)
+    df = loads.withColumns({"_part": part, "_valid": valid,
+                            "_b": F.floor(F.unix_micros("ts") / F.lit(bucket_ms * 1000))})
+    w_in = Window.partitionBy("_part", "_b").orderBy("ts", "page_view_id").rowsBetween(Window.unboundedPreceding, -1)
+    df = df.withColumn("_earlier_in", F.last("_valid", ignorenulls=True).over(w_in))
+    summary = df.groupBy("_part", "_b").agg(
+        F.max_by(F.col("_valid"), F.when(F.col("_valid").isNotNull(), F.struct("ts", "page_view_id")))
+        .alias("_last_b"))
+    w_b = Window.partitionBy("_part").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select("_part", "_b", F.last("_last_b", ignorenulls=True).over(w_b).alias("_before"))
+    df = df.join(carried, ["_part", "_b"])
     derived_id = F.when(F.col("device_id").isNull(),
                         F.concat(F.lit("p:"), F.sha2(F.col("page_view_id"), 256).substr(1, 32))) \
         .otherwise(F.concat(F.lit("d:"), F.sha2(F.col("device_id"), 256).substr(1, 32)))
-    visitor = F.coalesce(valid, earlier)
-    return loads.select("page_view_id", "device_id",
-                        F.coalesce(visitor, derived_id).alias("visitor_id"),
-                        visitor.isNull().alias("derived"))
+    visitor = F.coalesce(F.col("_valid"), F.col("_earlier_in"), F.col("_before"))
+    return df.select("page_view_id", "device_id",
+                     F.coalesce(visitor, derived_id).alias("visitor_id"),
+                     visitor.isNull().alias("derived"))
 
 
 def gap_sessions(rows: DataFrame, key: str, ts: str, tiebreak: str, gap_ms: int = SESSION_GAP_MS,

@@ -121,6 +121,8 @@ def test_visitor_identity_and_sessions(spark):
     ev = events(spark, rows)
     ids = {r["page_view_id"]: (r["visitor_id"], r["derived"]) for r in pageviews.visitor_identity(ev).collect()}
     assert ids["p1"][1] and not ids["p2"][1] and ids["p3"] == ("123456789", False)
+    # p4 loads in the next hour: the stored id is carried across the hour boundary.
+    assert ids["p4"] == ("123456789", False)
     assert ids["p5"][1] and ids["p5"][0] != ids["p1"][0]
     sess = {r["page_view_id"]: r["session_index"] for r in pageviews.sessionize(ev).collect()}
     # p2 -> p3 is exactly 30 minutes: a new session; p3 -> p4 is 1,799,999 ms: the same session.
@@ -215,3 +217,12 @@ def test_snapshots_do_not_depend_on_bucket_size(spark, data_dir):
         results = [canonical_rows([tuple(r) for r in pageviews.page_view_snapshots(ev, rows_per_bucket=n).collect()])
                    for n in (1, 3, 4096)]
         assert results[0] == results[1] == results[2], scale
+
+
+def test_visitor_identity_does_not_depend_on_bucket_size(spark, data_dir):
+    from dealflow.sources.tables import read_table
+
+    ev = read_table(spark, f"{data_dir}/sf0.01", "page_events")
+    hourly = sorted(tuple(r) for r in pageviews.visitor_identity(ev).collect())
+    whole = sorted(tuple(r) for r in pageviews.visitor_identity(ev, bucket_ms=10 ** 12).collect())
+    assert hourly == whole
