@@ -100,8 +100,8 @@ def link_delete_cascade(links: DataFrame, clicks: DataFrame, changes: DataFrame
     return report, catalog, click_log
 
 
-def replay_changes(links: DataFrame, changes: DataFrame,
-                   policy: PatternPolicy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame, DataFrame]:
+def replay_changes(links: DataFrame, changes: DataFrame, policy: PatternPolicy = DEFAULT_POLICY,
+                   bucket_ms: int = 86_400_000) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Replay the whole change log in ``(changed_at, change_id)`` order per slug.
 
     Returns ``(catalog, skipped, deleted_slugs)``. An insert creates an absent slug (null active
@@ -116,9 +116,20 @@ def replay_changes(links: DataFrame, changes: DataFrame,
                             .otherwise(fail))
     ch = ch.withColumn("_valid", known_op & (F.size("_fail") == 0))
     ch = ch.join(links.select("slug", F.lit(True).alias("_stored")), "slug", "left")
-    w = Window.partitionBy("slug").orderBy("changed_at", "change_id").rowsBetween(Window.unboundedPreceding, -1)
+    # The last valid insert or delete before each change, carried in two levels (per slug and
+    # time bucket by a window, across buckets by a small summary) so that a slug with a very
+    # long history is not one task.
     exist_op = F.when(F.col("_valid") & F.col("op").isin("insert", "delete"), F.col("op"))
-    prev = F.last(exist_op, ignorenulls=True).over(w)
+    ch = ch.withColumns({"_exist_op": exist_op,
+                         "_b": F.floor(F.unix_micros("changed_at") / F.lit(bucket_ms * 1000))})
+    w = Window.partitionBy("slug", "_b").orderBy("changed_at", "change_id").rowsBetween(Window.unboundedPreceding, -1)
+    ch = ch.withColumn("_prev_in", F.last("_exist_op", ignorenulls=True).over(w))
+    summary = ch.groupBy("slug", "_b").agg(
+        F.max_by(F.col("_exist_op"), F.when(F.col("_exist_op").isNotNull(), order)).alias("_last_b"))
+    wb = Window.partitionBy("slug").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select("slug", "_b", F.last("_last_b", ignorenulls=True).over(wb).alias("_prev_b"))
+    ch = ch.join(carried, ["slug", "_b"], "left")
+    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_b"))
     ch = ch.withColumn("_exists_before", F.when(prev.isNull(), F.coalesce(F.col("_stored"), F.lit(False)))
                        .otherwise(prev == "insert"))
     applied = F.col("_valid") & F.when(F.col("op") == "insert", ~F.col("_exists_before")) \

@@ -41,11 +41,12 @@ def test_replay_matches_brute_force(spark, data_dir):
         base = f"{data_dir}/{scale}"
         catalog, changes = read_table(spark, base, "short_links"), read_table(spark, base, "link_changes")
         expected = _brute_force(catalog.collect(), changes.collect(), _valid_changes(spark, changes))
-        merged, skipped, _ = catalog_changes.replay_changes(catalog, changes)
-        got = {r["slug"]: r.asDict() for r in merged.collect()}
-        assert got.keys() == expected.keys()
-        for slug, row in got.items():
-            assert row == {k: expected[slug][k] for k in row}, slug
+        for bucket_ms in (3_600_000, 86_400_000, 10 ** 12):
+            merged, skipped, _ = catalog_changes.replay_changes(catalog, changes, bucket_ms=bucket_ms)
+            got = {r["slug"]: r.asDict() for r in merged.collect()}
+            assert got.keys() == expected.keys()
+            for slug, row in got.items():
+                assert row == {k: expected[slug][k] for k in row}, (slug, bucket_ms)
         applied = changes.count() - skipped.count()
         assert applied >= 0
 
