@@ -338,6 +338,15 @@ def _reference_sql() -> dict[str, str]:
             CASE WHEN m THEN TIMESTAMPTZ '2024-01-31 00:00:00+00' ELSE updated_at END AS updated_at, network, product_id
             FROM (SELECT *, coalesce(active, false) AND ({net_bad} OR {prod_bad}
                   OR NOT coalesce({allowed}, false)) AS m FROM short_links)""",
+        "primary_key_check": """SELECT 'short_links' AS table_name, slug AS key_value, count(*)::BIGINT AS occurrences
+            FROM short_links GROUP BY slug HAVING slug IS NULL OR count(*) > 1
+            UNION ALL
+            SELECT 'short_link_clicks', id, count(*)::BIGINT FROM short_link_clicks GROUP BY id
+            HAVING id IS NULL OR count(*) > 1""",
+        "link_schema_evolve": """SELECT slug, target_url, title, active, expires_at, created_at, updated_at,
+            CASE WHEN created_at < TIMESTAMPTZ '2024-01-01 00:00:00+00' THEN NULL ELSE network END AS network,
+            CASE WHEN created_at < TIMESTAMPTZ '2024-01-01 00:00:00+00' THEN NULL ELSE product_id END AS product_id
+            FROM short_links""",
         "link_product_backfill": f"""SELECT slug, target_url, title, active, expires_at, created_at,
             CASE WHEN m THEN TIMESTAMPTZ '2024-01-31 00:00:00+00' ELSE updated_at END AS updated_at, network,
             CASE WHEN m THEN left(regexp_replace(regexp_replace(slug, '^({'|'.join(NETWORKS)})-', ''),

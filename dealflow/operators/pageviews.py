@@ -474,3 +474,26 @@ SELECT DISTINCT ON (page_view_id) page_view_id,
        floor(vis_us / 1000)::BIGINT AS visible_ms
 FROM z WHERE kind IN ('load', 'flush') ORDER BY page_view_id, seq DESC, event_id DESC
 """
+
+_FIRST_LOADS = f"""(SELECT DISTINCT ON (page_view_id) * FROM {_DISTINCT_EVENTS} WHERE kind = 'load'
+                 ORDER BY page_view_id, seq)"""
+
+PAGE_CONTEXT_SQL = f"""
+SELECT page_view_id, regexp_extract(page_url, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*://[^/?#]*)?([^?#]*)', 1) AS page_path,
+       page_url, nullif(referrer, '') AS referrer, nullif(user_agent, '') AS user_agent,
+       nullif(language, '') AS language, nullif(timezone, '') AS timezone,
+       nullif(screen_w, 0) AS screen_w, nullif(screen_h, 0) AS screen_h,
+       nullif(viewport_w, 0) AS viewport_w, nullif(viewport_h, 0) AS viewport_h
+FROM {_FIRST_LOADS}
+"""
+
+TRAFFIC_SEGMENTS_SQL = f"""
+WITH l AS (SELECT page_view_id, coalesce(user_agent, '') AS ua FROM {_FIRST_LOADS})
+SELECT page_view_id,
+       contains(ua, 'Instagram') OR contains(ua, 'FBAN') OR contains(ua, 'FBAV') OR contains(ua, 'FB_IAB') AS in_app,
+       contains(ua, 'Android') AS is_android,
+       CASE WHEN contains(ua, 'Android')
+            THEN 'intent://chat.whatsapp.example/INVITE#Intent;scheme=https;package=com.whatsapp;end'
+            ELSE 'https://chat.whatsapp.example/INVITE' END AS retry_url
+FROM l
+"""

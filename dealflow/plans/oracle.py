@@ -32,4 +32,6 @@ ORACLE_SQL: dict[str, str] = {
     "click_attribution": conversions.CLICK_ATTRIBUTION_SQL,
     "click_cooldown": conversions.CLICK_COOLDOWN_SQL,
     "dwell_time": pageviews.DWELL_TIME_SQL,
+    "page_context": pageviews.PAGE_CONTEXT_SQL,
+    "traffic_segments": pageviews.TRAFFIC_SEGMENTS_SQL,
 }
