@@ -25,20 +25,21 @@ FIRST_DIGIT_BYTES = 256
 DIGIT_GROWTH = 8
 ASCII_SPACE = b" \t\n\x0b\x0c\r"
 
-_COMBINED = "members array<struct<doc_id: bigint, n_chars: bigint>>, text_sha256 string, rest binary"
+_MEMBER = "struct<doc_id: bigint, n_chars: bigint, row: bigint>"
+_COMBINED = f"members array<{_MEMBER}>, text_sha256 string, rest binary"
 
 
 def _combine_equal_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per different normalised text of a batch, with the documents that hold it."""
-    members_type = pa.list_(pa.struct([("doc_id", pa.int64()), ("n_chars", pa.int64())]))
+    members_type = pa.list_(pa.struct([("doc_id", pa.int64()), ("n_chars", pa.int64()), ("row", pa.int64())]))
     for batch in batches:
         groups: dict[bytes, list] = {}
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+        for doc_id, row, text in zip(batch["doc_id"].to_pylist(), batch["row"].to_pylist(), batch["text"]):
             text = text.as_py() or ""
             key = text.encode("utf-8").translate(None, ASCII_SPACE)
-            groups.setdefault(key, []).append((doc_id, len(text)))
+            groups.setdefault(key, []).append({"doc_id": doc_id, "n_chars": len(text), "row": row})
         yield pa.RecordBatch.from_arrays([
-            pa.array([[{"doc_id": d, "n_chars": n} for d, n in members] for members in groups.values()], members_type),
+            pa.array(list(groups.values()), members_type),
             pa.array([hashlib.sha256(key).hexdigest() for key in groups], pa.string()),
             pa.array(list(groups), pa.binary()),
         ], names=["members", "text_sha256", "rest"])
@@ -53,8 +54,20 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     of fully repeated rows exactly one stays. Null texts count as empty, and empty texts are
     equal to each other and to texts of white space only. Other columns play no part.
     """
+    rows = docs.select("doc_id", "text", F.lit(None).cast("long").alias("row"))
+    return _group_equal_texts(rows).drop("row")
+
+
+def keep_one_of_equal(docs: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that ``exact_duplicates`` keeps."""
+    numbered, _ = SharedTables(docs.sparkSession).write(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = _group_equal_texts(numbered.select("doc_id", "text", F.col("_row").alias("row")))
+    return numbered.join(groups.where("kept").select(F.col("row").alias("_row")), "_row", "left_semi").drop("_row")
+
+
+def _group_equal_texts(docs: DataFrame) -> DataFrame:
     tables = SharedTables(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), "row")
     state = (texts.mapInArrow(_combine_equal_texts, _COMBINED)
              .withColumns({"id": F.monotonically_increasing_id(), "group": F.lit(0).cast("long")}))
     finished, width, path = [], FIRST_DIGIT_BYTES, None
@@ -95,4 +108,4 @@ def _choose_kept(finished: list[DataFrame]) -> DataFrame:
     groups = groups.withColumns({"keep": F.min("row").over(same), "group_size": F.sum(F.size("members")).over(same)})
     return (groups.select("keep", "row", "group_size", "text_sha256", F.posexplode("members").alias("at", "member"))
             .select(F.col("member.doc_id").alias("doc_id"), F.col("keep.doc_id").alias("keep_id"), "group_size",
-                    ((F.col("row") == F.col("keep")) & (F.col("at") == F.col("keep.at"))).alias("kept"), "text_sha256"))
+                    ((F.col("row") == F.col("keep")) & (F.col("at") == F.col("keep.at"))).alias("kept"), "text_sha256", "member.row"))

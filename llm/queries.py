@@ -8,12 +8,25 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm import exact_dedup, piece_tokens, sharding
+from llm import (
+    context_mixing,
+    exact_dedup,
+    near_dedup,
+    personal_data,
+    piece_tokens,
+    quality,
+    sharding,
+    source_mix,
+    toxicity,
+    vector_search,
+)
 
 SHARDS = 24
+TOXIC_FROM = 0.7
+GOOD_FROM = 0.3
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
@@ -37,3 +50,58 @@ def piece_token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     documents = read_table(spark, base_dir, "documents")
     decoded = piece_tokens.decode_ids(piece_tokens.encode_texts(documents, model), model)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
+
+
+def _labelled_texts(spark: SparkSession, base_dir: str, label: str, held_out: Column) -> DataFrame:
+    """(text, label) of the labelled documents that a model may learn from."""
+    labels = read_table(spark, base_dir, "labels").select("doc_id", F.col(label).alias("label"))
+    documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return documents.join(labels.where(~held_out), "doc_id").select("text", "label")
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's toxicity; a third of the documents is held out from learning."""
+    held_out = F.coalesce(_fold(3) == 1, F.lit(False))
+    model = toxicity.learn_toxicity(_labelled_texts(spark, base_dir, "toxic", held_out))
+    scored = toxicity.score_toxicity(read_table(spark, base_dir, "documents").select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's quality; a fifth of the documents is held out from learning."""
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False))
+    model = quality.learn_quality(_labelled_texts(spark, base_dir, "quality", held_out))
+    scored = quality.score_quality(read_table(spark, base_dir, "documents").select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def source_mix_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that the training mix takes of every document."""
+    return source_mix.mixed_word_counts(read_table(spark, base_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with the group of near copies that it belongs to, by two-word shingles."""
+    return near_dedup.near_duplicates(read_table(spark, base_dir, "documents"), words=2, threshold=0.8)
+
+
+def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's log10 probability; a tenth of the documents is held out from learning."""
+    learn = F.coalesce(_fold(10) != 0, F.lit(True))
+    scored = context_mixing.score_texts(read_table(spark, base_dir, "documents"), learn)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector."""
+    return vector_search.top_matches(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    found = personal_data.find_personal_data(read_table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans")

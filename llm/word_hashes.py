@@ -62,11 +62,11 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         row = end
 
 
-def hash_words(content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes, first bytes and end bytes of all words in order, and each row's offsets into them."""
+def find_words(content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First bytes and end bytes of all words in order, and each row's offsets into them."""
     if not len(content):
         none = np.zeros(0, dtype=np.int64)
-        return none.astype(np.uint64), none, none, np.zeros(len(offsets), dtype=np.int64)
+        return none, none, np.zeros(len(offsets), dtype=np.int64)
     inside = ~_IS_SPACE[content]
     row_start = np.zeros(len(content) + 1, dtype=bool)
     row_start[offsets] = True
@@ -74,18 +74,22 @@ def hash_words(content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     after = np.concatenate((inside[1:], [False]))
     starts = np.flatnonzero(inside & (~before | row_start[:-1]))
     ends = np.flatnonzero(inside & (~after | row_start[1:])) + 1
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def hash_spans(content: np.ndarray, starts: np.ndarray, *ends: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the bytes from each start to each end, one array for each array of ends."""
     powers, inverse = _powers_up_to(len(content))
     sums = np.zeros(len(content) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[content] * powers[:len(content)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
-    return hashes, starts, ends, np.searchsorted(starts, offsets)
+    return [mix((sums[end] - sums[starts]) * inverse[starts]) for end in ends]
 
 
 def word_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, end row, word hashes, row offsets into the hashes)."""
     for row, end, content, offsets in text_slices(texts):
-        hashes, _, _, word_offsets = hash_words(content, offsets)
-        yield row, end, hashes, word_offsets
+        starts, ends, word_offsets = find_words(content, offsets)
+        yield row, end, hash_spans(content, starts, ends)[0], word_offsets
 
 
 def shingles(hashes: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,3 +119,16 @@ def distinct_per_row(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarra
     first = np.ones(len(values), dtype=bool)
     first[1:] = (values[1:] != values[:-1]) | (rows[1:] != rows[:-1])
     return values[first], np.searchsorted(rows[first], np.arange(len(offsets)))
+
+
+def count_words(texts: pa.Array) -> np.ndarray:
+    """Number of words of each text; null texts have none."""
+    counts = np.zeros(len(texts), dtype=np.int64)
+    for row, end, content, offsets in text_slices(texts):
+        inside = ~_IS_SPACE[content]
+        starts = inside.copy()
+        starts[1:] &= ~inside[:-1]
+        firsts = offsets[:-1][np.diff(offsets) > 0]
+        starts[firsts] = inside[firsts]
+        counts[row:end] = np.diff(np.concatenate(([0], np.cumsum(starts)))[offsets])
+    return counts
