@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE_SYMBOL = "▁"
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 150_000
 CACHED_CHUNK_CHARS = 40
 _NORMAL, _CONTROL, _BYTE, _BPE = 1, 3, 6, 2
 _NEVER = float("inf")
@@ -171,10 +171,10 @@ def read_model(path: str) -> bytes:
 
 
 def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
-    """Add ``ids`` (array of int, ending in the end id) to documents.
+    """The ``ids`` (array of int, ending in the end id) of documents.
 
-    Returns doc_id, text and ids, one row per input row; whole texts are encoded, null ones as
-    empty. Other columns are left out.
+    Returns doc_id and ids, one row per input row; whole texts are encoded, null ones as empty.
+    Other columns are left out.
     """
     model = docs.sparkSession.sparkContext.broadcast(read_model(model_path))
 
@@ -188,10 +188,10 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
                     vocabulary.encode(text.as_py() or "", flat)
                     offsets.append(len(flat))
                 ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(flat, dtype=np.int32)))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["text"], ids], names=["doc_id", "text", "ids"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], ids], names=["doc_id", "ids"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(encode, "doc_id bigint, text string, ids array<int>")
+    return texts.mapInArrow(encode, "doc_id bigint, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
