@@ -61,7 +61,7 @@ def target_safe(url: Column, network: Column, settings: AffiliateSettings = DEFA
             & p.rlike(r"(?i)^/(?:dp|gp/product)/[a-z0-9]{10}(?:[/?#]|\z)")
             & F.coalesce(param("tag") == settings.amazon_tag, F.lit(False)))
     terabyte = (urls.host_matches(h_nowww, settings.terabyte_domains)
-                & p.rlike(r"^/produto/[0-9]+(?:/|\z)")
+                & p.rlike(r"(?i)^/produto/[0-9]+(?:/|\z)")
                 & F.coalesce(param("p").rlike(r"^[0-9]{2,20}\z"), F.lit(False)))
     netshoes = ((h == "click.linksynergy.com") & p.isin("/deeplink", "/fs-bin/click")
                 & F.coalesce(param("id").rlike(r"^[A-Za-z0-9_\-]{6,100}\z"), F.lit(False))

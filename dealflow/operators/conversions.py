@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dealflow.config import CLICK_COOLDOWN_MS, LOCAL_ZONE
 from dealflow.functions.text import collapse_ws, first_non_empty
 from dealflow.functions.timeparts import local_date
-from dealflow.operators.pageviews import unique_events
+from dealflow.operators.pageviews import SCROLL_COLUMNS, unique_events
 
 CLICK_COLUMNS = ["event_id", "page_view_id", "seq", "ts", "event_type", "button_text", "source_section",
                  "href", "page_url"]
@@ -82,7 +82,7 @@ def milestone_pct() -> Column:
 
 def scroll_milestones(events: DataFrame, marks: tuple[int, ...] = (50, 90)) -> DataFrame:
     """Scroll50/Scroll90 at the first scroll or resize sample reaching the mark."""
-    samples = unique_events(events).where(F.col("kind").isin("scroll", "resize")) \
+    samples = unique_events(events, "seq", "ts", "page_url", *SCROLL_COLUMNS).where(F.col("kind").isin("scroll", "resize")) \
         .withColumn("_pct", milestone_pct())
     payload = F.struct("event_id", "ts", "page_url")
     aggs = [F.min_by(F.when(F.col("_pct") >= m, payload), F.when(F.col("_pct") >= m, F.col("seq"))).alias(f"m{m}")
@@ -97,7 +97,7 @@ def scroll_milestones(events: DataFrame, marks: tuple[int, ...] = (50, 90)) -> D
 
 def page_once_events(events: DataFrame) -> DataFrame:
     """One PageView per page view with a load row, plus ViewContent on landing pages."""
-    loads = unique_events(events).where(F.col("kind") == "load")
+    loads = unique_events(events, "seq", "ts", "page_url", "page_type").where(F.col("kind") == "load")
     first = loads.groupBy("page_view_id").agg(
         F.min_by(F.struct("event_id", "ts", "page_url", "page_type"), F.col("seq")).alias("l"))
     names = F.when(F.col("l.page_type") == "landing", F.array(F.lit("PageView"), F.lit("ViewContent"))) \

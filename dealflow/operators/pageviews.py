@@ -40,16 +40,24 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.repartition("page_view_id").dropDuplicates(["page_view_id", "event_id"])
 
 
-def unique_events(events: DataFrame) -> DataFrame:
+LOAD_CONTEXT = ("seq", "page_url", "referrer", "user_agent", "language", "timezone", "screen_w", "screen_h",
+                "viewport_w", "viewport_h")
+SCROLL_COLUMNS = ("scroll_top", "scroll_height", "viewport_h")
+CLICK_COLUMNS = ("track", "href", "is_whatsapp_link")
+
+
+def unique_events(events: DataFrame, *columns: str) -> DataFrame:
     """Events without repeats, spread by ``event_id``, for order-free per-page-view aggregates.
 
+    Only ``event_id``, ``page_view_id``, ``kind`` and the named columns are read and shuffled.
+
     Rows sharing an ``event_id`` are whole copies, so a plain ``distinct`` removes them; it is a
     hash aggregate on the row (``dropDuplicates`` would keep every other column with ``first``
     and fall back to a sort-based aggregate). Grouping the result by page view aggregates
     partially on every partition before the shuffle, so a page view holding a large share of
     all events never lands whole in one task.
     """
-    return events.distinct()
+    return events.select("event_id", "page_view_id", "kind", *columns).distinct()
 
 
 def first_loads(events: DataFrame) -> DataFrame:
@@ -67,7 +75,7 @@ def url_path(url: Column) -> Column:
 
 def page_context(events: DataFrame) -> DataFrame:
     """Context columns of each page view, from its first load row."""
-    loads = first_loads(unique_events(events))
+    loads = first_loads(unique_events(events, *LOAD_CONTEXT))
 
     def size(c: str) -> Column:
         return F.when(F.col(c) == 0, F.lit(None)).otherwise(F.col(c)).alias(c)
@@ -119,7 +127,7 @@ def utm_values(url: Column) -> Column:
 
 def utm_attribution(events: DataFrame) -> DataFrame:
     """The five UTM parameters of each page view's landing URL."""
-    loads = first_loads(unique_events(events))
+    loads = first_loads(unique_events(events, "seq", "page_url"))
     return loads.select("page_view_id", utm_values(F.col("page_url")).alias("u")) \
         .select("page_view_id", *[F.col("u")[k].alias(k) for k in UTM_KEYS])
 
@@ -130,7 +138,7 @@ def utm_attribution(events: DataFrame) -> DataFrame:
 
 def traffic_segments(events: DataFrame, invite_url: str = "https://chat.whatsapp.example/INVITE") -> DataFrame:
     """In-app browser and Android flags of each page view and the group-join retry link."""
-    loads = first_loads(unique_events(events))
+    loads = first_loads(unique_events(events, "seq", "user_agent"))
     ua = F.coalesce(F.col("user_agent"), F.lit(""))
     in_app = ua.contains("Instagram") | ua.contains("FBAN") | ua.contains("FBAV") | ua.contains("FB_IAB")
     android = ua.contains("Android")
@@ -153,7 +161,8 @@ def visitor_identity(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame
     of all page views: within ``(device, hour of the load)`` by a window, and across hours by a
     small per-bucket summary of the last stored id.
     """
-    loads = first_loads(unique_events(events)).select("page_view_id", "device_id", "stored_visitor_id", "ts")
+    loads = (first_loads(unique_events(events, "seq", "ts", "device_id", "stored_visitor_id"))
+             .select("page_view_id", "device_id", "stored_visitor_id", "ts"))
     valid = F.when(F.length("stored_visitor_id") > 8, F.col("stored_visitor_id"))
     # Page views without a device get a key of their own instead of sharing a null key.
     part = F.coalesce(F.concat(F.lit("d:"), F.col("device_id")), F.concat(F.lit("p:"), F.col("page_view_id")))
@@ -214,7 +223,7 @@ def session_id(key: Column, index: Column) -> Column:
 
 def activity_rows(events: DataFrame) -> DataFrame:
     """Distinct load and flush rows of page views that have a load row."""
-    ev = unique_events(events)
+    ev = unique_events(events, "ts")
     return ev.where(F.col("kind").isin("load", "flush")).select("event_id", "page_view_id", "ts")
 
 
@@ -254,13 +263,13 @@ def _outbound_flags() -> dict[str, Column]:
 
 def scroll_depth_max(events: DataFrame) -> DataFrame:
     """Deepest sampled scroll percentage of every page view (0 without samples)."""
-    ev = unique_events(events)
+    ev = unique_events(events, *SCROLL_COLUMNS)
     return ev.groupBy("page_view_id").agg(F.coalesce(F.max(scroll_sample_pct()), F.lit(0)).alias("max_scroll_pct"))
 
 
 def click_count_map(events: DataFrame) -> DataFrame:
     """Tracked clicks per track name of every page view, and whether any happened."""
-    ev = unique_events(events)
+    ev = unique_events(events, "track")
     per_track = (ev.where(tracked_click()).groupBy("page_view_id", "track").agg(F.count(F.lit(1)).alias("n"))
                  .groupBy("page_view_id").agg(F.map_from_entries(F.collect_list(F.struct("track", "n"))).alias("m")))
     views = ev.select("page_view_id").distinct()
@@ -271,7 +280,7 @@ def click_count_map(events: DataFrame) -> DataFrame:
 
 def outbound_click_counts(events: DataFrame) -> DataFrame:
     """WhatsApp, Instagram and external-redirect click counts of every page view."""
-    ev = unique_events(events)
+    ev = unique_events(events, *CLICK_COLUMNS)
     f = _outbound_flags()
     agg = ev.groupBy("page_view_id").agg(
         F.count_if(f["wa"]).alias("whatsapp_clicks"),
@@ -300,8 +309,9 @@ def _snapshot_rows(events: DataFrame, rows_per_bucket: int, with_click_counts: b
     is_load = F.col("kind") == "load"
     tracked = tracked_click()
     f = _outbound_flags()
-    vis_value = F.when(F.col("kind").isin("load", "visibility"), F.col("visibility"))
-    ev = unique_events(events).withColumns({
+    # The first load row sets the state (null means visible); afterwards only visibility rows change it.
+    vis_value = F.when((F.col("kind") == "visibility") & F.col("visibility").isNotNull(), F.struct("seq", "visibility"))
+    ev = unique_events(events, "seq", "ts", "visibility", "flush_reason", *SCROLL_COLUMNS, *CLICK_COLUMNS).withColumns({
         "_b": F.floor(F.col("seq") / F.lit(rows_per_bucket)), "_t": t, "_vis_value": vis_value,
         "_pct": scroll_sample_pct(), "_c": F.when(tracked, 1).otherwise(0),
         "_wa": F.when(f["wa"], 1).otherwise(0), "_ig": F.when(f["ig"], 1).otherwise(0),
@@ -312,6 +322,7 @@ def _snapshot_rows(events: DataFrame, rows_per_bucket: int, with_click_counts: b
     buckets = ev.groupBy("page_view_id", "_b").agg(
         F.min(F.when(is_load, F.col("seq"))).alias("_load_seq_b"),
         F.min_by(F.when(is_load, F.col("_t")), F.when(is_load, F.col("seq"))).alias("_load_t_b"),
+        F.min_by(F.when(is_load, F.coalesce("visibility", F.lit("visible"))), F.when(is_load, F.col("seq"))).alias("_load_vis_b"),
         F.max_by(F.col("_vis_value"), F.when(F.col("_vis_value").isNotNull(), order)).alias("_last_vis_b"),
         F.max_by(F.col("_t"), order).alias("_last_t_b"),
         F.max("seq").alias("_last_seq_b"))
@@ -321,6 +332,7 @@ def _snapshot_rows(events: DataFrame, rows_per_bucket: int, with_click_counts: b
         "page_view_id", "_b",
         F.min("_load_seq_b").over(pv).alias("_load_seq"),
         F.min_by("_load_t_b", "_load_seq_b").over(pv).alias("_load_t"),
+        F.min_by("_load_vis_b", "_load_seq_b").over(pv).alias("_load_vis"),
         F.last("_last_vis_b", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1))
         .alias("_vis_before"),
         F.lag("_last_t_b").over(wb).alias("_prev_t"),
@@ -330,11 +342,15 @@ def _snapshot_rows(events: DataFrame, rows_per_bucket: int, with_click_counts: b
     rows = ev.join(carried, ["page_view_id", "_b"])
     w = Window.partitionBy("page_view_id", "_b").orderBy("seq", "event_id")
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    state = F.coalesce(F.last("_vis_value", ignorenulls=True).over(run), F.col("_vis_before"), F.lit("visible"))
-    rows = rows.withColumn("_state", state)
+
+    def state(latest: Column) -> Column:
+        return F.when(latest["seq"] > F.col("_load_seq"), latest["visibility"]).otherwise(F.coalesce("_load_vis", F.lit("visible")))
+
+    latest = F.coalesce(F.last("_vis_value", ignorenulls=True).over(run), F.col("_vis_before"))
+    rows = rows.withColumn("_latest_vis", latest).withColumn("_state", state(F.col("_latest_vis")))
     prev_t = F.coalesce(F.lag("_t").over(w), F.col("_prev_t"))
     prev_seq = F.coalesce(F.lag("seq").over(w), F.col("_prev_seq"))
-    prev_state = F.coalesce(F.lag("_state").over(w), F.col("_vis_before"), F.lit("visible"))
+    prev_state = F.coalesce(F.lag("_state").over(w), state(F.col("_vis_before")))
     counted = (prev_seq >= F.col("_load_seq")) & (prev_state != "hidden") & (F.col("_t") >= prev_t)
     rows = rows.withColumn("_vis_us", F.when(counted, F.col("_t") - prev_t).otherwise(F.lit(0)))
     sums = ["_vis_us", "_c", "_wa", "_ig", "_tg"]
@@ -454,12 +470,14 @@ FROM flags GROUP BY page_view_id
 
 DWELL_TIME_SQL = f"""
 WITH ev AS {_DISTINCT_EVENTS},
-loads AS (SELECT page_view_id, min(seq) AS load_seq, arg_min(ts, seq) AS load_ts FROM ev WHERE kind = 'load' GROUP BY 1),
+loads AS (SELECT page_view_id, min(seq) AS load_seq, arg_min(ts, seq) AS load_ts,
+                 arg_min(coalesce(visibility, 'visible'), seq) AS load_vis
+          FROM ev WHERE kind = 'load' GROUP BY 1),
 x AS (
   SELECT e.page_view_id, e.seq, e.event_id, e.kind, e.ts, l.load_seq, l.load_ts,
-         coalesce(last_value(CASE WHEN e.kind IN ('load', 'visibility') THEN e.visibility END IGNORE NULLS)
+         coalesce(last_value(CASE WHEN e.kind = 'visibility' AND e.seq > l.load_seq THEN e.visibility END IGNORE NULLS)
                   OVER (PARTITION BY e.page_view_id ORDER BY e.seq, e.event_id
-                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 'visible') AS vis
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), l.load_vis) AS vis
   FROM ev e JOIN loads l USING (page_view_id)),
 y AS (
   SELECT *, lag(vis) OVER w AS pvis, lag(ts) OVER w AS pts, lag(seq) OVER w AS pseq

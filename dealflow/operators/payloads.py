@@ -34,6 +34,14 @@ def _type_ok(t: Column, values_ok: Column | None, data_type) -> Column:
     return missing | ok
 
 
+def _too_large(v: Column, field) -> Column:
+    """True for a whole number that its column's type cannot hold."""
+    if not isinstance(field.dataType, IntegerType):
+        return F.lit(False)
+    path = f"$.{field.name}"
+    return F.try_variant_get(v, path, "int").isNull() & F.try_variant_get(v, path, "decimal(38,0)").isNotNull()
+
+
 def parse_beacons(raw: DataFrame) -> DataFrame:
     """Each distinct arrival with ``reject_reason`` (null when accepted) and the typed fields.
 
@@ -45,7 +53,10 @@ def parse_beacons(raw: DataFrame) -> DataFrame:
     # filters on it cannot be pushed below it, so no later check re-parses the body.
     parsed = raw.groupBy("arrival_seq").agg(
         F.first("received_at").alias("received_at"), F.first("body").alias("body"),
-        F.first(F.try_parse_json(F.col("body"))).alias("_v"))
+        F.first(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))).alias("_all"))
+    # Read as the only element of an array, a body with anything after its object is no valid JSON.
+    alone = F.try_variant_get(F.col("_all"), "$[1]", "variant").isNull()
+    parsed = parsed.withColumn("_v", F.when(alone, F.try_variant_get(F.col("_all"), "$[0]", "variant")))
     v = F.col("_v")
     fields = PAGE_VIEW_PAYLOAD.fields
     typed = parsed.select(
@@ -53,10 +64,10 @@ def parse_beacons(raw: DataFrame) -> DataFrame:
         F.schema_of_variant(v).alias("_top"),
         *[F.schema_of_variant(F.try_variant_get(v, f"$.{f.name}", "variant")).alias(f"_t_{f.name}") for f in fields],
         F.forall(F.map_values(F.try_variant_get(v, "$.click_counts", "map<string,variant>")),
-                 lambda x: F.schema_of_variant(x).isin(*_INT_TYPES, "VOID")).alias("_counts_ok"),
+                 lambda x: F.schema_of_variant(x).isin(*_INT_TYPES)).alias("_counts_ok"),
     )
     bad_field = F.coalesce(*[
-        F.when(~_type_ok(F.col(f"_t_{f.name}"), F.col("_counts_ok"), f.dataType), F.lit(f"bad_type:{f.name}"))
+        F.when(~_type_ok(F.col(f"_t_{f.name}"), F.col("_counts_ok"), f.dataType) | _too_large(v, f), F.lit(f"bad_type:{f.name}"))
         for f in fields])
     pv = F.try_variant_get(v, "$.page_view_id", "string")
     reason = (F.when(F.col("body").isNull(), F.lit("null_body"))

@@ -21,7 +21,7 @@ from dealflow.operators import catalog_changes, clicks, conversions, links, page
 from dealflow.operators import promotions, redirects, stored_sessions
 from dealflow.sources.schemas import LINK_COLUMNS, SESSION_COLUMNS, SHORT_LINK_CLICKS
 from dealflow.sources.snapshots import SnapshotStore, workspace_dir
-from dealflow.sources.tables import Filter, read_table, table_scan as scan
+from dealflow.sources.tables import Filter, if_written, read_table, table_scan as scan
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -247,15 +247,15 @@ def redirect_outcomes_daily(spark: SparkSession, base_dir: str, zone: str = LOCA
 
 def append_clicks(spark: SparkSession, new_clicks: DataFrame, log_path: str) -> int:
     """Append clicks to the date-partitioned click log at ``log_path``, skipping ids it already
-    holds. The anti-join is on ``(click_date, id)``, so only the dates being appended are read
-    (dynamic partition pruning). Returns the number of rows appended."""
+    holds. The anti-join is on ``(click_date, id)``, so only the dates being appended are read. Returns the number of rows appended."""
     batch = _materialize(new_clicks.withColumn("click_date", utc_date(F.col("created_at"))))
-    try:
-        schema = StructType(SHORT_LINK_CLICKS.fields + [StructField("click_date", DateType())])
-        existing = spark.read.schema(schema).parquet(log_path)
-        fresh = batch.join(existing.select("click_date", "id"), ["click_date", "id"], "left_anti")
-    except Exception:
-        fresh = batch
+    schema = StructType(SHORT_LINK_CLICKS.fields + [StructField("click_date", DateType())])
+    existing = if_written(lambda: spark.read.schema(schema).parquet(log_path))
+    fresh = batch
+    if existing is not None:
+        dates = [row[0] for row in batch.select("click_date").distinct().collect()]
+        held = existing.where(F.col("click_date").isin(dates)).select("click_date", "id")
+        fresh = batch.join(held, ["click_date", "id"], "left_anti")
     fresh = _materialize(fresh)
     n = fresh.count()
     if n:

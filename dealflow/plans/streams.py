@@ -13,8 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealflow.sources.schemas import SHORT_LINK_CLICKS
 from dealflow.sources.snapshots import workspace_dir
-from dealflow.sources.tables import read_table
+from dealflow.sources.tables import if_written, read_table
 from dealflow.streaming import jobs as sj
 from dealflow.streaming.sources import stream_path
 
@@ -29,11 +30,9 @@ def stream_click_log(spark: SparkSession, base_dir: str, out_dir: str | None = N
     out, ck = _dirs(spark, "click_log", out_dir)
     sj.stream_click_log(stream_path(spark, base_dir, "link_requests"), read_table(spark, base_dir, "short_links"),
                         out, ck).awaitTermination()
-    try:
-        return spark.read.parquet(out).select("id", "slug", "created_at", "referrer", "page_url", "user_agent")
-    except Exception:
-        return spark.createDataFrame([], "id string, slug string, created_at timestamp, referrer string, "
-                                         "page_url string, user_agent string")
+    written = if_written(lambda: spark.read.schema(SHORT_LINK_CLICKS).parquet(out))
+    clicks = spark.createDataFrame([], SHORT_LINK_CLICKS) if written is None else written
+    return clicks.select("id", "slug", "created_at", "referrer", "page_url", "user_agent")
 
 
 def stream_click_stats(spark: SparkSession, base_dir: str, length: str = "24 hours", slide: str = "1 hour",

@@ -9,7 +9,6 @@ unreferenced folder behind and a rerun publishes the same content again.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -18,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dealflow.sources.tables import if_written
+
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
     value = spark.conf.get("spark.checkpoint.dir", None)
@@ -88,12 +89,11 @@ class SnapshotStore:
         return path
 
     def current_path(self, table: str) -> str | None:
-        try:
-            log = self.spark.read.schema("published_ns BIGINT, version STRING, path STRING") \
-                .json(self._log_path(table))
-            row = log.orderBy(F.desc("published_ns"), F.desc("path")).select("path").first()
-        except Exception:
+        log = if_written(lambda: self.spark.read.schema("published_ns BIGINT, version STRING, path STRING")
+                         .json(self._log_path(table)))
+        if log is None:
             return None
+        row = log.orderBy(F.desc("published_ns"), F.desc("path")).select("path").first()
         return row["path"] if row else None
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame | None:
@@ -105,8 +105,3 @@ class SnapshotStore:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(path)
-
-
-def local_scratch(prefix: str = "dealflow-") -> str:
-    """A fresh local folder; only for tests and local-mode sessions."""
-    return tempfile.mkdtemp(prefix=prefix, dir=os.environ.get("TMPDIR"))

@@ -131,17 +131,17 @@ _FOLD_COLUMNS = ["event_id", "seq", "kind", "visibility", "scroll_top", "scroll_
 
 
 def stream_page_view_state(events: DataFrame, out_path: str, checkpoint: str, lateness: str = "1 hour",
-                           idle_ms: int = 6 * 3_600_000, trigger: dict | None = None) -> StreamingQuery:
+                           trigger: dict | None = None) -> StreamingQuery:
     """Running engagement per page view; one cumulative snapshot per load or flush row.
 
     Rows are buffered in the page view's state until the watermark passes them and are then
     folded in ``seq`` order, so arrival order does not matter. A closing flush does not end the
-    state; it is dropped only after ``idle_ms`` of event time without rows.
+    page view: its small summary is kept, so a flush after hours of silence still gives a snapshot.
     """
     rows = (events.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["event_id"])
             .select("page_view_id", "ts", F.unix_micros("ts").alias("ts_us"), *_FOLD_COLUMNS))
     snaps = rows.groupBy("page_view_id").applyInPandasWithState(
-        partial(state_folds.page_view_state, idle_ms=idle_ms), SNAPSHOT_OUT, STATE, "append", "EventTimeTimeout")
+        state_folds.page_view_state, SNAPSHOT_OUT, STATE, "append", "EventTimeTimeout")
     out = snaps.select(
         "event_id", "page_view_id", "seq", F.timestamp_micros("ts_us").alias("ts"), "flush_reason",
         "duration_ms", "visible_ms", F.col("max_scroll_pct").cast("int").alias("max_scroll_pct"), "click_any",

@@ -48,8 +48,11 @@ def _rows(pdfs: Iterator[pd.DataFrame]) -> list[dict]:
     return out
 
 
-def page_view_state(key, pdfs, state, idle_ms: int):
-    """Running engagement of one page view; yields one snapshot per folded load or flush row."""
+def page_view_state(key, pdfs, state):
+    """Running engagement of one page view; yields one snapshot per folded load or flush row.
+
+    The summary stays after the rows are folded, as a page may be left open and flush again much later.
+    """
     s = json.loads(state.get[0]) if state.exists else {
         "buf": [], "load_seq": None, "load_us": None, "vis": None, "prev": None, "vis_us": 0,
         "max_scroll": None, "counts": {}, "wa": 0, "ig": 0, "tg": 0, "last_us": None}
@@ -61,8 +64,8 @@ def page_view_state(key, pdfs, state, idle_ms: int):
         r = s["buf"].pop(0)
         kind = r["kind"]
         if kind == "load" and s["load_seq"] is None:
-            s["load_seq"], s["load_us"] = r["seq"], r["ts_us"]
-        if kind in ("load", "visibility") and r["visibility"] is not None:
+            s["load_seq"], s["load_us"], s["vis"] = r["seq"], r["ts_us"], r["visibility"] or "visible"
+        if kind == "visibility" and s["load_seq"] is not None and r["visibility"] is not None:
             s["vis"] = r["visibility"]
         prev = s["prev"]
         if prev is not None and s["load_seq"] is not None and prev["seq"] >= s["load_seq"]:
@@ -91,12 +94,9 @@ def page_view_state(key, pdfs, state, idle_ms: int):
                 "external_redirects": s["wa"] + s["ig"] + s["tg"],
                 "redirected_to_whatsapp": s["wa"] > 0, "redirected_to_instagram": s["ig"] > 0,
                 "closed": kind == "flush" and r["flush_reason"] in CLOSING_REASONS})
-    if not s["buf"] and state.hasTimedOut and s["last_us"] is not None and s["last_us"] // 1000 + idle_ms <= wm_us // 1000:
-        state.remove()
-    else:
-        state.update((json.dumps(s),))
-        pending = [r["ts_us"] for r in s["buf"]]
-        horizon = (max(pending) // 1000 + 1) if pending else ((s["last_us"] or 0) // 1000 + idle_ms)
+    state.update((json.dumps(s),))
+    if s["buf"]:
+        horizon = max(r["ts_us"] for r in s["buf"]) // 1000 + 1
         state.setTimeoutTimestamp(max(horizon, state.getCurrentWatermarkMs() + 1))
     if out:
         yield pd.DataFrame(out)
