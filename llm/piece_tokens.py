@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE_SYMBOL = "▁"
-CACHED_CHUNKS = 150_000
+CACHED_CHUNKS = 250_000
 CACHED_CHUNK_CHARS = 40
 _NORMAL, _CONTROL, _BYTE, _BPE = 1, 3, 6, 2
 _NEVER = float("inf")
