@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from llm import exact_dedup, near_dedup, piece_tokens, source_mix, toxicity
-from llm.queries import PIECE_MODEL, TOXIC_FROM, read_table
+from llm.queries import PIECE_MODEL, TOXIC_FROM, labelled_texts, read_table
 from llm.shared_tables import SharedTables
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -21,8 +21,7 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity stays below the threshold."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    examples = read_table(spark, sf_dir, "documents").select("doc_id", "text").join(labels, "doc_id").select("text", "label")
+    examples = labelled_texts(spark, sf_dir, "toxic", toxicity.MAX_TRAINING_ROWS)
     return toxicity.score_toxicity(docs, toxicity.learn_toxicity(examples)).where(F.col("score") < TOXIC_FROM).select(*COLUMNS)
 
 

@@ -52,11 +52,17 @@ def piece_token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
 
 
-def _labelled_texts(spark: SparkSession, base_dir: str, label: str, held_out: Column) -> DataFrame:
-    """(text, label) of the labelled documents that a model may learn from."""
-    labels = read_table(spark, base_dir, "labels").select("doc_id", F.col(label).alias("label"))
+def labelled_texts(spark: SparkSession, base_dir: str, label: str, max_rows: int, held_out: Column | None = None) -> DataFrame:
+    """(text, label) of at most ``max_rows`` labelled documents that a model may learn from.
+
+    The sample is drawn from the labels, so only its own texts are moved; its size bounds the broadcast.
+    """
+    labels = read_table(spark, base_dir, "labels").where(F.col(label).isNotNull())
+    if held_out is not None:
+        labels = labels.where(~held_out)
+    sample = labels.select("doc_id", F.col(label).alias("label")).orderBy(F.xxhash64("doc_id"), "label").limit(max_rows)
     documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    return documents.join(labels.where(~held_out), "doc_id").select("text", "label")
+    return documents.join(F.broadcast(sample), "doc_id").select("text", "label")
 
 
 def _fold(folds: int) -> Column:
@@ -66,7 +72,7 @@ def _fold(folds: int) -> Column:
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's toxicity; a third of the documents is held out from learning."""
     held_out = F.coalesce(_fold(3) == 1, F.lit(False))
-    model = toxicity.learn_toxicity(_labelled_texts(spark, base_dir, "toxic", held_out))
+    model = toxicity.learn_toxicity(labelled_texts(spark, base_dir, "toxic", toxicity.MAX_TRAINING_ROWS, held_out))
     scored = toxicity.score_toxicity(read_table(spark, base_dir, "documents").select("doc_id", "text"), model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
@@ -74,7 +80,7 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's quality; a fifth of the documents is held out from learning."""
     held_out = F.coalesce(_fold(5) == 0, F.lit(False))
-    model = quality.learn_quality(_labelled_texts(spark, base_dir, "quality", held_out))
+    model = quality.learn_quality(labelled_texts(spark, base_dir, "quality", quality.MAX_LABELLED_ROWS, held_out))
     scored = quality.score_quality(read_table(spark, base_dir, "documents").select("doc_id", "text"), model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
 
