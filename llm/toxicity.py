@@ -21,7 +21,7 @@ from llm.word_hashes import find_words, hash_spans, mix, text_slices
 FEATURE_BITS = 20
 STEM_BYTES = (4, 5, 6)
 SKIPS = (1, 2, 3)  # distance to the second word of a pair; 1 is a plain word pair
-MAX_TRAINING_ROWS = 20_000
+MAX_TRAINING_ROWS = 12_000
 EPOCHS = 5
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 8.0, 0.1
 
