@@ -104,10 +104,17 @@ def replay_changes(links: DataFrame, changes: DataFrame, policy: PatternPolicy =
                    bucket_ms: int = 86_400_000) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Replay the whole change log in ``(changed_at, change_id)`` order per slug.
 
-    Returns ``(catalog, skipped, deleted_slugs)``. An insert creates an absent slug (null active
-    means true; both timestamps become ``changed_at``); an update replaces the six value columns
-    of a present slug and stamps ``updated_at``; a delete removes a present slug. A change whose
-    resulting row breaks a constraint, or that does not fit the slug's existence, is skipped.
+    Returns ``(catalog, skipped, deleted)`` as :func:`apply_judged_changes` does.
+    """
+    return apply_judged_changes(links, judge_changes(links, changes, policy, bucket_ms))
+
+
+def judge_changes(links: DataFrame, changes: DataFrame, policy: PatternPolicy = DEFAULT_POLICY,
+                  bucket_ms: int = 86_400_000) -> DataFrame:
+    """The change log with ``_applied`` and, for a change that is skipped, its ``reason``.
+
+    A change whose resulting row breaks a constraint, or that does not fit the slug's existence
+    (an insert of a present slug, an update or delete of an absent one), is skipped.
     """
     order = F.struct("changed_at", "change_id")
     known_op = F.col("op").isin("insert", "update", "delete")
@@ -139,11 +146,22 @@ def replay_changes(links: DataFrame, changes: DataFrame, policy: PatternPolicy =
               .when(F.size("_fail") > 0, _reason_from_failures(F.col("_fail")))
               .when(F.col("op") == "insert", F.lit("slug_exists"))
               .otherwise(F.lit("slug_missing")))
-    skipped = ch.where(~F.col("_applied")).select("change_id", "slug", "op", reason.alias("reason"))
+    return ch.select(*changes.columns, "_applied", F.when(~F.col("_applied"), reason).alias("reason"))
+
 
+def apply_judged_changes(links: DataFrame, judged: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Apply the result of :func:`judge_changes`; returns ``(catalog, skipped, deleted)``.
+
+    An insert creates a slug (null active means true; both timestamps become ``changed_at``); an
+    update replaces the six value columns and stamps ``updated_at``; a delete removes the slug.
+    ``deleted`` has each slug that a delete removed and, where a later insert brought it back,
+    the time of its last delete as ``clicks_before``.
+    """
+    skipped = judged.where(~F.col("_applied")).select("change_id", "slug", "op", "reason")
+    order = F.struct("changed_at", "change_id")
     a = F.col("_applied")
     values = F.struct(*[(_new_active(F.col("op")) if c == "active" else F.col(c)).alias(c) for c in VALUE_COLUMNS])
-    per_slug = ch.groupBy("slug").agg(
+    per_slug = judged.groupBy("slug").agg(
         F.max_by(F.when(a & F.col("op").isin("insert", "delete"), F.col("op")),
                  F.when(a & F.col("op").isin("insert", "delete"), order)).alias("_last_exist_op"),
         F.max_by(F.when(a & F.col("op").isin("insert", "update"), values),
@@ -151,7 +169,7 @@ def replay_changes(links: DataFrame, changes: DataFrame, policy: PatternPolicy =
         F.max_by(F.when(a & (F.col("op") == "insert"), F.col("changed_at")),
                  F.when(a & (F.col("op") == "insert"), order)).alias("_created"),
         F.max_by(F.when(a, F.col("changed_at")), F.when(a, order)).alias("_touched"),
-        F.bool_or(a & (F.col("op") == "delete")).alias("_deleted"))
+        F.max(F.when(a & (F.col("op") == "delete"), F.col("changed_at"))).alias("_deleted_at"))
     merged = links.withColumn("_in_catalog", F.lit(True)).join(per_slug, "slug", "full")
     exists = F.when(F.col("_last_exist_op").isNotNull(), F.col("_last_exist_op") == "insert") \
         .otherwise(F.coalesce(F.col("_in_catalog"), F.lit(False)))
@@ -163,5 +181,14 @@ def replay_changes(links: DataFrame, changes: DataFrame, policy: PatternPolicy =
         F.coalesce(F.col("_touched"), F.col("updated_at")).alias("updated_at"),
         *[F.when(has_values, F.col(f"_values.{c}")).otherwise(F.col(c)).alias(c) for c in VALUE_COLUMNS[4:]],
     ).select(*LINK_COLUMNS)
-    deleted = per_slug.where(F.col("_deleted")).select("slug")
+    deleted = per_slug.where(F.col("_deleted_at").isNotNull()).select(
+        "slug", F.when(F.col("_last_exist_op") == "insert", F.col("_deleted_at")).alias("clicks_before"))
     return catalog, skipped, deleted
+
+
+def remove_deleted_clicks(clicks: DataFrame, deleted: DataFrame) -> DataFrame:
+    """Clicks without those of deleted links. A slug that was inserted again keeps the clicks made
+    since its last delete."""
+    removed = deleted.select(F.col("slug").alias("_slug"), "clicks_before")
+    older = F.col("clicks_before").isNull() | (F.col("created_at") < F.col("clicks_before"))
+    return clicks.join(removed, (F.col("slug") == F.col("_slug")) & older, "left_anti")

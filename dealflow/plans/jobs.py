@@ -214,10 +214,11 @@ def link_delete_cascade(spark: SparkSession, base_dir: str, out_dir: str | None
 def link_changes_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the change log; quarantine skipped changes, drop deleted links' clicks, publish."""
     store = _store(spark, out_dir)
-    catalog, skipped, deleted = catalog_changes.replay_changes(_t(spark, base_dir, "short_links"),
-                                                               _t(spark, base_dir, "link_changes"))
+    stored = _t(spark, base_dir, "short_links")
+    judged = _materialize(catalog_changes.judge_changes(stored, _t(spark, base_dir, "link_changes")))
+    catalog, skipped, deleted = catalog_changes.apply_judged_changes(stored, judged)
     store.publish(skipped, "link_changes_skipped", "replay")
-    click_log = _t(spark, base_dir, "short_link_clicks").join(deleted, "slug", "left_anti")
+    click_log = catalog_changes.remove_deleted_clicks(_t(spark, base_dir, "short_link_clicks"), deleted)
     store.publish(click_log.withColumn("click_date", utc_date(F.col("created_at"))), "short_link_clicks",
                   "replayed", partition_by=["click_date"], sort_within=["slug", "created_at"])
     return spark.read.parquet(store.publish(catalog, "short_links", "replayed")).select(*LINK_COLUMNS)

@@ -125,6 +125,11 @@ SNAPSHOT_OUT = StructType([
     StructField("instagram_clicks", LongType()), StructField("external_redirects", LongType()),
     StructField("redirected_to_whatsapp", BooleanType()), StructField("redirected_to_instagram", BooleanType()),
     StructField("closed", BooleanType())])
+ACCEPTED_CLICK = StructType([
+    StructField("event_id", LongType()), StructField("page_view_id", StringType()), StructField("seq", LongType()),
+    StructField("ts_us", LongType()), StructField("event_type", StringType()),
+    StructField("button_text", StringType()), StructField("source_section", StringType()),
+    StructField("href", StringType()), StructField("page_url", StringType())])
 STATE = StructType([StructField("blob", StringType())])
 _FOLD_COLUMNS = ["event_id", "seq", "kind", "visibility", "scroll_top", "scroll_height", "viewport_h", "track",
                  "href", "is_whatsapp_link", "flush_reason"]
@@ -166,11 +171,10 @@ def stream_click_cooldown(events: DataFrame, out_path: str, checkpoint: str, ms:
         conversions.source_section().alias("source_section"), "href", "page_url")
     keyed = attributed.select("*", F.coalesce(F.col("href"), F.lit("")).alias("_href"),
                               F.unix_micros("ts").alias("ts_us"))
-    out_schema = StructType([StructField("event_id", LongType())])
-    accepted = keyed.select("page_view_id", "event_type", "source_section", "button_text", "_href",
-                            "ts", "ts_us", "seq", "event_id") \
-        .groupBy("page_view_id", "event_type", "source_section", "button_text", "_href").applyInPandasWithState(
-            partial(state_folds.cooldown_state, ms=ms), out_schema, STATE, "append", "EventTimeTimeout")
+    accepted = keyed.groupBy("page_view_id", "event_type", "source_section", "button_text", "_href") \
+        .applyInPandasWithState(partial(state_folds.cooldown_state, ms=ms), ACCEPTED_CLICK, STATE, "append",
+                                "EventTimeTimeout") \
+        .withColumn("ts", F.timestamp_micros("ts_us")).select(*conversions.CLICK_COLUMNS)
     writer = accepted.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint) \
         .option("path", out_path)
     return _start(writer, trigger)

@@ -103,7 +103,7 @@ def page_view_state(key, pdfs, state):
 
 
 def cooldown_state(key, pdfs, state, ms: int):
-    """The click cooldown of one key; yields the accepted clicks' event ids."""
+    """The click cooldown of one key; yields the accepted clicks."""
     s = json.loads(state.get[0]) if state.exists else {"buf": [], "last": None}
     s["buf"].extend(_rows(pdfs))
     wm_us = state.getCurrentWatermarkMs() * 1000
@@ -113,7 +113,7 @@ def cooldown_state(key, pdfs, state, ms: int):
         r = s["buf"].pop(0)
         if s["last"] is None or r["ts_us"] - s["last"] >= ms * 1000:
             s["last"] = r["ts_us"]
-            kept.append(r["event_id"])
+            kept.append(r)
     # Once the watermark is ms past the last accepted click, any later click is accepted anyway,
     # so the key's state can go.
     if not s["buf"] and (s["last"] is None or s["last"] + ms * 1000 <= wm_us):
@@ -124,4 +124,4 @@ def cooldown_state(key, pdfs, state, ms: int):
         horizon = max(pending) // 1000 + 1 if pending else s["last"] // 1000 + ms
         state.setTimeoutTimestamp(max(horizon, state.getCurrentWatermarkMs() + 1))
     if kept:
-        yield pd.DataFrame({"event_id": kept})
+        yield pd.DataFrame(kept).drop(columns="_href")
