@@ -44,5 +44,12 @@ class SharedTables:
         """Remove a table that this object wrote."""
         if not path.startswith(self.folder + "/"):
             raise ValueError(f"not written here: {path}")
+        self._delete(path)
+
+    def clear(self) -> None:
+        """Remove all tables that this object wrote."""
+        self._delete(self.folder)
+
+    def _delete(self, path: str) -> None:
         hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(hadoop_path, True)
