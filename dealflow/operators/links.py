@@ -289,6 +289,13 @@ def catalog_health_report(links: DataFrame, as_of: datetime | None = None,
     )
 
 
+def changed_links(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Slugs whose row differs between two catalogs in anything but ``updated_at``."""
+    values = F.struct(*[c for c in LINK_COLUMNS if c not in ("slug", "updated_at")])
+    both = before.select("slug", values.alias("_before")).join(after.select("slug", values.alias("_after")), "slug", "full")
+    return both.where(~F.col("_before").eqNullSafe(F.col("_after"))).select("slug")
+
+
 def link_schema_evolve(old: DataFrame, new: DataFrame) -> DataFrame:
     """Bring an older snapshot without ``network``/``product_id`` to the current schema."""
     return new.select(*LINK_COLUMNS).unionByName(old, allowMissingColumns=True).select(*LINK_COLUMNS)

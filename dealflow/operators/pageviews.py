@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from dealflow.config import SESSION_GAP_MS
 from dealflow.functions.text import empty_to_null
+from dealflow.operators.ordered import HOUR_US, carry_last
 from dealflow.sources.snapshots import cut_lineage
 
 CONTEXT_COLUMNS = ["page_path", "page_url", "referrer", "user_agent", "language", "timezone",
@@ -236,6 +237,23 @@ def sessionize(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
                            session_id(F.col("visitor_id"), F.col("session_index")).alias("session_id"))
 
 
+def page_flow(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Moves from page to page within sessions, with entries (null ``from_path``) and exits (null ``to_path``).
+
+    Each page view of a session is one visit, placed at its first activity there.
+    """
+    place = F.struct("ts", "event_id")
+    paths = first_loads(unique_events(events, "seq", "page_url")).select(
+        "page_view_id", F.coalesce(url_path(F.col("page_url")), F.lit("")).alias("path"))
+    visits = sessionize(events, gap_ms).groupBy("session_id", "page_view_id").agg(F.min(place).alias("at")) \
+        .join(paths, "page_view_id").select("session_id", "at.ts", "at.event_id", "path")
+    moves = carry_last(visits, "session_id", ["ts", "event_id"], F.floor(F.unix_micros("ts") / HOUR_US),
+                       {"from_path": F.col("path")}, include_own=False).select("from_path", F.col("path").alias("to_path"))
+    exits = visits.groupBy("session_id").agg(F.max_by("path", place).alias("from_path")) \
+        .select("from_path", F.lit(None).cast("string").alias("to_path"))
+    return moves.unionByName(exits).groupBy("from_path", "to_path").agg(F.count(F.lit(1)).alias("moves"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Engagement per page view
 # ---------------------------------------------------------------------------------------------

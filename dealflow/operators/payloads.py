@@ -12,8 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, MapType, StringType
 
+from dealflow.config import LOCAL_ZONE
+from dealflow.functions.timeparts import local_date
+from dealflow.operators.ordered import carry_last
 from dealflow.sources.schemas import PAGE_VIEW_PAYLOAD, PAYLOAD_COLUMNS
 
+ARRIVALS_PER_BUCKET = 1 << 20
 _INT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -118,3 +122,20 @@ def page_view_upsert(stored: DataFrame, accepted: DataFrame, order_by: str = "ar
             for c in PAYLOAD_COLUMNS if c != "page_view_id"]
     return joined.select("page_view_id", *cols,
                          F.coalesce(F.col("s.created_at"), F.col("n.first_received")).alias("created_at"))
+
+
+def stale_snapshot_overwrites(stored: DataFrame, accepted: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Per local day, page views whose row an older payload overwrote, and those that it reopened.
+
+    Payloads apply in order of arrival, whatever their age; one whose duration is below that of
+    the row it replaces is stale.
+    """
+    row = F.struct("duration_ms", "closed").alias("row")
+    held = stored.select("page_view_id", F.lit(-(2**62)).alias("arrival_seq"), F.lit(None).cast("timestamp").alias("received_at"), row)
+    rows = held.unionByName(accepted.select("page_view_id", "arrival_seq", "received_at", row))
+    replaced = carry_last(rows, "page_view_id", ["arrival_seq"], F.floor(F.col("arrival_seq") / ARRIVALS_PER_BUCKET),
+                          {"before": F.col("row")}, include_own=False)
+    stale = replaced.where("row.duration_ms < before.duration_ms")
+    reopened = F.coalesce(F.col("before.closed") & ~F.col("row.closed"), F.lit(False))
+    views = stale.groupBy(local_date(F.col("received_at"), zone).alias("day"), "page_view_id").agg(F.bool_or(reopened).alias("reopened"))
+    return views.groupBy("day").agg(F.count(F.lit(1)).alias("overwritten_page_views"), F.count_if("reopened").alias("reopened_page_views"))

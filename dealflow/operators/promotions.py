@@ -15,7 +15,8 @@ from dealflow.config import (
 )
 from dealflow.functions.numbers import grouped_int
 from dealflow.functions.timeparts import as_utc, local_date, ts_lit
-from dealflow.functions.text import empty_to_null
+from dealflow.functions.text import collapse_ws, empty_to_null
+from dealflow.operators.ordered import DAY_US
 
 PROMO_COLUMNS = ["id", "published_at", "expires_at", "product_title", "price_text", "old_price_text",
                  "store", "image_public_url", "image_url"]
@@ -160,6 +161,61 @@ def activity_summary(spark: SparkSession, promos: DataFrame, clicks: DataFrame,
     )
 
 
+def price_value(text: Column) -> Column:
+    """A price such as ``R$ 1.299,90`` as a number; null for any other text."""
+    space = r"[\p{IsWhite_Space}\uFEFF]*"
+    form = rf"^{space}R\$" + rf"{space}([0-9]{{1,12}}|[0-9]{{1,3}}(?:\.[0-9]{{3}}){{1,3}}),([0-9]{{2}}){space}\z"
+    digits = F.concat(F.replace(F.regexp_extract(text, form, 1), F.lit("."), F.lit("")), F.lit("."), F.regexp_extract(text, form, 2))
+    return F.when(text.rlike(form), digits.try_cast("decimal(14,2)"))
+
+
+def promo_price_check(promos: DataFrame, days: int = 30) -> DataFrame:
+    """Each promotion's price against the lowest one posted for its product in the ``days`` before.
+
+    Products are told apart by their titles, without regard to case and white space.
+
+    The trailing window of a promotion touches two blocks of ``days``: its own up to its time, and
+    the one before from the window's start on. Running minima from both ends of each block answer
+    both parts, so a product with very many promotions costs no more per row than a rare one.
+    """
+    width = days * DAY_US
+    title = F.lower(collapse_ws(F.col("product_title")))
+    price, old = price_value(F.col("price_text")), price_value(F.col("old_price_text"))
+    priced = promos.select("id", price.alias("price"), old.alias("old"), F.when(title != "", title).alias("product"),
+                           F.unix_micros("published_at").alias("t"))
+    points = priced.where("product is not null and t is not null").select(
+        "id", "product", F.explode(F.array(F.struct(F.col("t").alias("at"), F.col("price").alias("price"), F.lit(False).alias("start")),
+                                           F.struct((F.col("t") - width).alias("at"), F.lit(None).cast("decimal(14,2)").alias("price"),
+                                                    F.lit(True).alias("start")))).alias("p")).select("id", "product", "p.*")
+    block = Window.partitionBy("product", F.col("at") - F.pmod("at", F.lit(width)))
+    to_here = F.min("price").over(block.orderBy("at").rangeBetween(Window.unboundedPreceding, -1))
+    from_here = F.min("price").over(block.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    lowest = points.select("id", F.when(F.col("start"), from_here).otherwise(to_here).alias("low")) \
+        .groupBy("id").agg(F.min("low").alias("lowest_recent_price"))
+    discount = (F.col("old") - F.col("price")).cast("double") / F.when(F.col("old") != 0, F.col("old")).cast("double")
+    return priced.join(lowest, "id", "left").select(
+        "id", "price", discount.alias("advertised_discount"), "lowest_recent_price",
+        (F.col("price") < F.col("lowest_recent_price")).alias("is_lowest"))
+
+
+# Reference SQL (DuckDB): every pair of promotions of one product is compared.
+_PRICE_FORM = r"^\s*R\$\s*([0-9]{1,12}|[0-9]{1,3}(?:\.[0-9]{3}){1,3}),([0-9]{2})\s*$"
+
+
+def _price_sql(column: str) -> str:
+    return (f"CASE WHEN regexp_matches({column}, '{_PRICE_FORM}') THEN (replace(regexp_extract({column}, '{_PRICE_FORM}', 1), '.', '') "
+            f"|| '.' || regexp_extract({column}, '{_PRICE_FORM}', 2))::DECIMAL(14, 2) END")
+
+
+PROMO_PRICE_CHECK_SQL = f"""
+WITH p AS (SELECT id, published_at, {_price_sql("price_text")} AS price, {_price_sql("old_price_text")} AS old,
+                  nullif(trim(regexp_replace(lower(product_title), '\\s+', ' ', 'g')), '') AS product FROM posted_promotions),
+low AS (SELECT a.id, min(b.price) AS lowest FROM p a JOIN p b ON a.product = b.product AND b.published_at < a.published_at
+        AND b.published_at >= a.published_at - INTERVAL 720 HOURS GROUP BY a.id)
+SELECT id, price, (old - price)::DOUBLE / nullif(old, 0)::DOUBLE AS advertised_discount, lowest AS lowest_recent_price,
+       price < lowest AS is_lowest FROM p LEFT JOIN low USING (id)
+"""
+
 # Reference SQL (DuckDB) of the default parameters: as_of 2024-01-31 00:00 UTC, k = 5.
 LIVE_PROMOTIONS_SQL = """
 SELECT * FROM posted_promotions

@@ -157,3 +157,19 @@ def redirect_outcomes_daily(requests: DataFrame, links: DataFrame, zone: str = L
     details = outcome_details(requests, links, settings, policy)
     return (details.select(local_date(F.col("ts"), zone).alias("request_date"), "outcome")
             .groupBy("request_date", "outcome").agg(F.count(F.lit(1)).alias("requests")))
+
+
+def link_click_through_rate(requests: DataFrame, links: DataFrame, redirect_clicks: DataFrame, zone: str = LOCAL_ZONE,
+                            policy: PatternPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Clicks logged per resolved request, by local day and stored network of the link.
+
+    A low rate points to redirects that fail after their link was found. Both sides are counted
+    before they meet; clicks of unknown slugs are left out.
+    """
+    resolved = link_resolve(requests, links, policy).groupBy(local_date(F.col("ts"), zone).alias("day"), "network") \
+        .agg(F.count(F.lit(1)).alias("resolved_requests"))
+    clicks = redirect_clicks.groupBy(local_date(F.col("created_at"), zone).alias("day"), "slug") \
+        .agg(F.count(F.lit(1)).alias("clicks")).join(links.select("slug", "network"), "slug").drop("slug")
+    counts = resolved.unionByName(clicks, allowMissingColumns=True).groupBy("day", "network").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("resolved_requests", "clicks")])
+    return counts.withColumn("clicks_per_request", F.try_divide("clicks", "resolved_requests"))

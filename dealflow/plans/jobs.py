@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from dealflow.config import DEFAULT_SETTINGS, LOCAL_ZONE
+from dealflow.functions import sql_functions
 from dealflow.functions.policy import DEFAULT_POLICY, PatternPolicy
 from dealflow.functions.timeparts import as_utc, ts_lit, utc_date
 from dealflow.operators import catalog_changes, clicks, conversions, links, pages, pageviews, payloads
+from dealflow.operators import link_history as link_versions
 from dealflow.operators import promotions, redirects, stored_sessions
-from dealflow.sources.schemas import LINK_COLUMNS, SESSION_COLUMNS, SHORT_LINK_CLICKS
+from dealflow.sources.schemas import LINK_COLUMNS, SESSION_COLUMNS, SHORT_LINK_CLICKS, SHORT_LINKS
 from dealflow.sources.snapshots import SnapshotStore, workspace_dir
 from dealflow.sources.tables import Filter, if_written, read_table, table_scan as scan
 
@@ -39,6 +41,12 @@ def _store(spark: SparkSession, out_dir: str | None) -> SnapshotStore:
     return SnapshotStore(spark, out_dir or workspace_dir(spark, "tables"))
 
 
+def _catalog(spark: SparkSession, base_dir: str, out_dir: str | None, published: bool) -> DataFrame:
+    """The link catalog last published under ``out_dir``, if wanted and there is one, else the base table."""
+    current = _store(spark, out_dir).read("short_links", SHORT_LINKS) if published else None
+    return _t(spark, base_dir, "short_links") if current is None else current
+
+
 # ---------------------------------------------------------------------------------------------
 # Scans
 # ---------------------------------------------------------------------------------------------
@@ -99,10 +107,12 @@ def link_deactivate_invalid(spark: SparkSession, base_dir: str, as_of: datetime
 
 
 def link_catalog_repair(spark: SparkSession, base_dir: str, as_of: datetime | None = None,
-                        out_dir: str | None = None) -> DataFrame:
-    """Repair the catalog and publish it as a new snapshot; returns the published snapshot."""
+                        out_dir: str | None = None, from_published: bool = False) -> DataFrame:
+    """Repair the catalog and publish it as a new snapshot; returns the published snapshot.
+
+    With ``from_published``, this and the migrations below work on the catalog last published."""
     store = _store(spark, out_dir)
-    repaired = links.link_catalog_repair(_t(spark, base_dir, "short_links"), as_of)
+    repaired = links.link_catalog_repair(_catalog(spark, base_dir, out_dir, from_published), as_of)
     path = store.publish(repaired, "short_links", "repaired", sort_within=["active", "network", "product_id"])
     return spark.read.parquet(path).select(*LINK_COLUMNS)
 
@@ -122,9 +132,9 @@ def _violations(catalog: DataFrame, policy: PatternPolicy) -> DataFrame:
 
 def amazon_tag_migration(spark: SparkSession, base_dir: str, new_tag: str = DEFAULT_SETTINGS.amazon_tag,
                          policy: PatternPolicy = DEFAULT_POLICY, as_of: datetime | None = None,
-                         out_dir: str | None = None) -> DataFrame:
+                         out_dir: str | None = None, from_published: bool = False) -> DataFrame:
     """Rotate tags, revalidate active links, publish only when nothing fails, report the audit."""
-    spark_links = _t(spark, base_dir, "short_links")
+    spark_links = _catalog(spark, base_dir, out_dir, from_published)
     rotated = _materialize(links.link_tag_rotate(spark_links, new_tag, as_of))
     active_bad = F.coalesce(F.col("active"), F.lit(False)) & ~F.coalesce(
         links.target_allowed(F.col("target_url"), F.col("network"), policy), F.lit(False))
@@ -141,12 +151,9 @@ def amazon_tag_migration(spark: SparkSession, base_dir: str, new_tag: str = DEFA
 
 
 def link_rule_migrate(spark: SparkSession, base_dir: str, new_rules: PatternPolicy = DEFAULT_POLICY,
-                      rewrite=None, out_dir: str | None = None, repaired_first: bool = False,
-                      as_of: datetime | None = None) -> DataFrame:
+                      rewrite=None, out_dir: str | None = None, from_published: bool = False) -> DataFrame:
     """Change the policy, optionally rewrite rows, revalidate everything, publish all or nothing."""
-    catalog = _t(spark, base_dir, "short_links")
-    if repaired_first:
-        catalog = links.link_catalog_repair(catalog, as_of)
+    catalog = _catalog(spark, base_dir, out_dir, from_published)
     rewritten = _materialize(catalog.transform(rewrite) if rewrite else catalog)
     stats = rewritten.agg(
         F.sum(F.size(links.row_failures(rewritten, new_rules))).alias("violations"),
@@ -174,6 +181,41 @@ def catalog_health_report(spark: SparkSession, base_dir: str, as_of: datetime |
     return links.catalog_health_report(_t(spark, base_dir, "short_links"), as_of)
 
 
+def catalog_maintenance_run(spark: SparkSession, base_dir: str, as_of: datetime | None = None,
+                            out_dir: str | None = None) -> DataFrame:
+    """Repair the catalog, rotate Amazon tags and revalidate the rules, each on what the one before published.
+
+    One report row per job. A job that finds violations publishes nothing and the run goes on with
+    the catalog as it was. ``out_dir`` must not hold a catalog yet; by default each run has its own.
+    """
+    out_dir = out_dir or workspace_dir(spark, "maintenance", _run_id())
+    store = _store(spark, out_dir)
+    steps = [
+        ("repair", lambda: link_catalog_repair(spark, base_dir, as_of, out_dir)),
+        ("tag_rotation", lambda: amazon_tag_migration(spark, base_dir, as_of=as_of, out_dir=out_dir, from_published=True)),
+        ("rule_migration", lambda: link_rule_migrate(spark, base_dir, out_dir=out_dir, from_published=True)),
+    ]
+    report, before, path = [], _t(spark, base_dir, "short_links"), None
+    for number, (job, run) in enumerate(steps, 1):
+        result = run()
+        violations = 0 if job == "repair" else result.first()["violations"]
+        published = store.current_path("short_links") != path
+        path = store.current_path("short_links")
+        after = store.read("short_links", SHORT_LINKS)
+        changed = links.changed_links(before, after).count() if published else 0
+        report.append((number, job, published, violations, changed, after.where("active").count()))
+        before = after
+    return spark.createDataFrame(report, "step int, job string, published boolean, violations bigint, changed_links bigint, "
+                                         "active_links bigint")
+
+
+def sql_link_functions(spark: SparkSession, base_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Offer the link policy and the click statistics to SQL users, and report with both per network."""
+    catalog = _t(spark, base_dir, "short_links")
+    sql_functions.register_link_functions(spark, _t(spark, base_dir, "short_link_clicks"), catalog, as_of)
+    return sql_functions.network_link_report(spark, catalog)
+
+
 # ---------------------------------------------------------------------------------------------
 # Change log
 # ---------------------------------------------------------------------------------------------
@@ -224,10 +266,27 @@ def link_changes_merge(spark: SparkSession, base_dir: str, out_dir: str | None =
     return spark.read.parquet(store.publish(catalog, "short_links", "replayed")).select(*LINK_COLUMNS)
 
 
+def link_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every link's versions over time, published as a history table."""
+    history = link_versions.link_history(_t(spark, base_dir, "short_links"), _t(spark, base_dir, "link_changes"))
+    return spark.read.parquet(_store(spark, out_dir).publish(history, "link_history", "replayed", sort_within=["slug", "version"]))
+
+
 # ---------------------------------------------------------------------------------------------
 # Redirects and clicks
 # ---------------------------------------------------------------------------------------------
 
+def redirect_history_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests that the link of their time sent elsewhere than the current link would."""
+    history = link_versions.link_history(_t(spark, base_dir, "short_links"), _t(spark, base_dir, "link_changes"))
+    return link_versions.redirect_history_audit(_t(spark, base_dir, "link_requests"), _materialize(history))
+
+
+def link_click_through_rate(spark: SparkSession, base_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
+    return redirects.link_click_through_rate(_t(spark, base_dir, "link_requests"), _t(spark, base_dir, "short_links"),
+                                             _t(spark, base_dir, "redirect_clicks"), zone)
+
+
 def request_identity(spark: SparkSession, base_dir: str) -> DataFrame:
     return redirects.request_identity(_t(spark, base_dir, "link_requests")).select(
         "request_id", "ts", "slug", "route_network", "route_product_id")
@@ -346,6 +405,10 @@ def promo_feed_cards(spark: SparkSession, base_dir: str, as_of: datetime | None
     return promotions.promo_feed_cards(_t(spark, base_dir, "posted_promotions"), as_of, k)
 
 
+def promo_price_check(spark: SparkSession, base_dir: str, days: int = 30) -> DataFrame:
+    return promotions.promo_price_check(_t(spark, base_dir, "posted_promotions"), days)
+
+
 def audience_snapshot(spark: SparkSession, base_dir: str, audience_id: str = "community",
                       as_of: datetime | None = None) -> DataFrame:
     return promotions.audience_snapshot(_t(spark, base_dir, "audience_stats"), audience_id, as_of)
@@ -390,6 +453,10 @@ def sessionize(spark: SparkSession, base_dir: str) -> DataFrame:
     return pageviews.sessionize(_events(spark, base_dir))
 
 
+def page_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pageviews.page_flow(_events(spark, base_dir))
+
+
 def dwell_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return pageviews.dwell_time(_events(spark, base_dir))
 
@@ -517,6 +584,23 @@ def page_sessions_refresh(spark: SparkSession, base_dir: str, out_dir: str | Non
         new_table.agg(F.count(F.lit(1))).scalar().alias("table_rows"))
 
 
+def stale_snapshot_overwrites(spark: SparkSession, base_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
+    accepted = payloads.beacon_ingest(_t(spark, base_dir, "beacons_raw"))
+    return payloads.stale_snapshot_overwrites(_t(spark, base_dir, "page_sessions"), accepted, zone)
+
+
+def page_session_funnel_by_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stored_sessions.page_session_funnel_by_campaign(_t(spark, base_dir, "page_sessions"), _t(spark, base_dir, "pixel_events"))
+
+
+def lead_touch_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stored_sessions.lead_touch_attribution(_t(spark, base_dir, "page_sessions"))
+
+
+def visitor_retention(spark: SparkSession, base_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
+    return stored_sessions.visitor_retention(_t(spark, base_dir, "page_sessions"), zone)
+
+
 def utm_campaign_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored_sessions.utm_campaign_performance(_t(spark, base_dir, "page_sessions"))
 

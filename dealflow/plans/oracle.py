@@ -23,6 +23,10 @@ ORACLE_SQL: dict[str, str] = {
     "promo_age_buckets": promotions.PROMO_AGE_BUCKETS_SQL,
     "audience_snapshot": promotions.AUDIENCE_SNAPSHOT_SQL,
     "utm_campaign_performance": stored_sessions.UTM_CAMPAIGN_PERFORMANCE_SQL,
+    "page_session_funnel_by_campaign": stored_sessions.PAGE_SESSION_FUNNEL_BY_CAMPAIGN_SQL,
+    "lead_touch_attribution": stored_sessions.LEAD_TOUCH_ATTRIBUTION_SQL,
+    "visitor_retention": stored_sessions.VISITOR_RETENTION_SQL,
+    "promo_price_check": promotions.PROMO_PRICE_CHECK_SQL,
     "session_summary": stored_sessions.SESSION_SUMMARY_SQL,
     "daily_unique_visitors": stored_sessions.DAILY_UNIQUE_VISITORS_SQL,
     "scroll_depth_max": pageviews.SCROLL_DEPTH_MAX_SQL,

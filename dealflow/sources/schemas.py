@@ -81,6 +81,11 @@ PAGE_SESSIONS = StructType(PAGE_VIEW_PAYLOAD.fields + _struct("created_at TIMEST
 
 SITE_PAGES = _struct("page_id BIGINT, url STRING, fetched_at TIMESTAMP, html STRING")
 
+PIXEL_EVENTS = _struct(
+    "event_id BIGINT, page_view_id STRING, ts TIMESTAMP, method STRING, event_name STRING, params STRING")
+
+REDIRECT_CLICKS = _struct("click_id BIGINT, slug STRING, created_at TIMESTAMP")
+
 TABLES: dict[str, StructType] = {
     "short_links": SHORT_LINKS,
     "link_changes": LINK_CHANGES,
@@ -92,6 +97,8 @@ TABLES: dict[str, StructType] = {
     "beacons_raw": BEACONS_RAW,
     "page_sessions": PAGE_SESSIONS,
     "site_pages": SITE_PAGES,
+    "pixel_events": PIXEL_EVENTS,
+    "redirect_clicks": REDIRECT_CLICKS,
 }
 
 LINK_COLUMNS = [f.name for f in SHORT_LINKS.fields]

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["short_links", "link_changes", "short_link_clicks", "link_requests", "posted_promotions",
-          "audience_stats", "page_events", "beacons_raw", "page_sessions", "site_pages"]
+          "audience_stats", "page_events", "beacons_raw", "page_sessions", "site_pages", "pixel_events", "redirect_clicks"]
 
 
 def _canon(v):
