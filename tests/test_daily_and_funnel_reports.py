@@ -42,3 +42,24 @@ def test_segment_engagement_covers_every_page_view(spark, base):
     found = {(r["in_app"], r["is_android"]): r for r in jobs.traffic_segment_engagement(spark, base).collect()}
     assert {key: r["page_views"] for key, r in found.items()} == Counter(segments.values())
     assert {key: r["whatsapp_redirects"] for key, r in found.items()} == {key: redirected[key] for key in found}
+
+
+def test_rollup_keeps_the_last_snapshot_of_each_page_view(spark, base, scratch):
+    last = {}
+    for row in sorted(jobs.page_view_snapshots(spark, base).collect(), key=lambda r: r["seq"]):
+        last[row["page_view_id"]] = row
+    sessions = {r["event_id"]: (r["visitor_id"], r["session_id"]) for r in jobs.sessionize(spark, base).collect()}
+    found = jobs.page_sessions_rollup(spark, base, scratch).collect()
+    assert {r["page_view_id"]: (r["visitor_id"], r["session_id"], r["duration_ms"], r["visible_ms"], r["closed"]) for r in found} == {
+        view: (*sessions[r["event_id"]], r["duration_ms"], r["visible_ms"], r["closed"]) for view, r in last.items()}
+    assert len(found) == len(last)
+
+
+def test_refresh_reports_what_it_stored(spark, base, scratch):
+    stored = {r[0] for r in jobs.table_scan(spark, base, "page_sessions", ["page_view_id"], []).collect()}
+    accepted = [r["page_view_id"] for r in jobs.beacon_ingest(spark, base, scratch).collect()]
+    arrivals = jobs.table_scan(spark, base, "beacons_raw", ["arrival_seq"], []).distinct().count()
+    report = jobs.page_sessions_refresh(spark, base, scratch).first().asDict()
+    assert report == {"arrivals": arrivals, "accepted": len(accepted), "rejected": arrivals - len(accepted),
+                      "inserted": len(set(accepted) - stored), "updated": len(set(accepted) & stored),
+                      "table_rows": len(set(accepted) | stored)}
