@@ -2,9 +2,10 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers that fixed patterns find are the
 seeds. The words before a seed form a lexical pattern for its kind. Patterns and identifiers
-(words with digits or an @) make up a graph: a pattern is trusted by the share of its identifiers
-that are known to be of the kind, and an identifier by the patterns it stands in. A few rounds over
-this graph find identifiers that no fixed pattern matches. All steps are DataFrame functions.
+(words with digits or an @, and runs of numbers with spaces between them) make up a graph: a pattern
+is trusted by the share of its identifiers that are known to be of the kind, and an identifier by the
+patterns it stands in. A few rounds over this graph find identifiers that no fixed pattern
+matches. All steps are DataFrame functions.
 """
 
 from __future__ import annotations
@@ -25,8 +26,10 @@ PATTERNS = {
     # \+[0-9][\x20().0-9-]+[0-9]
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-# A word with a digit or an @ in it.
-IDENTIFIER = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
+# Numbers with single spaces between them, or else a word with a digit or an @ in it. A + begins a new number.
+_NUMBER = r"[(]*+[0-9][0-9().+/-]*+(?=[,;:!?\]}>\"']*+(?:[\x20\x09-\x0D]|\z))"
+IDENTIFIER = (rf"(?<![^\x20\x09-\x0D])(?:[+]?+{_NUMBER}(?:\x20{_NUMBER})*+"
+              r"|[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+)")
 CONTEXT_CHARS = 80
 ROUNDS = 3
 MIN_SUPPORT = 5  # different known identifiers that a pattern needs
@@ -80,19 +83,35 @@ def _span_list(spans: Column, kind: Column | None = None) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"] if kind is None else kind, s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _before(text: Column, start: Column) -> Column:
+    """The two words before a place in a text; opening marks that touch the place are no word."""
+    ahead = F.lower(F.substring(text, F.greatest(start - CONTEXT_CHARS, F.lit(0)).cast("int") + 1, F.least(start, F.lit(CONTEXT_CHARS)).cast("int")))
+    words = F.split(F.regexp_replace(F.concat(F.lit("^ ^ "), ahead), r"(?<=[\x20\x09-\x0D])\p{Punct}++$", ""), r"[\x20\x09-\x0D]+")
+    return F.array_join(F.slice(F.filter(words, lambda w: w != ""), -2, 2), " ")
+
+
 def _identifiers(rows: DataFrame) -> DataFrame:
-    """(row, start, end, value, before, kind): words that could identify someone, with the two words before them."""
-    with_digits = F.filter(_spans(F.col("text"), IDENTIFIER), lambda s: s["value"].rlike("[0-9].*[0-9].*[0-9].*[0-9]|@"))
-    words = (rows.select("row", "text", "base", F.explode(with_digits).alias("s"))
-             .select("row", "base", "text", F.regexp_extract("s.value", r"^[\p{Punct}&&[^+]]*+", 0).alias("lead"), "s.*"))
-    words = words.select("row", "base", (F.col("start") + F.length("lead")).alias("start"),
-                         F.rtrim(F.expr("substring(value, length(lead) + 1)"), F.lit(".,;:!?)]}>\"'")).alias("value"),
-                         F.lower(F.expr(f"substring(text, greatest(start - {CONTEXT_CHARS}, 0) + 1, least(start, {CONTEXT_CHARS}))")).alias("ahead"))
-    words = words.withColumn("end", F.col("start") + F.length("value"))
-    own = F.filter("base", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start")))
-    return words.where(F.length("value") > 0).select(
-        "row", "start", "end", "value", F.array_join(F.slice(F.filter(F.split(F.concat(F.lit("^ ^ "), "ahead"), r"[\x20\x09-\x0D]+"), lambda w: w != ""), -2, 2), " ").alias("before"),
-        F.element_at(F.concat(F.transform(own, lambda b: b["kind"]), F.array(F.lit(None).cast("string"))), 1).alias("kind"))
+    """(row, start, end, value, before, kind): what could identify someone, with the two words before it.
+
+    What the fixed patterns found stands as they found it; other identifiers have no kind.
+    """
+    text = F.col("text")
+    seeds = F.transform("base", lambda b: F.struct(
+        b["start"].alias("start"), b["end"].alias("end"), F.substring(text, b["start"].cast("int") + 1, (b["end"] - b["start"]).cast("int")).alias("value"),
+        b["kind"].alias("kind")))
+
+    def trim(span: Column) -> Column:
+        lead = F.length(F.regexp_extract(span["value"], r"^(?:(?![(][0-9]+[)])[\p{Punct}&&[^+]])*+", 0))
+        value = F.rtrim(F.substring(span["value"], lead + 1, F.length(span["value"])), F.lit(".,;:!?)]}>\"'"))
+        start = span["start"] + lead
+        return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"),
+                        F.lit(None).cast("string").alias("kind"))
+
+    others = F.transform(F.filter(_spans(text, IDENTIFIER), lambda s: s["value"].rlike("[0-9].*[0-9].*[0-9].*[0-9]|@")), trim)
+    others = F.filter(others, lambda s: (s["end"] > s["start"]) & ~F.exists("base", lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"])))
+    found = F.transform(F.concat(seeds, others), lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), _before(text, s["start"]).alias("before"), s["kind"].alias("kind")))
+    return rows.select("row", F.explode(found).alias("s")).select("row", "s.*")
 
 
 def _discover(mentions: DataFrame) -> DataFrame:

@@ -183,6 +183,15 @@ def test_personal_data_is_found_and_discovered(spark, none):
     assert personal_data.find_personal_data(none).count() == 0
 
 
+def test_numbers_with_spaces_are_discovered_whole(spark):
+    # Made-up phone numbers.
+    rows = [(i, f"filler you can call me at +1 (017) 555-{7000 + i} today") for i in range(24)]
+    rows += [(100, "filler please call me at 0175 555 7713, today"), (101, "filler please call me at (017) 555 99 12."), (102, "it was 0175 555 7714 then")]
+    found = {r.doc_id: r for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (found[100].spans, found[101].spans, found[102].spans) == ("phone:25:38", "phone:25:40", "")
+    assert all(found[i].spans == found[i].base == "phone:26:43" for i in range(24))
+
+
 def test_text_probabilities(docs, none):
     learn = F.col("doc_id") % 4 != 0
     rows = context_mixing.score_texts(docs, learn).collect()
