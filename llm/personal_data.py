@@ -3,8 +3,9 @@
 E-mail addresses, IP addresses, card numbers and phone numbers that fixed patterns find are the
 seeds. The words before a seed form a lexical pattern for its kind. Patterns and identifiers
 (words with digits or an @, and runs of numbers with spaces between them) make up a graph: a pattern
-is trusted by the share of its identifiers that are known to be of the kind, and an identifier by the
-patterns it stands in. A few rounds over this graph find identifiers that no fixed pattern
+is trusted by how many of its identifiers are known to be of the kind, against those known to be of
+another kind or harmless, and an identifier by the patterns it stands in. Identifiers that nothing is
+known about count neither way. A few rounds over this graph find identifiers that no fixed pattern
 matches. All steps are DataFrame functions.
 """
 
@@ -30,10 +31,15 @@ PATTERNS = {
 _NUMBER = r"[(]*+[0-9][0-9().+/-]*+(?=[,;:!?\]}>\"']*+(?:[\x20\x09-\x0D]|\z))"
 IDENTIFIER = (rf"(?<![^\x20\x09-\x0D])(?:[+]?+{_NUMBER}(?:\x20{_NUMBER})*+"
               r"|[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+)")
+# Dates, times, years, amounts and web addresses.
+HARMLESS = (r"^(?:[0-9]{4}[-/.][0-9]{1,2}[-/.][0-9]{1,2}(?:[Tt][0-9:.]+[Zz]?)?|[0-9]{1,2}[-/.][0-9]{1,2}[-/.][0-9]{4}|[0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:[.][0-9]+)?)?"
+            r"|(?:1[0-9]|20)[0-9]{2}(?:[-/](?:1[0-9]|20)?[0-9]{2})?|\p{Sc}?[0-9]{1,3}(?:,[0-9]{3})+(?:[.][0-9]+)?[%\p{Sc}]?|\p{Sc}[0-9.,]+|[0-9.,]+[%\p{Sc}]|(?i:[a-z]+://|www[.]).*)$")
+NO_KIND = "harmless"
 CONTEXT_CHARS = 80
 ROUNDS = 3
 MIN_SUPPORT = 5  # different known identifiers that a pattern needs
 MIN_CONFIDENCE = 0.9
+DOUBT = 0.5  # counts against every pattern's score, so that scores grow with support
 SPAN = "struct<start: bigint, end: bigint, value: string>"
 
 
@@ -93,7 +99,7 @@ def _before(text: Column, start: Column) -> Column:
 def _identifiers(rows: DataFrame) -> DataFrame:
     """(row, start, end, value, before, kind): what could identify someone, with the two words before it.
 
-    What the fixed patterns found stands as they found it; other identifiers have no kind.
+    What the fixed patterns found stands as they found it; other identifiers have no kind, or are harmless.
     """
     text = F.col("text")
     seeds = F.transform("base", lambda b: F.struct(
@@ -105,7 +111,7 @@ def _identifiers(rows: DataFrame) -> DataFrame:
         value = F.rtrim(F.substring(span["value"], lead + 1, F.length(span["value"])), F.lit(".,;:!?)]}>\"'"))
         start = span["start"] + lead
         return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"),
-                        F.lit(None).cast("string").alias("kind"))
+                        F.when(value.rlike(HARMLESS), NO_KIND).alias("kind"))
 
     others = F.transform(F.filter(_spans(text, IDENTIFIER), lambda s: s["value"].rlike("[0-9].*[0-9].*[0-9].*[0-9]|@")), trim)
     others = F.filter(others, lambda s: (s["end"] > s["start"]) & ~F.exists("base", lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"])))
@@ -115,20 +121,19 @@ def _identifiers(rows: DataFrame) -> DataFrame:
 
 
 def _discover(mentions: DataFrame) -> DataFrame:
-    """(value, kind) of identifiers that trusted patterns point to and no fixed pattern finds."""
+    """(value, kind) of identifiers that trusted patterns point to and of which nothing else is known."""
     edges = mentions.groupBy("before", "value").agg(F.max("kind").alias("seed")).checkpoint()
-    known = edges.where("seed is not null").groupBy("value").agg(F.min("seed").alias("kind"))
-    seeds = known
+    seeds = edges.where("seed is not null").groupBy("value").agg(F.min("seed").alias("kind"), F.lit(1.0).alias("weight"))
+    known = seeds
     for _ in range(ROUNDS):
-        kinds = edges.select("before", "value").join(known, "value", "left")
-        totals = kinds.groupBy("before").agg(F.count(F.lit(1)).alias("all"))
-        trusted = (kinds.where("kind is not null").groupBy("before", "kind").agg(F.count(F.lit(1)).alias("support"))
-                   .join(totals, "before").withColumn("confidence", F.col("support") / F.col("all"))
-                   .where((F.col("support") >= MIN_SUPPORT) & (F.col("confidence") >= MIN_CONFIDENCE)))
-        found = (edges.select("before", "value").join(trusted, "before").join(seeds.select("value"), "value", "left_anti")
-                 .groupBy("value").agg(F.max_by("kind", F.struct("confidence", "support", "kind")).alias("kind")))
+        votes = edges.select("before", "value").join(known, "value").groupBy("before", "kind").agg(F.sum("weight").alias("support"))
+        totals = votes.groupBy("before").agg(F.sum("support").alias("all"))
+        trusted = (votes.where(F.col("kind") != NO_KIND).join(totals, "before").withColumn("score", F.col("support") / (F.col("all") + DOUBT))
+                   .where((F.col("support") >= MIN_SUPPORT) & (F.col("support") >= MIN_CONFIDENCE * F.col("all"))))
+        found = (edges.where("seed is null").select("before", "value").join(trusted, "before").join(seeds.select("value"), "value", "left_anti")
+                 .groupBy("value").agg(F.max_by("kind", F.struct("score", "support", "kind")).alias("kind"), F.max("score").alias("weight")))
         known = seeds.unionByName(found).checkpoint()
-    return known.join(seeds.select("value"), "value", "left_anti")
+    return known.join(seeds.select("value"), "value", "left_anti").select("value", "kind")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

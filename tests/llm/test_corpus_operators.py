@@ -192,6 +192,18 @@ def test_numbers_with_spaces_are_discovered_whole(spark):
     assert all(found[i].spans == found[i].base == "phone:26:43" for i in range(24))
 
 
+def test_unknown_identifiers_do_not_count_against_a_context(spark):
+    # Made-up addresses; a third of those in the first context has a form that no fixed pattern knows.
+    rows = [(i, f"filler contact address: user{i}@mail{i}.example.org and more") for i in range(12)]
+    rows += [(100 + i, f"filler contact address: user{i}@intranet{i} and more") for i in range(6)] + [(200, "filler contact address: 2021-05-06 and more")]
+    # As many dates as addresses: this context tells nothing.
+    rows += [(300 + i, f"filler last seen: other{i}@mail{i}.example.org") for i in range(8)] + [(400 + i, f"filler last seen: 2021-05-{10 + i}") for i in range(8)]
+    rows += [(500, "filler last seen: somebody@intranet")]
+    found = {r.doc_id: r for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[100 + i].spans == f"email:24:{24 + len(f'user{i}@intranet{i}')}" for i in range(6))
+    assert found[200].spans == found[500].spans == found[400].spans == ""
+
+
 def test_text_probabilities(docs, none):
     learn = F.col("doc_id") % 4 != 0
     rows = context_mixing.score_texts(docs, learn).collect()
