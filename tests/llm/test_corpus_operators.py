@@ -217,6 +217,16 @@ def test_text_probabilities(docs, none):
     assert context_mixing.score_texts(none, learn).count() == 0
 
 
+def test_gates_are_learned_on_every_word(spark, monkeypatch):
+    learned, learn_gates = [], context_mixing._learn_gates
+    monkeypatch.setattr(context_mixing, "_learn_gates", lambda *given: learned.append(learn_gates(*given)) or learned[-1])
+    words = 110_000
+    table = spark.range(110).select(F.col("id").alias("doc_id"), F.expr("array_join(transform(sequence(0, 999), i -> lpad(id * 1000 + i, 6, '0')), ' ')").alias("text"))
+    assert context_mixing.score_texts(table, F.lit(True)).count() == 110
+    # Eight bits for each byte of each word and the space after it, and for the one end.
+    assert learned[0][1].sum() == 8 * (7 * words + 1)
+
+
 def test_toxicity_and_quality_on_held_out_rows(spark, none):
     # Invented insults and junk mark the rows to find.
     draw, rows = random.Random(4), []
