@@ -7,11 +7,14 @@ labels (doc_id, quality, toxic) and embeddings (vec_id, embedding, label).
 from __future__ import annotations
 
 import os
+import uuid
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from llm import (
+    collocations,
     context_mixing,
     exact_dedup,
     near_dedup,
@@ -20,20 +23,29 @@ from llm import (
     quality,
     sharding,
     source_mix,
+    token_alignment,
+    token_files,
     toxicity,
     vector_search,
 )
+from llm.shared_tables import shared_folder
 
 SHARDS = 24
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_path(name: str) -> str:
+    """A file of the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def exact_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the copy of it that stays."""
     return exact_dedup.exact_duplicates(read_table(spark, base_dir, "documents"))
@@ -46,7 +58,7 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def piece_token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token count and digests of every document's ids and of the text that they decode to."""
-    model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    model = tokenizer_path(PIECE_MODEL)
     documents = read_table(spark, base_dir, "documents")
     decoded = piece_tokens.decode_ids(piece_tokens.encode_texts(documents, model), model)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
@@ -111,3 +123,26 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in every document."""
     found = personal_data.find_personal_data(read_table(spark, base_dir, "documents"))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def token_alignments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document."""
+    aligned = token_alignment.align_tokens(read_table(spark, base_dir, "documents"), tokenizer_path(BYTE_TOKENIZER),
+                                           tokenizer_path(PIECE_MODEL), digest_groups=True)
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    found = collocations.find_collocations(read_table(spark, base_dir, "documents"))
+    return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+
+
+PHRASE_COLLOCATIONS_SQL = (Path(__file__).parent / "collocations.sql").read_text(encoding="utf-8")
+
+
+def token_file_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The documents of the corpus's token files, which are written to the shared folder first."""
+    folder = f"{shared_folder(spark).rstrip('/')}/token-files-{uuid.uuid4().hex}"
+    token_files.write_token_files(read_table(spark, base_dir, "documents"), tokenizer_path(BYTE_TOKENIZER), folder)
+    return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
