@@ -1,14 +1,15 @@
 """Byte-level BPE ids of many texts at once, by the tokenizers library.
 
 Most words of a corpus occur again and again. The library's splitting pattern never joins a word
-with what stands before its leading space, so every different word of a group of texts is encoded
-once and the texts' ids are put together from the words' ids. The result equals encoding each
+with what stands before its leading space, so a word is encoded once, remembered for a while,
+and the texts' ids are put together from the words' ids. The result equals encoding each
 text as a whole.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import re
 from array import array
@@ -17,11 +18,13 @@ from collections.abc import Iterator
 import numpy as np
 from tokenizers import Tokenizer
 
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 1_000_000
 WORDS_AT_ONCE = 200
+KNOWN_WORDS = 1_000_000
 # White space as the library's splitting pattern sees it.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORD = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+# A run of letters and digits never joins a mark behind it, so "word," is two words here.
+_WORD = re.compile(f" ?[^\\W_]+(?=[.,;:!?])| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
 class Numbering(dict):
@@ -75,17 +78,17 @@ class ByteTokenizer:
         self.vocabulary: dict[str, int] = self.tokenizer.get_vocab()
         self.specials = [] if plain_specials else [token["content"] for token in parts["added_tokens"]]
         self.line_end = self._encode("\n")[0]
+        self._forget_words()
 
     def _encode(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All words' ids, and where each word's ids start and how many they are.
+    def _learn_words(self, words: list[str]) -> None:
+        """Encode words that follow those already known.
 
         Words are encoded as lines of a longer text, where a line end is always a token of its own.
         White space could join the line ends and is encoded by itself.
         """
-        ids = array("i")
         starts, lengths = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
         blank = np.fromiter((word.isspace() for word in words), bool, len(words))
         lines = np.flatnonzero(~blank)
@@ -93,26 +96,34 @@ class ByteTokenizer:
             some = lines[first:first + WORDS_AT_ONCE]
             found = self._encode("".join(words[number] + "\n" for number in some))
             ends = np.flatnonzero(np.array(found) == self.line_end)
-            starts[some] = len(ids) + np.concatenate([[0], ends[:-1] + 1])
-            lengths[some] = len(ids) + ends - starts[some]
-            ids.extend(found)
+            starts[some] = len(self.ids) + np.concatenate([[0], ends[:-1] + 1])
+            lengths[some] = len(self.ids) + ends - starts[some]
+            self.ids.extend(found)
         for number in np.flatnonzero(blank):
             found = self._encode(words[number])
-            starts[number], lengths[number] = len(ids), len(found)
-            ids.extend(found)
-        return np.array(ids, dtype=np.int32), starts, lengths
+            starts[number], lengths[number] = len(self.ids), len(found)
+            self.ids.extend(found)
+        self.starts.frombytes(starts.tobytes())
+        self.lengths.frombytes(lengths.tobytes())
+
+    def _forget_words(self) -> None:
+        self.numbers = Numbering()
+        self.ids, self.starts, self.lengths = array("i"), array("q"), array("q")
 
     def encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and each text's number of ids."""
-        numbers, words, counts = Numbering(), array("i"), []
+        if len(self.numbers) > KNOWN_WORDS:
+            self._forget_words()
+        known, words, counts = len(self.numbers), array("i"), []
         for text in texts:
             before = len(words)
             if any(special in text for special in self.specials):
                 words.append(-1)
             else:
-                words.extend(map(numbers.__getitem__, _WORD.findall(text)))
+                words.extend(map(self.numbers.__getitem__, _WORD.findall(text)))
             counts.append(len(words) - before)
-        ids, starts, lengths = self._encode_words(list(numbers))
+        self._learn_words(list(itertools.islice(self.numbers, known, None)))
+        ids, starts, lengths = np.frombuffer(self.ids, np.int32), np.frombuffer(self.starts, np.int64), np.frombuffer(self.lengths, np.int64)
         order, counts = np.array(words, dtype=np.int64), np.array(counts, dtype=np.int64)
         whole = [self._encode(texts[number]) for number in np.searchsorted(np.cumsum(counts), np.flatnonzero(order < 0), "right")]
         if whole:  # texts with special tokens are encoded as they are and stand behind the words

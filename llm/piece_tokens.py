@@ -31,15 +31,26 @@ _NORMAL, _CONTROL, _BYTE, _BPE = 1, 3, 6, 2
 _NEVER = float("inf")
 
 
+def _parse(model: bytes) -> sentencepiece_model_pb2.ModelProto:
+    proto = sentencepiece_model_pb2.ModelProto()
+    proto.ParseFromString(model)
+    return proto
+
+
+def is_plain_bpe(model: bytes) -> bool:
+    """True for a BPE model with byte fallback that adds one leading space and changes nothing else."""
+    proto = _parse(model)
+    spec = proto.normalizer_spec
+    return (proto.trainer_spec.model_type == _BPE and proto.trainer_spec.byte_fallback and spec.add_dummy_prefix
+            and not spec.precompiled_charsmap and not spec.remove_extra_whitespaces)
+
+
 class PieceVocabulary:
     """Encoder and decoder for one model file's content."""
 
     def __init__(self, model: bytes):
-        proto = sentencepiece_model_pb2.ModelProto()
-        proto.ParseFromString(model)
-        spec = proto.normalizer_spec
-        if (proto.trainer_spec.model_type != _BPE or not proto.trainer_spec.byte_fallback
-                or spec.precompiled_charsmap or spec.remove_extra_whitespaces or not spec.add_dummy_prefix):
+        proto = _parse(model)
+        if not is_plain_bpe(model):
             raise ValueError("only BPE models with byte fallback, a leading space and no normalisation are supported")
         pieces = [p.piece.replace(SPACE_SYMBOL, " ") for p in proto.pieces]
         self.ids = {pieces[i]: i for i, p in enumerate(proto.pieces) if p.type == _NORMAL}

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from sentencepiece import SentencePieceProcessor
 
 from llm.byte_tokens import byte_tokenizer, groups_of_texts, read_definition, sums_of_runs
-from llm.piece_tokens import SPACE_SYMBOL, read_model
+from llm.piece_tokens import SPACE_SYMBOL, is_plain_bpe, read_model
 from llm.shared_tables import SharedTables
 
 PIECE_STEPS = 1 << 20
@@ -88,27 +89,28 @@ class TokenPair:
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.pieces.is_byte(number) else piece.replace(SPACE_SYMBOL, " ").encode()
                         for number, piece in ((n, self.pieces.id_to_piece(n)) for n in range(self.pieces.get_piece_size()))]
         self.a_lengths, self.b_lengths = (np.array([len(token) for token in side]) for side in (self.a_bytes, self.b_bytes))
+        if len(set(self.a_bytes) & {bytes([byte]) for byte in range(256)}) < 256 or not is_plain_bpe(piece_model):
+            raise ValueError("both tokenizers must keep a text's bytes as they are")
         # Each id's text in the listing of groups, followed by a comma or, as the last of its side, by the other mark.
-        self.marked = [f"{number}{mark}" for side, last in ((self.a_bytes, "|"), (self.b_bytes, ";"))
-                       for number in range(len(side)) for mark in (",", last)]
+        self.marked = pa.array([f"{number}{mark}".encode() for side, last in ((self.a_bytes, "|"), (self.b_bytes, ";"))
+                                for number in range(len(side)) for mark in (",", last)], pa.binary())
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of both sides and each text's numbers of them; none for a text whose bytes do not come out equal."""
-        spaced = [" " + text if text else "" for text in texts]
-        a, a_counts = self.byte_tokenizer.encode_all(spaced)
-        found = self.pieces.encode(texts, num_threads=1)
-        b_counts = np.array([len(ids) for ids in found], dtype=np.int64)
-        b = np.fromiter((number for ids in found for number in ids), np.int64, int(b_counts.sum()))
-        equal = np.empty(len(texts), dtype=bool)
-        a_end = 0
-        for number, (text, ids, n_a) in enumerate(zip(spaced, found, a_counts)):
-            content = text.encode()
-            equal[number] = (b"".join(map(self.b_bytes.__getitem__, ids)) == content
-                             and b"".join(map(self.a_bytes.__getitem__, a[a_end:a_end + n_a].tolist())) == content)
-            a_end += n_a
-        return (a[np.repeat(equal, a_counts)], np.where(equal, a_counts, 0), b[np.repeat(equal, b_counts)], np.where(equal, b_counts, 0))
-
-    def list_groups(self, a: np.ndarray, b: np.ndarray, a_last: np.ndarray, b_last: np.ndarray) -> list[str]:
+        """Ids of both sides and each text's numbers of them; none for a text whose bytes do not come out equal.
+
+        Both tokenizers keep a text's bytes but for one case: U+2581 (3 bytes) comes out as a space. So
+        equal lengths mean equal bytes.
+        """
+        a, a_counts = self.byte_tokenizer.encode_all([" " + text if text else "" for text in texts])
+        ids, b_counts = array("i"), np.empty(len(texts), dtype=np.int64)
+        for number, found in enumerate(self.pieces.encode(texts, num_threads=1)):
+            ids.extend(found)
+            b_counts[number] = len(found)
+        b = np.array(ids, dtype=np.int32)
+        equal = sums_of_runs(self.a_lengths[a], a_counts) == sums_of_runs(self.b_lengths[b], b_counts)
+        return a[np.repeat(equal, a_counts)], np.where(equal, a_counts, 0), b[np.repeat(equal, b_counts)], np.where(equal, b_counts, 0)
+
+    def list_groups(self, a: np.ndarray, b: np.ndarray, a_last: np.ndarray, b_last: np.ndarray) -> pa.BinaryArray:
         """The ids as texts with the marks that follow them, group after group.
 
         ``a_last`` and ``b_last`` are the positions of each group's last tokens.
@@ -120,7 +122,7 @@ class TokenPair:
         numbers[a_places], numbers[b_places] = 2 * a, 2 * b + len(self.a_bytes) * 2
         numbers[a_places[a_last]] += 1
         numbers[b_places[b_last]] += 1
-        return list(map(self.marked.__getitem__, numbers.tolist()))
+        return self.marked.take(pa.array(numbers))
 
 
 @functools.lru_cache(maxsize=1)
@@ -137,7 +139,8 @@ def _batch(schema: pa.Schema, columns: list) -> pa.RecordBatch:
                                       names=[field.name for field in both])
 
 
-def _align_texts(tokens: TokenPair, rows: np.ndarray, doc_ids: pa.Array, texts: list[str], piece: int) -> Iterator[pa.RecordBatch]:
+def _align_texts(tokens: TokenPair, rows: np.ndarray, doc_ids: pa.Array, texts: list[str], piece: int,
+                 digest_groups: bool) -> Iterator[pa.RecordBatch]:
     """The rows of pieces, numbered from ``piece``, and then those of the documents."""
     a, a_counts, b, b_counts = tokens.encode(texts)
     document = np.repeat(np.arange(len(texts)), a_counts)
@@ -158,10 +161,11 @@ def _align_texts(tokens: TokenPair, rows: np.ndarray, doc_ids: pa.Array, texts:
     # Common ends of all pieces in order: a group that began in an earlier piece closes here.
     a_last, b_last = (np.concatenate([np.zeros(0, np.int64), *side]) for side in (zip(*common) if common else ((), ())))
     n_groups = np.bincount(document[a_last], minlength=len(texts))
-    listed, groups, end = tokens.list_groups(a, b, a_last, b_last), [], 0
-    for size in a_counts + b_counts:
-        groups.append("".join(listed[end:end + size])[:-1])
-        end += size
+    _, offsets, content = tokens.list_groups(a, b, a_last, b_last).buffers()
+    ends = np.frombuffer(offsets, np.int32)[np.concatenate([[0], np.cumsum(a_counts + b_counts)])]
+    listed = memoryview(content or b"")
+    groups = [bytes(listed[start:max(start, end - 1)]) for start, end in zip(ends, ends[1:])]
+    groups = [hashlib.sha256(group).hexdigest() if group and digest_groups else group.decode() for group in groups]
     yield _batch(_DOCUMENT, [rows, doc_ids, a_counts, b_counts, n_groups, n_links, groups])
 
 
@@ -189,15 +193,13 @@ def align_tokens(docs: DataFrame, byte_tokenizer_path: str, piece_model_path: st
             texts = [text or "" for text in batch["text"].to_pylist()]
             rows = batch["row"].to_numpy()
             for first, end in groups_of_texts(texts):
-                for found in _align_texts(tokens, rows[first:end], batch["doc_id"][first:end], texts[first:end], piece):
+                for found in _align_texts(tokens, rows[first:end], batch["doc_id"][first:end], texts[first:end], piece, digest_groups):
                     yield found
                     piece += 1
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
                            F.col("text").cast("string").alias("text"))
     aligned = numbered.mapInArrow(align, from_arrow_schema(pa.schema([*_DOCUMENT, *_PIECE])))
-    if digest_groups:
-        aligned = aligned.withColumn("groups", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)))
     aligned, _ = tables.write(aligned)
     documents = aligned.where("row is not null").select(*_DOCUMENT.names)
     pieces = aligned.where("piece is not null").select(*_PIECE.names)
