@@ -38,34 +38,63 @@ def click_attribution(events: DataFrame) -> DataFrame:
                          "href", "page_url")
 
 
-def apply_cooldown(clicks: DataFrame, ms: int = CLICK_COOLDOWN_MS) -> DataFrame:
+def apply_cooldown(clicks: DataFrame, ms: int = CLICK_COOLDOWN_MS, bucket_ms: int = 600_000) -> DataFrame:
     """Keep a click when it is its key's first or comes ``ms`` or more after the key's last
     *accepted* click. Dropped clicks do not extend the cooldown, so comparing with the previous
     click alone is wrong.
 
-    A click that comes ``ms`` or more after the key's previous click (accepted or not) is always
-    accepted, so those clicks cut each key into bursts that are independent. Only a burst, whose
-    clicks are all less than ``ms`` apart, is folded in order; the key's window itself streams.
+    A key's clicks are cut into buckets of ``bucket_ms``, so a key that is clicked without pause is
+    spread over tasks. What happens in a bucket depends only on the click it accepts first, and
+    that is one of its first few. Each bucket therefore lists its jumps: from each click it may
+    start with to the last one it then accepts. Following one jump per bucket tells when every
+    bucket's predecessor accepted its last click. The result does not depend on ``bucket_ms``.
     """
-    key = ["page_view_id", "event_type", "source_section", "button_text", "_href"]
+    if ms <= 0:
+        return clicks
     us = ms * 1000
+    key = F.struct("page_view_id", "event_type", "source_section", "button_text",
+                   F.coalesce(F.col("href"), F.lit("")).alias("href"))
     t = F.unix_micros(F.col("ts"))
-    df = clicks.withColumn("_href", F.coalesce(F.col("href"), F.lit("")))
-    w = Window.partitionBy(*key).orderBy("ts", "seq", "event_id")
-    prev = F.lag(t).over(w)
-    df = df.withColumn("_burst_start", F.when(prev.isNull() | (t - prev >= us), 1).otherwise(0))
-    df = df.withColumn("_burst", F.sum("_burst_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    item = F.struct(t.alias("t"), F.col("seq"), F.col("event_id"))
-    bursts = df.groupBy(*key, "_burst").agg(F.array_sort(F.collect_list(item)).alias("items"))
-    init = F.struct(F.lit(None).cast("long").alias("last"), F.array().cast("array<bigint>").alias("keep"))
-
-    def step(acc: Column, x: Column) -> Column:
-        accept = acc["last"].isNull() | (x["t"] - acc["last"] >= us)
-        return F.when(accept, F.struct(x["t"].alias("last"), F.array_append(acc["keep"], x["event_id"]).alias("keep"))) \
-            .otherwise(acc)
-
-    kept = bursts.select(F.explode(F.aggregate("items", init, step)["keep"]).alias("event_id"))
-    return clicks.join(kept, "event_id", "left_semi")
+    click = F.struct(t.alias("t"), "seq", "event_id", F.struct(*clicks.columns).alias("click"))
+    buckets = clicks.groupBy(key.alias("key"), F.floor(t / (bucket_ms * 1000)).alias("bucket")).agg(
+        F.array_sort(F.collect_list(click)).alias("clicks"))
+    buckets = buckets.withColumn("times", F.array_distinct(F.col("clicks.t")))
+    carried = _accepted_before(buckets.select("key", "bucket", "times"), us)
+    before = F.coalesce(F.col("before"), F.col("times")[0] - us)
+    accepted = F.aggregate("times", F.struct(before.alias("last"), F.array().cast("array<bigint>").alias("kept")), lambda acc, t: (
+        F.when(t - acc["last"] >= us, F.struct(t.alias("last"), F.array_append(acc["kept"], t).alias("kept"))).otherwise(acc)))
+    # Of clicks at the same time only the first can be accepted.
+    kept = F.filter("clicks", lambda click, i: F.array_contains("kept", click["t"])
+                    & ((i == 0) | (F.get("clicks", i - 1)["t"] != click["t"])))
+    return (buckets.join(carried, ["key", "bucket"], "left").withColumn("kept", accepted["kept"])
+            .select(F.explode(kept).alias("c")).select("c.click.*"))
+
+
+def _accepted_before(buckets: DataFrame, us: int) -> DataFrame:
+    """(key, bucket, before): when the key last accepted a click before the bucket.
+
+    Only buckets that begin less than ``us`` after the click before them are listed; the others
+    accept their first click in any case. ``times`` are a bucket's click times in order.
+    """
+    times = F.col("times")
+    starts = F.filter(times, lambda t, i: (i == 0) | (F.get(times, i - 1) < times[0] + us - 1))
+    jumps = F.transform(starts, lambda start: F.struct(
+        start.alias("start"), F.aggregate(times, start - us, lambda last, t: F.when(t - last >= us, t).otherwise(last)).alias("last")))
+    order = Window.partitionBy("key").orderBy("bucket")
+    rows = buckets.select("key", "bucket", times[0].alias("first"), F.element_at(times, -1).alias("final"), jumps.alias("jumps"))
+    apart = F.coalesce(F.col("first") - F.lag("final").over(order) >= us, F.lit(True))
+    runs = (rows.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(order))
+            .groupBy("key", "run").agg(F.array_sort(F.collect_list(F.struct("bucket", "first", "jumps"))).alias("steps"))
+            .where(F.size("steps") > 1))
+    start = F.struct((F.col("steps")[0]["first"] - us).alias("last"), F.array().cast("array<bigint>").alias("befores"))
+
+    def follow(acc: Column, step: Column) -> Column:
+        jump = F.get(F.filter(step["jumps"], lambda jump: jump["start"] - acc["last"] >= us), F.lit(0))
+        return F.struct(F.coalesce(jump["last"], acc["last"]).alias("last"), F.array_append(acc["befores"], acc["last"]).alias("befores"))
+
+    befores = F.aggregate("steps", start, follow)["befores"]
+    return runs.select("key", F.explode(F.arrays_zip(F.col("steps.bucket").alias("bucket"), befores.alias("before"))).alias("b")).select(
+        "key", "b.bucket", "b.before")
 
 
 def click_cooldown(events: DataFrame, ms: int = CLICK_COOLDOWN_MS) -> DataFrame:
