@@ -82,7 +82,9 @@ def parse_beacons(raw: DataFrame) -> DataFrame:
                     F.lit("missing_page_view_id"))
               .otherwise(bad_field))
     values = [F.try_variant_get(v, f"$.{f.name}", f.dataType.simpleString()).alias(f.name) for f in fields]
-    return typed.select("arrival_seq", "received_at", "body", reason.alias("reject_reason"), *values)
+    # Fields that come out of a generator are computed once; a filter on them is not moved below it.
+    fields_once = F.inline(F.array(F.struct(reason.alias("reject_reason"), *values)))
+    return typed.select("arrival_seq", "received_at", "body", fields_once)
 
 
 def beacon_ingest(raw: DataFrame) -> DataFrame:

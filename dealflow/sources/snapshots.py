@@ -13,12 +13,14 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from dealflow.sources.tables import if_written
 
+_PART_LIST = StructType([StructField("part", IntegerType()), StructField("path", StringType())])
+
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
     value = spark.conf.get("spark.checkpoint.dir", None)
@@ -105,3 +107,50 @@ class SnapshotStore:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(path)
+
+
+class PartitionedTable:
+    """A table of a :class:`SnapshotStore` that is split into parts by the hash of its key.
+
+    A change writes only the parts it touches. Each version is a list that names the folder of
+    every part, so untouched parts are shared between versions. Choose ``parts`` so that one part
+    is a comfortable file (some hundred MB); it must stay the same for the table's lifetime.
+    """
+
+    def __init__(self, store: SnapshotStore, name: str, key: str, parts: int):
+        self.store, self.name, self.key, self.parts = store, name, key, parts
+
+    def part(self) -> Column:
+        """The part that a row belongs to."""
+        return F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int")
+
+    def paths(self) -> dict[int, str]:
+        """The folder of every part that holds rows, in the current version."""
+        listed = self.store.read(f"{self.name}_parts", _PART_LIST)
+        return {} if listed is None else {row["part"]: row["path"] for row in listed.collect()}
+
+    def holds(self, version: str) -> bool:
+        """True when ``version`` is the current version."""
+        path = self.store.current_path(f"{self.name}_parts")
+        return path is not None and path.rsplit("/", 1)[-1].startswith(f"{version}-")
+
+    def read(self, schema: StructType, parts: list[int] | None = None) -> DataFrame:
+        """The current rows of all parts or of the given ones."""
+        paths = [path for part, path in self.paths().items() if parts is None or part in parts]
+        if not paths:
+            return self.store.spark.createDataFrame([], schema)
+        return self.store.spark.read.schema(schema).parquet(*paths)
+
+    def replace(self, rows: DataFrame, version: str) -> list[int]:
+        """Publish a version in which ``rows`` replace the whole content of the parts they belong to.
+
+        Returns the parts that were written.
+        """
+        path = f"{self.store.root}/{self.name}/{version}-{uuid.uuid4().hex[:12]}"
+        placed = rows.withColumn("_part", self.part()).repartition("_part").sortWithinPartitions("_part", self.key)
+        placed.write.partitionBy("_part").parquet(path)
+        written = self.store.spark.read.schema(placed.schema).parquet(path).select("_part").distinct()
+        changed = {row["_part"]: f"{path}/_part={row['_part']}" for row in written.collect()}
+        listed = self.store.spark.createDataFrame(sorted((self.paths() | changed).items()), _PART_LIST)
+        self.store.publish(listed.coalesce(1), f"{self.name}_parts", version)
+        return sorted(changed)

@@ -21,8 +21,8 @@ from pyspark.sql.types import (
 from dealflow.config import CLICK_COOLDOWN_MS, SESSION_GAP_MS
 from dealflow.operators import conversions, payloads, redirects
 from dealflow.operators.pageviews import ENGAGEMENT_COLUMNS
-from dealflow.sources.schemas import PAYLOAD_COLUMNS, SESSION_COLUMNS
-from dealflow.sources.snapshots import SnapshotStore
+from dealflow.sources.schemas import PAGE_SESSIONS, PAYLOAD_COLUMNS, SESSION_COLUMNS
+from dealflow.sources.snapshots import PartitionedTable, SnapshotStore, cut_lineage
 from dealflow.streaming import state_folds
 
 # The fold functions run on Python workers, which need not have this package installed: ship
@@ -214,61 +214,72 @@ def _seconds(duration: str) -> int:
 # Payloads and audience
 # ---------------------------------------------------------------------------------------------
 
+def _page_session_table(spark: SparkSession, store_root: str, parts: int) -> PartitionedTable:
+    return PartitionedTable(SnapshotStore(spark, store_root), "page_sessions_state", "page_view_id", parts)
+
+
 def stream_page_view_upsert(beacons: DataFrame, start: DataFrame, store_root: str, checkpoint: str,
-                            trigger: dict | None = None) -> StreamingQuery:
+                            trigger: dict | None = None, parts: int = 64) -> StreamingQuery:
     """Keep the page-session table current from the payload stream.
 
-    Each micro-batch is ingested (rejects quarantined) and upserted into the current table,
-    which is then published as the version of that batch id. The table keeps the arrival
-    sequence of the payload it holds, so a payload that arrives in a later batch but was sent
-    earlier does not overwrite a newer one. A replayed batch finds its version already published
-    and leaves it.
+    Each micro-batch is ingested (rejects quarantined) and upserted into the parts of the table
+    that hold its page views; the new parts are then published as the version of that batch id. The
+    table keeps the arrival sequence of the payload it holds, so a payload that arrives in a later
+    batch but was sent earlier does not overwrite a newer one. A replayed batch finds its version
+    already published and leaves it.
     """
-    store = SnapshotStore(beacons.sparkSession, store_root)
-
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         version = f"batch-{batch_id:08d}"
-        current_path = store.current_path("page_sessions_state")
-        if current_path is not None and current_path.rsplit("/", 1)[-1].startswith(version):
+        table = _page_session_table(spark, store_root, parts)
+        if table.holds(version):
             return
-        current = spark.read.parquet(current_path) if current_path else start.withColumns(
-            {"_arrival_seq": F.lit(None).cast("long"), "_first_seq": F.lit(None).cast("long")})
-        parsed = payloads.parse_beacons(batch)
+        if not table.paths():
+            table.replace(start.select(*SESSION_COLUMNS, *[F.lit(None).cast("long").alias(c) for c in _ARRIVALS]), "start")
+        parsed = cut_lineage(payloads.parse_beacons(batch))
         rejects = parsed.where(F.col("reject_reason").isNotNull()).select(
             "arrival_seq", "received_at", "body", "reject_reason")
-        store.publish(rejects, "beacon_rejects", version)
+        table.store.publish(rejects, "beacon_rejects", version)
         accepted = parsed.where(F.col("reject_reason").isNull()).drop("body", "reject_reason")
-        latest = accepted.groupBy("page_view_id").agg(
-            F.max_by(F.struct(*[c for c in PAYLOAD_COLUMNS if c != "page_view_id"], "arrival_seq"),
-                     F.col("arrival_seq")).alias("b"),
-            F.min_by(F.struct("arrival_seq", "received_at"), F.col("arrival_seq")).alias("first"))
-        joined = current.alias("s").join(latest.alias("n"), "page_view_id", "full")
-        stored = F.col("s.created_at").isNotNull()
-        original = stored & F.col("s._first_seq").isNull()
-        newer = F.col("n.b").isNotNull() & (F.col("s._arrival_seq").isNull()
-                                            | (F.col("n.b.arrival_seq") > F.col("s._arrival_seq")))
-        cols = [F.when(newer, F.col(f"n.b.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
-                for c in PAYLOAD_COLUMNS if c != "page_view_id"]
-        earlier = F.col("n.first").isNotNull() & (F.col("n.first.arrival_seq") < F.col("s._first_seq"))
-        created = (F.when(original, F.col("s.created_at"))
-                   .when(~stored | earlier, F.col("n.first.received_at"))
-                   .otherwise(F.col("s.created_at")))
-        first_seq = F.when(original, F.lit(None).cast("long")).otherwise(
-            F.least(F.col("s._first_seq"), F.col("n.first.arrival_seq")))
-        table = joined.select("page_view_id", *cols, created.alias("created_at"),
-                              F.when(newer, F.col("n.b.arrival_seq")).otherwise(F.col("s._arrival_seq"))
-                              .alias("_arrival_seq"), first_seq.alias("_first_seq"))
-        store.publish(table, "page_sessions_state", version, sort_within=["page_view_id"])
+        touched = [row["part"] for row in accepted.select(table.part().alias("part")).distinct().collect()]
+        table.replace(_upsert_arrivals(table.read(PAGE_SESSIONS_STATE, touched), accepted), version)
 
     writer = beacons.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
 
 
-def read_page_sessions(spark: SparkSession, store_root: str) -> DataFrame | None:
-    """The page-session table kept by :func:`stream_page_view_upsert`."""
-    current = SnapshotStore(spark, store_root).read("page_sessions_state")
-    return None if current is None else current.select(*SESSION_COLUMNS)
+# Sequence numbers of the payload a stored row holds and of its page view's earliest payload.
+_ARRIVALS = ["_arrival_seq", "_first_seq"]
+PAGE_SESSIONS_STATE = StructType([*PAGE_SESSIONS.fields, *[StructField(c, LongType()) for c in _ARRIVALS]])
+
+
+def _upsert_arrivals(current: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Stored rows with the newest payload of each page view, whatever order the payloads came in."""
+    values = [c for c in PAYLOAD_COLUMNS if c != "page_view_id"]
+    latest = accepted.groupBy("page_view_id").agg(
+        F.max_by(F.struct(*values, "arrival_seq"), F.col("arrival_seq")).alias("b"),
+        F.min_by(F.struct("arrival_seq", "received_at"), F.col("arrival_seq")).alias("first"))
+    joined = current.alias("s").join(latest.alias("n"), "page_view_id", "full")
+    stored = F.col("s.created_at").isNotNull()
+    original = stored & F.col("s._first_seq").isNull()
+    newer = F.col("n.b").isNotNull() & (F.col("s._arrival_seq").isNull()
+                                        | (F.col("n.b.arrival_seq") > F.col("s._arrival_seq")))
+    earlier = F.col("n.first").isNotNull() & (F.col("n.first.arrival_seq") < F.col("s._first_seq"))
+    created = (F.when(original, F.col("s.created_at"))
+               .when(~stored | earlier, F.col("n.first.received_at"))
+               .otherwise(F.col("s.created_at")))
+    first_seq = F.when(original, F.lit(None).cast("long")).otherwise(
+        F.least(F.col("s._first_seq"), F.col("n.first.arrival_seq")))
+    return joined.select(
+        "page_view_id", *[F.when(newer, F.col(f"n.b.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in values],
+        created.alias("created_at"), F.when(newer, F.col("n.b.arrival_seq")).otherwise(F.col("s._arrival_seq")).alias("_arrival_seq"),
+        first_seq.alias("_first_seq"))
+
+
+def read_page_sessions(spark: SparkSession, store_root: str, parts: int = 64) -> DataFrame | None:
+    """The page-session table kept by :func:`stream_page_view_upsert`; None before its first batch."""
+    table = _page_session_table(spark, store_root, parts)
+    return table.read(PAGE_SESSIONS_STATE).select(*SESSION_COLUMNS) if table.paths() else None
 
 
 AUDIENCE_VALUES = ["total_members", "whatsapp_members", "telegram_members", "status", "updated_at"]
