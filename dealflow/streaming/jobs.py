@@ -4,8 +4,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,23 +128,33 @@ ACCEPTED_CLICK = StructType([
     StructField("ts_us", LongType()), StructField("event_type", StringType()),
     StructField("button_text", StringType()), StructField("source_section", StringType()),
     StructField("href", StringType()), StructField("page_url", StringType())])
-STATE = StructType([StructField("blob", StringType())])
-_FOLD_COLUMNS = ["event_id", "seq", "kind", "visibility", "scroll_top", "scroll_height", "viewport_h", "track",
-                 "href", "is_whatsapp_link", "flush_reason"]
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _start_with_state_on_disk(spark: SparkSession, writer, trigger: dict | None) -> StreamingQuery:
+    """Start a query whose state lives in RocksDB; a query keeps the settings it was started with."""
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _STATE_ON_DISK)
+    try:
+        return _start(writer, trigger)
+    finally:
+        spark.conf.set(_STATE_STORE, before)
 
 
 def stream_page_view_state(events: DataFrame, out_path: str, checkpoint: str, lateness: str = "1 hour",
-                           trigger: dict | None = None) -> StreamingQuery:
+                           trigger: dict | None = None, retention: str = "30 days") -> StreamingQuery:
     """Running engagement per page view; one cumulative snapshot per load or flush row.
 
     Rows are buffered in the page view's state until the watermark passes them and are then
     folded in ``seq`` order, so arrival order does not matter. A closing flush does not end the
-    page view: its small summary is kept, so a flush after hours of silence still gives a snapshot.
+    page view: its small summary is kept for ``retention`` after its newest row, so a flush after
+    hours of silence still gives a snapshot and old page views leave the state.
     """
     rows = (events.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["event_id"])
-            .select("page_view_id", "ts", F.unix_micros("ts").alias("ts_us"), *_FOLD_COLUMNS))
-    snaps = rows.groupBy("page_view_id").applyInPandasWithState(
-        state_folds.page_view_state, SNAPSHOT_OUT, STATE, "append", "EventTimeTimeout")
+            .withColumn("ts_us", F.unix_micros("ts")).select("page_view_id", "ts", *state_folds.EVENT_COLUMNS))
+    snaps = rows.groupBy("page_view_id").transformWithState(
+        state_folds.PageViewEngagement(_seconds(retention) * 1000), SNAPSHOT_OUT, "append", "EventTime")
     out = snaps.select(
         "event_id", "page_view_id", "seq", F.timestamp_micros("ts_us").alias("ts"), "flush_reason",
         "duration_ms", "visible_ms", F.col("max_scroll_pct").cast("int").alias("max_scroll_pct"), "click_any",
@@ -154,7 +162,7 @@ def stream_page_view_state(events: DataFrame, out_path: str, checkpoint: str, la
         *ENGAGEMENT_COLUMNS[6:])
     writer = out.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint) \
         .option("path", out_path)
-    return _start(writer, trigger)
+    return _start_with_state_on_disk(events.sparkSession, writer, trigger)
 
 
 def stream_click_cooldown(events: DataFrame, out_path: str, checkpoint: str, ms: int = CLICK_COOLDOWN_MS,
@@ -172,12 +180,11 @@ def stream_click_cooldown(events: DataFrame, out_path: str, checkpoint: str, ms:
     keyed = attributed.select("*", F.coalesce(F.col("href"), F.lit("")).alias("_href"),
                               F.unix_micros("ts").alias("ts_us"))
     accepted = keyed.groupBy("page_view_id", "event_type", "source_section", "button_text", "_href") \
-        .applyInPandasWithState(partial(state_folds.cooldown_state, ms=ms), ACCEPTED_CLICK, STATE, "append",
-                                "EventTimeTimeout") \
+        .transformWithState(state_folds.ClickCooldown(ms), ACCEPTED_CLICK, "append", "EventTime") \
         .withColumn("ts", F.timestamp_micros("ts_us")).select(*conversions.CLICK_COLUMNS)
     writer = accepted.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint) \
         .option("path", out_path)
-    return _start(writer, trigger)
+    return _start_with_state_on_disk(events.sparkSession, writer, trigger)
 
 
 def stream_once_events(events: DataFrame, out_path: str, checkpoint: str, lateness: str = "1 hour",

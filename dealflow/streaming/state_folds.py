@@ -1,9 +1,9 @@
-"""Ordered per-key folds for ``applyInPandasWithState``.
+"""Ordered per-key folds over event streams, as processors of ``transformWithState``.
 
-Rows of one key reach the state function in arrival order, not event order. Each function keeps
-the rows it cannot fold yet in its state and folds, in event order, the prefix of rows whose
-event time is below the watermark: a row that arrives later and is not late has an event time
-at or above the watermark, so it cannot belong before that prefix. State is one JSON string.
+Rows of one key arrive in any order. Each processor keeps the rows it cannot fold yet in its
+state, one entry per row, and folds in event order the leading rows whose event time is below the
+watermark: a row that arrives later and is not late has an event time at or above the watermark,
+so it cannot belong before them. A timer folds what is left once the watermark has passed it.
 """
 
 from __future__ import annotations
@@ -12,116 +12,158 @@ import json
 from collections.abc import Iterator
 from decimal import ROUND_HALF_UP, Decimal
 
-import pandas as pd
+from pyspark.sql import Row
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 CLOSING_REASONS = ("pagehide", "beforeunload")
+EVENT_COLUMNS = ["event_id", "seq", "ts_us", "kind", "visibility", "scroll_top", "scroll_height", "viewport_h", "track",
+                 "href", "is_whatsapp_link", "flush_reason"]
+_EVENT = ("event_id BIGINT, seq BIGINT, ts_us BIGINT, kind STRING, visibility STRING, scroll_top DOUBLE, scroll_height INT, "
+          "viewport_h INT, track STRING, href STRING, is_whatsapp_link BOOLEAN, flush_reason STRING")
+_ENGAGEMENT = ("load_seq BIGINT, load_us BIGINT, visibility STRING, last_seq BIGINT, last_us BIGINT, last_visibility STRING, "
+               "visible_us BIGINT, max_scroll BIGINT, click_counts STRING, whatsapp BIGINT, instagram BIGINT, telegram BIGINT, newest_us BIGINT")
+CLICK_COLUMNS = ["event_id", "seq", "ts_us", "href", "page_url"]
+_CLICK = "event_id BIGINT, seq BIGINT, ts_us BIGINT, href STRING, page_url STRING"
 
 
-def _half_up(x: float) -> int:
-    return int(Decimal(x).quantize(Decimal(1), rounding=ROUND_HALF_UP))
+class _OrderedFold(StatefulProcessor):
+    """Keeps waiting rows and hands over those that are complete, in order."""
 
+    columns: list[str]
+    row_type: str
+    order: tuple[str, ...]
 
-def _scroll_pct(row: dict) -> int | None:
-    if row["kind"] not in ("load", "scroll", "flush") or row["scroll_top"] is None:
-        return None
-    d = max(1, (row["scroll_height"] or 0) - (row["viewport_h"] or 0))
-    return min(100, max(0, _half_up(row["scroll_top"] / d * 100)))
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getListState("waiting", self.row_type)
 
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        arrived = [{name: row[name] for name in self.columns} for row in rows]
+        self.handle.registerTimer(max(row["ts_us"] for row in arrived) // 1000 + 1)
+        yield from self._advance(key, arrived, timerValues.getCurrentWatermarkInMs())
 
-def _clean(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and v != v:
-        return None
-    if v is pd.NaT:
-        return None
-    if hasattr(v, "item"):
-        return v.item()
-    return v
+    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        yield from self._advance(key, [], timerValues.getCurrentWatermarkInMs())
 
+    def _advance(self, key: tuple, arrived: list[dict], watermark_ms: int) -> Iterator[Row]:
+        held = [dict(zip(self.columns, row)) for row in self.waiting.get()] if self.waiting.exists() else []
+        rows = sorted(held + arrived, key=lambda row: tuple(row[name] for name in self.order))
+        complete = next((at for at, row in enumerate(rows) if row["ts_us"] >= watermark_ms * 1000), len(rows))
+        if complete == len(rows):
+            self.waiting.clear()
+        elif arrived or complete:
+            self.waiting.put([tuple(row[name] for name in self.columns) for row in rows[complete:]])
+        yield from self.fold(key, rows[:complete], complete < len(rows), watermark_ms)
 
-def _rows(pdfs: Iterator[pd.DataFrame]) -> list[dict]:
-    out = []
-    for pdf in pdfs:
-        for rec in pdf.drop(columns=["ts"], errors="ignore").to_dict("records"):
-            out.append({k: _clean(v) for k, v in rec.items()})
-    return out
+    def fold(self, key: tuple, rows: list[dict], more: bool, watermark_ms: int) -> Iterator[Row]:
+        """Fold complete rows; ``more`` tells that others still wait."""
+        raise NotImplementedError
 
+    def close(self) -> None:
+        pass
 
-def page_view_state(key, pdfs, state):
-    """Running engagement of one page view; yields one snapshot per folded load or flush row.
 
-    The summary stays after the rows are folded, as a page may be left open and flush again much later.
+def _scroll_pct(row: dict) -> int | None:
+    if row["kind"] not in ("load", "scroll", "flush") or row["scroll_top"] is None:
+        return None
+    d = max(1, (row["scroll_height"] or 0) - (row["viewport_h"] or 0))
+    return min(100, max(0, int(Decimal(row["scroll_top"] / d * 100).quantize(Decimal(1), rounding=ROUND_HALF_UP))))
+
+
+class PageViewEngagement(_OrderedFold):
+    """Running engagement of a page view; one snapshot for each folded load or flush row.
+
+    A page may be left open and flush again much later, so its summary stays until the watermark
+    is ``retention_ms`` past the page view's newest row. Then all its state goes.
     """
-    s = json.loads(state.get[0]) if state.exists else {
-        "buf": [], "load_seq": None, "load_us": None, "vis": None, "prev": None, "vis_us": 0,
-        "max_scroll": None, "counts": {}, "wa": 0, "ig": 0, "tg": 0, "last_us": None}
-    s["buf"].extend(_rows(pdfs))
-    wm_us = state.getCurrentWatermarkMs() * 1000
-    s["buf"].sort(key=lambda r: (r["seq"], r["event_id"]))
-    out = []
-    while s["buf"] and (s["buf"][0]["ts_us"] < wm_us or state.hasTimedOut):
-        r = s["buf"].pop(0)
-        kind = r["kind"]
+
+    columns, row_type, order = EVENT_COLUMNS, _EVENT, ("seq", "event_id")
+
+    def __init__(self, retention_ms: int):
+        self.retention_ms = retention_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
+        self.engagement = handle.getValueState("engagement", _ENGAGEMENT)
+
+    def fold(self, key, rows, more, watermark_ms):
+        names = [field.split()[0] for field in _ENGAGEMENT.split(", ")]
+        if self.engagement.exists():
+            s = dict(zip(names, self.engagement.get()))
+        else:
+            s = dict.fromkeys(names) | dict.fromkeys(("visible_us", "whatsapp", "instagram", "telegram", "newest_us"), 0)
+        counts = json.loads(s["click_counts"] or "{}")
+        for row in rows:
+            snapshot = self._add(s, counts, row)
+            if snapshot:
+                yield Row(event_id=row["event_id"], page_view_id=key[0], seq=row["seq"], ts_us=row["ts_us"], **snapshot)
+        if rows:
+            s["newest_us"] = max(s["newest_us"], *(row["ts_us"] for row in rows))
+            s["click_counts"] = json.dumps(counts)
+            self.engagement.update(tuple(s[name] for name in names))
+            self.handle.registerTimer(s["newest_us"] // 1000 + self.retention_ms)
+        elif not more and s["newest_us"] // 1000 + self.retention_ms <= watermark_ms:
+            self.engagement.clear()
+
+    @staticmethod
+    def _add(s: dict, counts: dict[str, int], row: dict) -> dict | None:
+        """Add a row to the running values; returns the snapshot that a load or flush row gives."""
+        kind = row["kind"]
         if kind == "load" and s["load_seq"] is None:
-            s["load_seq"], s["load_us"], s["vis"] = r["seq"], r["ts_us"], r["visibility"] or "visible"
-        if kind == "visibility" and s["load_seq"] is not None and r["visibility"] is not None:
-            s["vis"] = r["visibility"]
-        prev = s["prev"]
-        if prev is not None and s["load_seq"] is not None and prev["seq"] >= s["load_seq"]:
-            interval = r["ts_us"] - prev["ts_us"]
-            if prev["vis"] != "hidden" and interval >= 0:
-                s["vis_us"] += interval
-        s["prev"] = {"seq": r["seq"], "ts_us": r["ts_us"], "vis": s["vis"] or "visible"}
-        pct = _scroll_pct(r)
+            s["load_seq"], s["load_us"], s["visibility"] = row["seq"], row["ts_us"], row["visibility"] or "visible"
+        if kind == "visibility" and s["load_seq"] is not None and row["visibility"] is not None:
+            s["visibility"] = row["visibility"]
+        if s["last_seq"] is not None and s["load_seq"] is not None and s["last_seq"] >= s["load_seq"]:
+            if s["last_visibility"] != "hidden":
+                s["visible_us"] += max(0, row["ts_us"] - s["last_us"])
+        s["last_seq"], s["last_us"], s["last_visibility"] = row["seq"], row["ts_us"], s["visibility"] or "visible"
+        pct = _scroll_pct(row)
         if pct is not None:
-            s["max_scroll"] = pct if s["max_scroll"] is None else max(s["max_scroll"], pct)
-        if kind == "click" and r["track"]:
-            s["counts"][r["track"]] = s["counts"].get(r["track"], 0) + 1
-            href = r["href"] or ""
-            s["wa"] += 1 if r["is_whatsapp_link"] else 0
-            s["ig"] += 1 if "instagram.com/" in href else 0
-            s["tg"] += 1 if ("t.me/" in href or "telegram.me/" in href) else 0
-        s["last_us"] = r["ts_us"]
-        if kind in ("load", "flush") and s["load_seq"] is not None:
-            reason = "page_view" if kind == "load" else (r["flush_reason"] or "scheduled")
-            out.append({
-                "event_id": r["event_id"], "page_view_id": key[0], "seq": r["seq"], "ts_us": r["ts_us"],
-                "flush_reason": reason, "duration_ms": (r["ts_us"] - s["load_us"]) // 1000,
-                "visible_ms": s["vis_us"] // 1000, "max_scroll_pct": s["max_scroll"] or 0,
-                "click_any": bool(s["counts"]), "click_counts": json.dumps(s["counts"]),
-                "whatsapp_clicks": s["wa"], "instagram_clicks": s["ig"],
-                "external_redirects": s["wa"] + s["ig"] + s["tg"],
-                "redirected_to_whatsapp": s["wa"] > 0, "redirected_to_instagram": s["ig"] > 0,
-                "closed": kind == "flush" and r["flush_reason"] in CLOSING_REASONS})
-    state.update((json.dumps(s),))
-    if s["buf"]:
-        horizon = max(r["ts_us"] for r in s["buf"]) // 1000 + 1
-        state.setTimeoutTimestamp(max(horizon, state.getCurrentWatermarkMs() + 1))
-    if out:
-        yield pd.DataFrame(out)
-
-
-def cooldown_state(key, pdfs, state, ms: int):
-    """The click cooldown of one key; yields the accepted clicks."""
-    s = json.loads(state.get[0]) if state.exists else {"buf": [], "last": None}
-    s["buf"].extend(_rows(pdfs))
-    wm_us = state.getCurrentWatermarkMs() * 1000
-    s["buf"].sort(key=lambda r: (r["ts_us"], r["seq"], r["event_id"]))
-    kept = []
-    while s["buf"] and (s["buf"][0]["ts_us"] < wm_us or state.hasTimedOut):
-        r = s["buf"].pop(0)
-        if s["last"] is None or r["ts_us"] - s["last"] >= ms * 1000:
-            s["last"] = r["ts_us"]
-            kept.append(r)
-    # Once the watermark is ms past the last accepted click, any later click is accepted anyway,
-    # so the key's state can go.
-    if not s["buf"] and (s["last"] is None or s["last"] + ms * 1000 <= wm_us):
-        state.remove()
-    else:
-        state.update((json.dumps(s),))
-        pending = [r["ts_us"] for r in s["buf"]]
-        horizon = max(pending) // 1000 + 1 if pending else s["last"] // 1000 + ms
-        state.setTimeoutTimestamp(max(horizon, state.getCurrentWatermarkMs() + 1))
-    if kept:
-        yield pd.DataFrame(kept).drop(columns="_href")
+            s["max_scroll"] = max(s["max_scroll"] or 0, pct)
+        if kind == "click" and row["track"]:
+            counts[row["track"]] = counts.get(row["track"], 0) + 1
+            href = row["href"] or ""
+            s["whatsapp"] += bool(row["is_whatsapp_link"])
+            s["instagram"] += "instagram.com/" in href
+            s["telegram"] += "t.me/" in href or "telegram.me/" in href
+        if kind not in ("load", "flush") or s["load_seq"] is None:
+            return None
+        return {
+            "flush_reason": "page_view" if kind == "load" else (row["flush_reason"] or "scheduled"),
+            "duration_ms": (row["ts_us"] - s["load_us"]) // 1000, "visible_ms": s["visible_us"] // 1000,
+            "max_scroll_pct": s["max_scroll"] or 0, "click_any": bool(counts), "click_counts": json.dumps(counts),
+            "whatsapp_clicks": s["whatsapp"], "instagram_clicks": s["instagram"],
+            "external_redirects": s["whatsapp"] + s["instagram"] + s["telegram"],
+            "redirected_to_whatsapp": s["whatsapp"] > 0, "redirected_to_instagram": s["instagram"] > 0,
+            "closed": kind == "flush" and row["flush_reason"] in CLOSING_REASONS}
+
+
+class ClickCooldown(_OrderedFold):
+    """The click cooldown of one key; returns the accepted clicks.
+
+    Once the watermark is ``ms`` past the last accepted click, any later click is accepted anyway,
+    so the key's state goes.
+    """
+
+    columns, row_type, order = CLICK_COLUMNS, _CLICK, ("ts_us", "seq", "event_id")
+
+    def __init__(self, ms: int):
+        self.ms = ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
+        self.accepted = handle.getValueState("accepted", "ts_us BIGINT")
+
+    def fold(self, key, rows, more, watermark_ms):
+        last = before = self.accepted.get()[0] if self.accepted.exists() else None
+        page_view_id, event_type, source_section, button_text, _ = key
+        for row in rows:
+            if last is None or row["ts_us"] - last >= self.ms * 1000:
+                last = row["ts_us"]
+                yield Row(event_id=row["event_id"], page_view_id=page_view_id, seq=row["seq"], ts_us=last, event_type=event_type,
+                          button_text=button_text, source_section=source_section, href=row["href"], page_url=row["page_url"])
+        if not more and last is not None and last // 1000 + self.ms < watermark_ms:
+            self.accepted.clear()
+        elif last != before:
+            self.accepted.update((last,))
+            self.handle.registerTimer(last // 1000 + self.ms + 1)

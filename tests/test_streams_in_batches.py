@@ -63,3 +63,27 @@ def test_partitioned_table_starts_empty(spark, scratch):
     assert table.read(schema).count() == 0 and not table.holds("v1")
     assert table.replace(spark.createDataFrame([], schema), "v1") == []
     assert table.holds("v1") and table.read(schema).count() == 0
+
+
+def _events(spark, rows):
+    """Made-up events from (event_id, page view, hours, kind), all in one file."""
+    table = spark.createDataFrame(rows, "event_id long, page_view_id string, hours double, kind string")
+    values = {"event_id": F.col("event_id"), "page_view_id": F.col("page_view_id"), "seq": F.col("event_id"), "kind": F.col("kind"),
+              "ts": F.timestamp_seconds(F.col("hours") * 3600 + 1_700_000_000)}
+    return table.select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in TABLES["page_events"].fields]).coalesce(1)
+
+
+def test_page_view_flushes_after_eight_hours_and_old_ones_leave_the_state(spark, scratch):
+    batches = [[(1, "open", 0.0, "load"), *[(100 + i, f"short-{i}", 0.1, "load") for i in range(200)]],
+               [(2, "other", 5.0, "load")], [(3, "open", 8.0, "flush")], [(4, "late", 100.0, "load")], [(5, "last", 200.0, "load")]]
+    held = []
+    for batch in batches:  # every batch is a run of its own, resumed from the checkpoint
+        _events(spark, batch).write.mode("append").parquet(scratch + "/page_events.parquet")
+        query = jobs.stream_page_view_state(stream_path(spark, scratch, "page_events", 1), scratch + "/out", scratch + "/checkpoint",
+                                            retention="24 hours")
+        query.awaitTermination()
+        held.append(sum(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"]))
+    found = {row.event_id: row for row in spark.read.parquet(scratch + "/out").collect()}
+    assert found[3].duration_ms == 8 * 3_600_000 and found[3].page_view_id == "open"
+    assert len(found) == 204  # all but the newest row, which still waits for the watermark
+    assert held[1] >= 200 and held[-1] < 10
