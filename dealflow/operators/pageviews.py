@@ -41,7 +41,7 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.repartition("page_view_id").dropDuplicates(["page_view_id", "event_id"])
 
 
-LOAD_CONTEXT = ("seq", "page_url", "referrer", "user_agent", "language", "timezone", "screen_w", "screen_h",
+LOAD_CONTEXT = ("page_url", "referrer", "user_agent", "language", "timezone", "screen_w", "screen_h",
                 "viewport_w", "viewport_h")
 SCROLL_COLUMNS = ("scroll_top", "scroll_height", "viewport_h")
 CLICK_COLUMNS = ("track", "href", "is_whatsapp_link")
@@ -61,11 +61,13 @@ def unique_events(events: DataFrame, *columns: str) -> DataFrame:
     return events.select("event_id", "page_view_id", "kind", *columns).distinct()
 
 
-def first_loads(events: DataFrame) -> DataFrame:
-    """Per page view, its load row with the lowest ``seq`` (page views without one are absent)."""
-    cols = [c for c in events.columns if c != "page_view_id"]
+def first_loads(events: DataFrame, *columns: str) -> DataFrame:
+    """The named columns of each page view's load row with the lowest ``seq`` (page views without one are absent).
+
+    Copies of an event do no harm here, so they are not removed first.
+    """
     loads = events.where(F.col("kind") == "load")
-    return loads.groupBy("page_view_id").agg(F.min_by(F.struct(*cols), F.col("seq")).alias("l")) \
+    return loads.groupBy("page_view_id").agg(F.min_by(F.struct(*columns), F.struct("seq", "event_id")).alias("l")) \
         .select("page_view_id", "l.*")
 
 
@@ -76,15 +78,19 @@ def url_path(url: Column) -> Column:
 
 def page_context(events: DataFrame) -> DataFrame:
     """Context columns of each page view, from its first load row."""
-    loads = first_loads(unique_events(events, *LOAD_CONTEXT))
+    loads = first_loads(events, *LOAD_CONTEXT)
+    return loads.select("page_view_id", *context_columns())
+
 
+def context_columns() -> list[Column]:
+    """The context columns of a first-load row."""
     def size(c: str) -> Column:
         return F.when(F.col(c) == 0, F.lit(None)).otherwise(F.col(c)).alias(c)
 
-    return loads.select(
-        "page_view_id", url_path(F.col("page_url")).alias("page_path"), "page_url",
+    return [
+        url_path(F.col("page_url")).alias("page_path"), F.col("page_url"),
         *[empty_to_null(F.col(c)).alias(c) for c in ("referrer", "user_agent", "language", "timezone")],
-        *[size(c) for c in ("screen_w", "screen_h", "viewport_w", "viewport_h")])
+        *[size(c) for c in ("screen_w", "screen_h", "viewport_w", "viewport_h")]]
 
 
 # ---------------------------------------------------------------------------------------------
@@ -128,7 +134,7 @@ def utm_values(url: Column) -> Column:
 
 def utm_attribution(events: DataFrame) -> DataFrame:
     """The five UTM parameters of each page view's landing URL."""
-    loads = first_loads(unique_events(events, "seq", "page_url"))
+    loads = first_loads(events, "page_url")
     return loads.select("page_view_id", utm_values(F.col("page_url")).alias("u")) \
         .select("page_view_id", *[F.col("u")[k].alias(k) for k in UTM_KEYS])
 
@@ -139,7 +145,7 @@ def utm_attribution(events: DataFrame) -> DataFrame:
 
 def traffic_segments(events: DataFrame, invite_url: str = "https://chat.whatsapp.example/INVITE") -> DataFrame:
     """In-app browser and Android flags of each page view and the group-join retry link."""
-    loads = first_loads(unique_events(events, "seq", "user_agent"))
+    loads = first_loads(events, "user_agent")
     ua = F.coalesce(F.col("user_agent"), F.lit(""))
     in_app = ua.contains("Instagram") | ua.contains("FBAN") | ua.contains("FBAV") | ua.contains("FB_IAB")
     android = ua.contains("Android")
@@ -162,8 +168,14 @@ def visitor_identity(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame
     of all page views: within ``(device, hour of the load)`` by a window, and across hours by a
     small per-bucket summary of the last stored id.
     """
-    loads = (first_loads(unique_events(events, "seq", "ts", "device_id", "stored_visitor_id"))
-             .select("page_view_id", "device_id", "stored_visitor_id", "ts"))
+    return identify_visitors(cut_lineage(first_loads(events, *VISITOR_COLUMNS)), bucket_ms)
+
+
+VISITOR_COLUMNS = ("device_id", "stored_visitor_id", "ts")
+
+
+def identify_visitors(loads: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
+    """The visitor of each first-load row; see :func:`visitor_identity`. The rows are read twice."""
     valid = F.when(F.length("stored_visitor_id") > 8, F.col("stored_visitor_id"))
     # Page views without a device get a key of their own instead of sharing a null key.
     part = F.coalesce(F.concat(F.lit("d:"), F.col("device_id")), F.concat(F.lit("p:"), F.col("page_view_id")))
@@ -230,8 +242,11 @@ def activity_rows(events: DataFrame) -> DataFrame:
 
 def sessionize(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Sessions of each visitor's activity, split at gaps of 30 minutes or more."""
-    visitors = visitor_identity(events).select("page_view_id", "visitor_id")
-    acts = activity_rows(events).join(visitors, "page_view_id")
+    return _number_sessions(activity_rows(events), visitor_identity(events), gap_ms)
+
+
+def _number_sessions(activity: DataFrame, visitors: DataFrame, gap_ms: int) -> DataFrame:
+    acts = cut_lineage(activity.join(visitors.select("page_view_id", "visitor_id"), "page_view_id"))
     numbered = gap_sessions(acts, "visitor_id", "ts", "event_id", gap_ms)
     return numbered.select("event_id", "page_view_id", "visitor_id", "ts", "session_index",
                            session_id(F.col("visitor_id"), F.col("session_index")).alias("session_id"))
@@ -243,7 +258,7 @@ def page_flow(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     Each page view of a session is one visit, placed at its first activity there.
     """
     place = F.struct("ts", "event_id")
-    paths = first_loads(unique_events(events, "seq", "page_url")).select(
+    paths = first_loads(events, "page_url").select(
         "page_view_id", F.coalesce(url_path(F.col("page_url")), F.lit("")).alias("path"))
     visits = sessionize(events, gap_ms).groupBy("session_id", "page_view_id").agg(F.min(place).alias("at")) \
         .join(paths, "page_view_id").select("session_id", "at.ts", "at.event_id", "path")
@@ -281,8 +296,7 @@ def _outbound_flags() -> dict[str, Column]:
 
 def scroll_depth_max(events: DataFrame) -> DataFrame:
     """Deepest sampled scroll percentage of every page view (0 without samples)."""
-    ev = unique_events(events, *SCROLL_COLUMNS)
-    return ev.groupBy("page_view_id").agg(F.coalesce(F.max(scroll_sample_pct()), F.lit(0)).alias("max_scroll_pct"))
+    return events.groupBy("page_view_id").agg(F.coalesce(F.max(scroll_sample_pct()), F.lit(0)).alias("max_scroll_pct"))
 
 
 def click_count_map(events: DataFrame) -> DataFrame:
@@ -314,7 +328,10 @@ def _prefix(col: str, w) -> Column:
     return F.coalesce(F.sum(col).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
-def _snapshot_rows(events: DataFrame, rows_per_bucket: int, with_click_counts: bool) -> DataFrame:
+SNAPSHOT_COLUMNS = ("seq", "ts", "visibility", "flush_reason", *SCROLL_COLUMNS, *CLICK_COLUMNS)
+
+
+def _snapshot_rows(unique: DataFrame, rows_per_bucket: int, with_click_counts: bool) -> DataFrame:
     """Load and flush rows with the cumulative engagement of their page view up to that row.
 
     The running values are computed as a two-level scan so that no task needs all rows of one
@@ -322,6 +339,7 @@ def _snapshot_rows(events: DataFrame, rows_per_bucket: int, with_click_counts: b
     window per ``(page view, bucket)`` gives the running values inside a bucket; small
     per-bucket summaries, scanned per page view, give what the earlier buckets carry in (the
     load row, the visibility state, the last row before the bucket, running totals and maxima).
+    ``unique`` holds events without repeats; it is read several times.
     """
     t = F.unix_micros(F.col("ts"))
     is_load = F.col("kind") == "load"
@@ -329,7 +347,7 @@ def _snapshot_rows(events: DataFrame, rows_per_bucket: int, with_click_counts: b
     f = _outbound_flags()
     # The first load row sets the state (null means visible); afterwards only visibility rows change it.
     vis_value = F.when((F.col("kind") == "visibility") & F.col("visibility").isNotNull(), F.struct("seq", "visibility"))
-    ev = unique_events(events, "seq", "ts", "visibility", "flush_reason", *SCROLL_COLUMNS, *CLICK_COLUMNS).withColumns({
+    ev = unique.withColumns({
         "_b": F.floor(F.col("seq") / F.lit(rows_per_bucket)), "_t": t, "_vis_value": vis_value,
         "_pct": scroll_sample_pct(), "_c": F.when(tracked, 1).otherwise(0),
         "_wa": F.when(f["wa"], 1).otherwise(0), "_ig": F.when(f["ig"], 1).otherwise(0),
@@ -436,7 +454,7 @@ def _click_counts(rows: DataFrame) -> DataFrame:
 
 def page_view_snapshots(events: DataFrame, rows_per_bucket: int = 4096) -> DataFrame:
     """One cumulative engagement snapshot per load or flush row of page views with a load."""
-    rows = cut_lineage(_snapshot_rows(events, rows_per_bucket, with_click_counts=True).select(
+    rows = cut_lineage(_snapshot_rows(_stored_events(events), rows_per_bucket, with_click_counts=True).select(
         "event_id", "page_view_id", "_b", "seq", "ts", "track", "_is_snap", *ENGAGEMENT_COLUMNS[:5],
         *ENGAGEMENT_COLUMNS[6:]))
     counts = _click_counts(rows)
@@ -445,17 +463,41 @@ def page_view_snapshots(events: DataFrame, rows_per_bucket: int = 4096) -> DataF
     return snaps.select("event_id", "page_view_id", "seq", "ts", *ENGAGEMENT_COLUMNS)
 
 
-def page_view_snapshots_core(events: DataFrame, rows_per_bucket: int = 4096) -> DataFrame:
-    """Load and flush rows with their running duration and visible time (no click maps)."""
-    return _snapshot_rows(events, rows_per_bucket, with_click_counts=False).select(
-        "event_id", "page_view_id", "seq", "ts", "duration_ms", "visible_ms")
+def _stored_events(events: DataFrame) -> DataFrame:
+    """Events without repeats, stored once for the ordered steps that read them several times."""
+    return cut_lineage(unique_events(events, *SNAPSHOT_COLUMNS))
 
 
 def dwell_time(events: DataFrame) -> DataFrame:
     """Time on page and in the foreground per page view, up to its last load or flush."""
-    snaps = page_view_snapshots_core(events)
-    last = snaps.groupBy("page_view_id").agg(F.max_by(F.struct("duration_ms", "visible_ms"), F.col("seq")).alias("s"))
-    return last.select("page_view_id", "s.duration_ms", "s.visible_ms")
+    return _last_snapshots(_stored_events(events), "duration_ms", "visible_ms")
+
+
+def _last_snapshots(unique: DataFrame, *columns: str) -> DataFrame:
+    """The named values of each page view's last load or flush row, click maps left out."""
+    rows = _snapshot_rows(unique, 4096, with_click_counts=False)
+    last = rows.groupBy("page_view_id").agg(F.max_by(F.struct(*columns), F.struct("seq", "event_id")).alias("s"))
+    return last.select("page_view_id", "s.*")
+
+
+def page_session_rows(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """The final row of every page view with a load: context, campaign, visitor, session and engagement.
+
+    The event log is read twice: once for the first loads and once for the events without repeats.
+    Both are stored, and everything else comes from them.
+    """
+    unique = _stored_events(events)
+    loads = cut_lineage(first_loads(events, *LOAD_CONTEXT, *VISITOR_COLUMNS))
+    last = cut_lineage(_last_snapshots(unique, "event_id", "seq", *[c for c in ENGAGEMENT_COLUMNS if c != "click_counts"]))
+    clicks = unique.where(tracked_click()).select("page_view_id", "track", F.col("seq").alias("click_seq"))
+    counts = (clicks.join(last.select("page_view_id", "seq"), "page_view_id").where("click_seq <= seq")
+              .groupBy("page_view_id", "track").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("page_view_id").agg(F.map_from_entries(F.collect_list(F.struct("track", "n"))).alias("click_counts")))
+    activity = unique.where(F.col("kind").isin("load", "flush")).select("event_id", "page_view_id", "ts")
+    sessions = _number_sessions(activity, identify_visitors(loads), gap_ms).select("event_id", "visitor_id", "session_id")
+    described = loads.withColumn("utm", utm_values(F.col("page_url"))).select("page_view_id", *context_columns(), "utm.*").drop("stop")
+    return (last.join(described, "page_view_id").join(counts, "page_view_id", "left").join(sessions, "event_id", "left")
+            .withColumn("click_counts", F.coalesce("click_counts", empty_counts())))
 
 
 # Reference SQL (DuckDB) over the distinct events.

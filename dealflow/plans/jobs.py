@@ -479,16 +479,7 @@ def page_view_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def page_sessions_rollup(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Final page-session row of every page view straight from raw events, published as a table."""
-    events = _events(spark, base_dir)
-    snaps = pageviews.page_view_snapshots(events)
-    last = snaps.groupBy("page_view_id").agg(
-        F.max_by(F.struct("event_id", *pageviews.ENGAGEMENT_COLUMNS), F.col("seq")).alias("s"))
-    sessions = pageviews.sessionize(events).select("event_id", "visitor_id", "session_id")
-    rolled = (last.select("page_view_id", "s.*")
-              .join(pageviews.page_context(events), "page_view_id")
-              .join(pageviews.utm_attribution(events), "page_view_id")
-              .join(sessions, "event_id", "left"))
-    out = rolled.select(*[c for c in SESSION_COLUMNS if c != "created_at"])
+    out = pageviews.page_session_rows(_events(spark, base_dir)).select(*[c for c in SESSION_COLUMNS if c != "created_at"])
     path = _store(spark, out_dir).publish(out, "page_sessions_rollup", "events", sort_within=["page_view_id"])
     return spark.read.parquet(path)
 
