@@ -12,6 +12,7 @@ The model must be a BPE model with byte fallback, no text normalisation and a le
 from __future__ import annotations
 
 import functools
+import hashlib
 import re
 from array import array
 from collections.abc import Iterator
@@ -220,3 +221,40 @@ def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
     return encoded.select("doc_id", F.coalesce(F.size("ids"), F.lit(0)).cast("long").alias("n_tokens"),
                           F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                           decode("ids").alias("decoded"))
+
+
+def round_trip_digests(docs: DataFrame, model_path: str) -> DataFrame:
+    """Encode whole texts, decode the ids again and return digests of both, in one pass over the texts.
+
+    Returns doc_id, n_tokens, ids_sha256 (of the decimal ids joined by single spaces) and
+    decoded_sha256 (of the decoded text in UTF-8), one row per input row; null texts count as empty.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(read_model(model_path))
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = _vocabulary(model.value)
+        numbers = pa.array([f"{number} ".encode() for number in range(len(vocabulary.content))], pa.binary())
+        content = pa.array(vocabulary.content, pa.binary())
+        for batch in batches:
+            for start in range(0, len(batch), 200):
+                part = batch.slice(start, 200)
+                flat, ends = array("i"), [0]
+                for text in part["text"]:
+                    vocabulary.encode(text.as_py() or "", flat)
+                    ends.append(len(flat))
+                ids = pa.array(np.frombuffer(flat, dtype=np.int32))
+                listed = [hashlib.sha256(text[:-1]).hexdigest() for text in _joined(numbers.take(ids), ends)]
+                decoded = [hashlib.sha256(bytes(text).removeprefix(b" ").decode("utf-8", "replace").encode()).hexdigest()
+                           for text in _joined(content.take(ids), ends)]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(np.diff(ends), pa.int64()), pa.array(listed), pa.array(decoded)],
+                                                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return texts.mapInArrow(digest, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+
+
+def _joined(tokens: pa.BinaryArray, ends: list[int]) -> Iterator[memoryview]:
+    """The bytes of consecutive runs of tokens, which lie side by side in the array's buffer."""
+    _, offsets, content = tokens.buffers()
+    places = np.frombuffer(offsets, np.int32)[ends]
+    return (memoryview(content)[start:end] for start, end in zip(places, places[1:]))

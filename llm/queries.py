@@ -58,10 +58,7 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def piece_token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token count and digests of every document's ids and of the text that they decode to."""
-    model = tokenizer_path(PIECE_MODEL)
-    documents = read_table(spark, base_dir, "documents")
-    decoded = piece_tokens.decode_ids(piece_tokens.encode_texts(documents, model), model)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
+    return piece_tokens.round_trip_digests(read_table(spark, base_dir, "documents"), tokenizer_path(PIECE_MODEL))
 
 
 def labelled_texts(spark: SparkSession, base_dir: str, label: str, max_rows: int, held_out: Column | None = None) -> DataFrame:

@@ -114,6 +114,9 @@ def test_piece_tokens_equal_the_library(docs):
     encoded = piece_tokens.encode_texts(docs, model)
     want = Counter((r.doc_id, tuple(library.encode(r.text or "", add_eos=True))) for r in docs.collect())
     assert Counter((r.doc_id, tuple(r.ids)) for r in encoded.collect()) == want
+    sha256 = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    digests = Counter((doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(library.decode(list(ids)))) for doc_id, ids in want.elements())
+    assert Counter(map(tuple, piece_tokens.round_trip_digests(docs, model).collect())) == digests
 
 
 def test_shards_are_gapless_and_only_the_new_shard_gains(docs, none):
