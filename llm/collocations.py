@@ -30,39 +30,35 @@ from llm.shared_tables import SharedTables
 BLOCK_BYTES = 16_000_000
 _MARKS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n\n\n\n\n\n\n\n\n ")
 _GAP, _NOTHING = b"\n", b""
-# places: positions in ascending order; phrases: the phrase at each, as its place in the lists after it.
-_WORDS = "block bigint, lang string, places array<int>, phrases array<int>, words array<string>, counts array<bigint>"
-_PHRASES = "block bigint, lang string, places array<int>, phrases array<int>, lefts array<bigint>, rights array<bigint>, counts array<bigint>"
+# phrases: for every position the phrase that begins there, as its place in the lists that follow, or
+# a negative number; 32-bit integers in a binary, which Spark moves without looking at each of them.
+_WORDS = "block bigint, lang string, phrases binary, words array<string>, counts array<bigint>"
+_PHRASES = "block bigint, phrases binary, lefts array<bigint>, rights array<bigint>, counts array<bigint>"
 
 
 class _Block:
-    """Words of consecutive documents of one language, with their positions."""
+    """Words of consecutive documents of one language, by position."""
 
     def __init__(self, lang: str):
-        self.lang, self.position = lang, 0
+        self.lang, self.positions = lang, 0
         self.numbers = Numbering({_GAP: 0, _NOTHING: 1})
-        self.places: list[np.ndarray] = []
         self.words: list[np.ndarray] = []
 
     def add(self, text: str) -> int:
         """Add a document and return its size in bytes."""
         content = text.encode("utf-8").lower().translate(_MARKS).replace(b"\n", b" \n ")
         found = np.fromiter(map(self.numbers.__getitem__, content.split(b" ")), np.int32)
-        found = found[found != 1]
-        words = np.flatnonzero(found)
-        self.places.append((words + self.position).astype(np.int32))
-        self.words.append(found[words] - 2)
-        self.position += len(found) + 1  # the next document is another piece
+        self.words.append(np.append(found[found != 1], np.int32(0)) - np.int32(2))  # the next document is another piece
+        self.positions += len(self.words[-1])
         return len(content)
 
     def row(self, block: int) -> pa.RecordBatch:
         words = np.concatenate(self.words)
         texts = pa.array(list(self.numbers)[2:], pa.binary()).cast(pa.string())
-        columns = [[block], [self.lang], [np.concatenate(self.places)], [words], pa.ListArray.from_arrays([0, len(texts)], texts),
-                   [np.bincount(words, minlength=len(texts))]]
-        types = [pa.int64(), pa.string(), pa.list_(pa.int32()), pa.list_(pa.int32()), None, pa.list_(pa.int64())]
-        return pa.RecordBatch.from_arrays([c if t is None else pa.array(c, t) for c, t in zip(columns, types)],
-                                          names=["block", "lang", "places", "phrases", "words", "counts"])
+        counts = np.bincount(words[words >= 0], minlength=len(texts))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([block]), pa.array([self.lang]), pa.array([words.tobytes()]), pa.ListArray.from_arrays([0, len(texts)], texts),
+             pa.array([counts], pa.list_(pa.int64()))], names=["block", "lang", "phrases", "words", "counts"])
 
 
 def _word_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,8 +68,8 @@ def _word_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     def finished(lang: str) -> pa.RecordBatch:
         nonlocal number
         block = blocks.pop(lang)
-        number += block.position
-        return block.row(number - block.position)
+        number += block.positions
+        return block.row(number - block.positions)
 
     held = 0
     for batch in batches:
@@ -91,33 +87,34 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge-join of each block's frequent phrases with those that begin one position later."""
     for batch in batches:
         for at in range(len(batch)):
-            places, phrases, frequent, ids = (batch[name][at].values.to_numpy() for name in ("places", "phrases", "frequent", "ids"))
-            size = int(phrases.max()) + 1 if len(phrases) else 0
-            number = np.full(size, -1, dtype=np.int64)
-            number[frequent] = np.arange(len(frequent))
-            kept = np.flatnonzero(number[phrases] >= 0)
-            places, phrases = places[kept], number[phrases[kept]]
-            joined = np.flatnonzero(places[1:] == places[:-1] + 1)
-            pairs, numbers, counts = np.unique(phrases[joined] * len(frequent) + phrases[joined + 1], return_inverse=True, return_counts=True)
+            phrases = np.maximum(np.frombuffer(batch["phrases"][at].as_buffer(), np.int32), -1)
+            frequent, ids = (batch[name][at].values.to_numpy() for name in ("frequent", "ids"))
+            numbers = np.full(int(phrases.max()) + 2, -1, dtype=np.int64)  # the last one stands for "no phrase here"
+            numbers[frequent] = np.arange(len(frequent))
+            kept = numbers[phrases]
+            joined = np.flatnonzero((kept[:-1] >= 0) & (kept[1:] >= 0))
+            pairs, found, counts = np.unique(kept[joined] * len(frequent) + kept[joined + 1], return_inverse=True, return_counts=True)
             if len(pairs):
-                columns = [batch["block"][at:at + 1], batch["lang"][at:at + 1]]
-                columns += [pa.array([values], pa.list_(kind)) for values, kind in (
-                    (places[joined], pa.int32()), (numbers.astype(np.int32), pa.int32()), (ids[pairs // len(frequent)], pa.int64()),
-                    (ids[pairs % len(frequent)], pa.int64()), (counts, pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, names=["block", "lang", "places", "phrases", "lefts", "rights", "counts"])
+                longer = np.full(len(phrases), -1, dtype=np.int32)
+                longer[joined] = found
+                lists = [pa.array([values], pa.list_(pa.int64())) for values in (ids[pairs // len(frequent)], ids[pairs % len(frequent)], counts)]
+                yield pa.RecordBatch.from_arrays([batch["block"][at:at + 1], pa.array([longer.tobytes()]), *lists],
+                                                 names=["block", "phrases", "lefts", "rights", "counts"])
 
 
 def _frequent(relation: DataFrame, names: list[str], min_count: int) -> DataFrame:
-    """(block, at, own, id, a) and the naming columns of every phrase of a block that is frequent in its language.
+    """(block, at, own, id, a) and the naming columns of every phrase of a block that is frequent.
 
     a is the phrase's count. Its id is the number of its first row, whose ``own`` is true.
     """
-    rows = relation.select("block", "lang", F.posexplode(F.arrays_zip(*names, "counts")).alias("at", "phrase")).select(
-        "block", "lang", "at", "phrase.*")
-    same = Window.partitionBy("lang", *names)
-    number = F.col("block") + F.col("at")
-    return (rows.withColumns({"a": F.sum("counts").over(same), "id": F.min(number).over(same)}).where(F.col("a") >= min_count)
-            .select("block", "at", (F.col("id") == number).alias("own"), "id", "a", "lang", *names))
+    lists = [name for name in names if name != "lang"]
+    rows = relation.select("block", *[name for name in names if name == "lang"],
+                           F.posexplode(F.arrays_zip(*lists, "counts")).alias("at", "phrase")).select(
+        (F.col("block") + F.col("at")).alias("number"), "at", *[F.col(f"phrase.{name}") if name != "lang" else F.col(name) for name in names],
+        "phrase.counts")
+    same = Window.partitionBy(*names)
+    return (rows.withColumns({"a": F.sum("counts").over(same), "id": F.min("number").over(same)}).where(F.col("a") >= min_count)
+            .select((F.col("number") - F.col("at")).alias("block"), "at", (F.col("id") == F.col("number")).alias("own"), "id", "a", *names))
 
 
 def _score(a: Column, left: Column, right: Column) -> Column:
@@ -142,22 +139,25 @@ def find_collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10,
     """
     tables = SharedTables(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    relation, _ = tables.write(texts.where(F.length("text") > 0).mapInArrow(_word_occurrences, _WORDS))
+    relation, stored = tables.write(texts.where(F.length("text") > 0).mapInArrow(_word_occurrences, _WORDS))
     languages = relation.select("lang", F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count).alias("n")) \
         .groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent, _ = tables.write(_frequent(relation, ["words"], min_count))
+    languages, _ = tables.write(languages)
+    frequent, _ = tables.write(_frequent(relation, ["lang", "words"], min_count))
     # firsts and lasts: counts of a phrase's first and last 1, 2, ... words.
     known = frequent.where("own").select("id", "lang", "a", F.col("words").alias("phrase"), F.array("a").alias("firsts"), F.array("a").alias("lasts"))
     candidates = []
     for length in range(2, max_words + 1):
         in_block = frequent.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("at", "id"))).alias("kept")).select(
             "block", F.col("kept.at").alias("frequent"), F.col("kept.id").alias("ids"))
-        relation, _ = tables.write(relation.select("block", "lang", "places", "phrases").join(in_block, "block").mapInArrow(_extend, _PHRASES))
+        shorter = stored
+        relation, stored = tables.write(relation.select("block", "phrases").join(in_block, "block").mapInArrow(_extend, _PHRASES))
+        tables.remove(shorter)
         frequent, _ = tables.write(_frequent(relation, ["lefts", "rights"], min_count))
-        longer = frequent.where("own").select("id", "lang", "a", "lefts", "rights")
+        longer = frequent.where("own").select("id", "a", "lefts", "rights")
         if candidates:
             candidates[-1] = _without_absorbed(candidates[-1], longer, absorbed)
-        left = known.select(F.col("id").alias("lefts"), F.col("phrase").alias("left_phrase"), "firsts")
+        left = known.select(F.col("id").alias("lefts"), "lang", F.col("phrase").alias("left_phrase"), "firsts")
         right = known.select(F.col("id").alias("rights"), F.substring_index("phrase", " ", -1).alias("last_word"), "lasts")
         known, _ = tables.write(longer.join(left, "lefts").join(right, "rights").select(
             "id", "lang", "a", F.concat_ws(" ", "left_phrase", "last_word").alias("phrase"),
