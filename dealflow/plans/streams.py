@@ -11,7 +11,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dealflow.sources.schemas import SHORT_LINK_CLICKS
 from dealflow.sources.snapshots import workspace_dir
@@ -41,8 +40,7 @@ def stream_click_stats(spark: SparkSession, base_dir: str, length: str = "24 hou
     out, ck = _dirs(spark, "click_stats", out_dir)
     sj.stream_click_stats(stream_path(spark, base_dir, "short_link_clicks"), read_table(spark, base_dir, "short_links"),
                           out, ck, length, slide, lateness).awaitTermination()
-    return sj.read_latest(spark, out, ["window_start", "network"], ["window_end", "clicks"]) \
-        .select("window_start", "window_end", "network", "clicks")
+    return sj.read_click_windows(spark, out)
 
 
 def stream_page_view_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -66,6 +64,4 @@ def stream_audience_latest(spark: SparkSession, base_dir: str, out_dir: str | No
     """Latest member-count report per audience id after the whole report log streamed."""
     out, ck = _dirs(spark, "audience_latest", out_dir)
     sj.stream_audience_latest(stream_path(spark, base_dir, "audience_stats"), out, ck).awaitTermination()
-    latest = spark.read.parquet(out)
-    best = latest.groupBy("id").agg(F.max_by(F.struct(*sj.AUDIENCE_VALUES), F.col("updated_at")).alias("r"))
-    return best.select("id", *[F.col(f"r.{c}").alias(c) for c in sj.AUDIENCE_VALUES])
+    return sj.read_audience(spark, out)

@@ -117,12 +117,12 @@ class PartitionedTable:
     is a comfortable file (some hundred MB); it must stay the same for the table's lifetime.
     """
 
-    def __init__(self, store: SnapshotStore, name: str, key: str, parts: int):
+    def __init__(self, store: SnapshotStore, name: str, key: list[str], parts: int):
         self.store, self.name, self.key, self.parts = store, name, key, parts
 
     def part(self) -> Column:
         """The part that a row belongs to."""
-        return F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int")
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.parts)).cast("int")
 
     def paths(self) -> dict[int, str]:
         """The folder of every part that holds rows, in the current version."""
@@ -147,7 +147,7 @@ class PartitionedTable:
         Returns the parts that were written.
         """
         path = f"{self.store.root}/{self.name}/{version}-{uuid.uuid4().hex[:12]}"
-        placed = rows.withColumn("_part", self.part()).repartition("_part").sortWithinPartitions("_part", self.key)
+        placed = rows.withColumn("_part", self.part()).repartition("_part").sortWithinPartitions("_part", *self.key)
         placed.write.partitionBy("_part").parquet(path)
         written = self.store.spark.read.schema(placed.schema).parquet(path).select("_part").distinct()
         changed = {row["_part"]: f"{path}/_part={row['_part']}" for row in written.collect()}

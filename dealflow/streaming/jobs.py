@@ -14,12 +14,13 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampType,
 )
 
 from dealflow.config import CLICK_COOLDOWN_MS, SESSION_GAP_MS
 from dealflow.operators import conversions, payloads, redirects
 from dealflow.operators.pageviews import ENGAGEMENT_COLUMNS
-from dealflow.sources.schemas import PAGE_SESSIONS, PAYLOAD_COLUMNS, SESSION_COLUMNS
+from dealflow.sources.schemas import AUDIENCE_STATS, PAGE_SESSIONS, PAYLOAD_COLUMNS, SESSION_COLUMNS
 from dealflow.sources.snapshots import PartitionedTable, SnapshotStore, cut_lineage
 from dealflow.streaming import state_folds
 
@@ -67,27 +68,50 @@ def stream_click_stats(clicks: DataFrame, links: DataFrame, out_dir: str, checkp
     """Clicks per stored network over sliding windows of ``created_at``.
 
     Window counts are kept in state until the watermark closes the window; every changed count
-    is written with its batch id, and the current value of a window is the one of the highest
-    batch id (see :func:`read_latest`).
+    replaces the stored one (see :func:`read_click_windows`).
     """
     joined = clicks.withWatermark("created_at", lateness).join(links.select("slug", "network"), "slug", "inner")
     counts = joined.groupBy(F.window("created_at", length, slide), "network").agg(F.count(F.lit(1)).alias("clicks"))
     rows = counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                          "network", "clicks")
 
+    writer = rows.writeStream.outputMode("update").foreachBatch(_store_latest(out_dir, "click_windows", CLICK_WINDOW_KEY)).option("checkpointLocation", checkpoint)
+    return _start(writer, trigger)
+
+
+CLICK_WINDOW_KEY = ["window_start", "network"]
+CLICK_WINDOWS = StructType([StructField("window_start", TimestampType()), StructField("window_end", TimestampType()),
+                            StructField("network", StringType()), StructField("clicks", LongType())])
+LATEST_PARTS = 8
+
+
+def _latest_table(spark: SparkSession, out_dir: str, name: str, key: list[str]) -> PartitionedTable:
+    return PartitionedTable(SnapshotStore(spark, out_dir), name, key, LATEST_PARTS)
+
+
+def _store_latest(out_dir: str, name: str, key: list[str]):
+    """A micro-batch writer that keeps the latest row of every key.
+
+    Changed rows replace the stored ones in the parts they belong to, so reading the current values
+    takes the same few files after any number of batches. A replayed batch changes nothing.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        version = f"batch-{batch_id:08d}"
+        table = _latest_table(batch.sparkSession, out_dir, name, key)
+        if table.holds(version):
+            return
+        changed = cut_lineage(batch)
+        touched = [row["part"] for row in changed.select(table.part().alias("part")).distinct().collect()]
+        both = table.read(changed.schema, touched).withColumn("_new", F.lit(0)).unionByName(changed.withColumn("_new", F.lit(1)))
+        latest = both.groupBy(*key).agg(F.max_by(F.struct(*[c for c in changed.columns if c not in key]), "_new").alias("v"))
+        table.replace(latest.select(*key, "v.*").select(*changed.columns), version)
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _start(writer, trigger)
+    return write
 
 
-def read_latest(spark: SparkSession, out_dir: str, key: list[str], value_columns: list[str],
-                order: str = "batch_id") -> DataFrame:
-    """Latest written value per key from a folder of per-batch updates."""
-    updates = spark.read.parquet(out_dir)
-    latest = updates.groupBy(*key).agg(F.max_by(F.struct(*value_columns), F.col(order)).alias("v"))
-    return latest.select(*key, *[F.col(f"v.{c}").alias(c) for c in value_columns])
+def read_click_windows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The window counts kept by :func:`stream_click_stats`."""
+    return _latest_table(spark, out_dir, "click_windows", CLICK_WINDOW_KEY).read(CLICK_WINDOWS)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -222,7 +246,7 @@ def _seconds(duration: str) -> int:
 # ---------------------------------------------------------------------------------------------
 
 def _page_session_table(spark: SparkSession, store_root: str, parts: int) -> PartitionedTable:
-    return PartitionedTable(SnapshotStore(spark, store_root), "page_sessions_state", "page_view_id", parts)
+    return PartitionedTable(SnapshotStore(spark, store_root), "page_sessions_state", ["page_view_id"], parts)
 
 
 def stream_page_view_upsert(beacons: DataFrame, start: DataFrame, store_root: str, checkpoint: str,
@@ -302,8 +326,11 @@ def stream_audience_latest(audience: DataFrame, out_dir: str, checkpoint: str,
     latest = audience.groupBy("id").agg(F.max_by(F.struct(*AUDIENCE_VALUES), F.col("updated_at")).alias("r")) \
         .select("id", *[F.col(f"r.{c}").alias(c) for c in AUDIENCE_VALUES])
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
-
-    writer = latest.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = latest.writeStream.outputMode("update").foreachBatch(_store_latest(out_dir, "audience", ["id"])) \
+        .option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
+
+
+def read_audience(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest report of every audience, as kept by :func:`stream_audience_latest`."""
+    return _latest_table(spark, out_dir, "audience", ["id"]).read(AUDIENCE_STATS).select("id", *AUDIENCE_VALUES)

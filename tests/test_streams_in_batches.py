@@ -50,7 +50,7 @@ def test_a_batch_of_one_page_view_rewrites_one_part(spark, data_dir, scratch, be
     beacons.where(F.col("arrival_seq") == one.arrival_seq).coalesce(1).write.parquet(scratch + "/beacons_raw.parquet")
     jobs.stream_page_view_upsert(stream_path(spark, scratch, "beacons_raw"), stored, scratch + "/out", scratch + "/checkpoint",
                                  parts=16).awaitTermination()
-    table = PartitionedTable(SnapshotStore(spark, scratch + "/out"), "page_sessions_state", "page_view_id", 16)
+    table = PartitionedTable(SnapshotStore(spark, scratch + "/out"), "page_sessions_state", ["page_view_id"], 16)
     changed = [part for part, path in table.paths().items() if "/batch-" in path]
     assert len(table.paths()) == 16 and len(changed) == 1
     part = spark.createDataFrame([(one.page_view_id,)], "page_view_id string").select(table.part()).first()[0]
@@ -58,7 +58,7 @@ def test_a_batch_of_one_page_view_rewrites_one_part(spark, data_dir, scratch, be
 
 
 def test_partitioned_table_starts_empty(spark, scratch):
-    table = PartitionedTable(SnapshotStore(spark, scratch), "t", "page_view_id", 4)
+    table = PartitionedTable(SnapshotStore(spark, scratch), "t", ["page_view_id"], 4)
     schema = TABLES["page_sessions"]
     assert table.read(schema).count() == 0 and not table.holds("v1")
     assert table.replace(spark.createDataFrame([], schema), "v1") == []
@@ -87,3 +87,27 @@ def test_page_view_flushes_after_eight_hours_and_old_ones_leave_the_state(spark,
     assert found[3].duration_ms == 8 * 3_600_000 and found[3].page_view_id == "open"
     assert len(found) == 204  # all but the newest row, which still waits for the watermark
     assert held[1] >= 200 and held[-1] < 10
+
+
+def test_click_counts_over_five_batches_keep_one_current_file_per_part(spark, data_dir, scratch):
+    links, clicks = (read_table(spark, f"{data_dir}/sf0.001", name) for name in ("short_links", "short_link_clicks"))
+    for numbers in ([1, 2], [3, 4, 5]):
+        _write_files(spark, clicks, scratch + "/short_link_clicks.parquet", "created_at", numbers)
+        jobs.stream_click_stats(stream_path(spark, scratch, "short_link_clicks", 1), links, scratch + "/out", scratch + "/checkpoint",
+                                "24 hours", "24 hours").awaitTermination()
+    found = jobs.read_click_windows(spark, scratch + "/out")
+    want = clicks.join(links.select("slug", "network"), "slug").groupBy(F.window("created_at", "24 hours").alias("w"), "network").count()
+    want = want.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "network", F.col("count").alias("clicks"))
+    assert _rows(found, want.columns) == _rows(want, want.columns)
+    assert len(found.inputFiles()) <= jobs.LATEST_PARTS
+
+
+def test_latest_audience_over_five_batches(spark, data_dir, scratch):
+    reports = read_table(spark, f"{data_dir}/sf0.001", "audience_stats")
+    for numbers in ([1, 2, 3, 4], [5]):
+        _write_files(spark, reports, scratch + "/audience_stats.parquet", "updated_at", numbers)
+        jobs.stream_audience_latest(stream_path(spark, scratch, "audience_stats", 1), scratch + "/out", scratch + "/checkpoint").awaitTermination()
+    found = jobs.read_audience(spark, scratch + "/out")
+    newest = reports.groupBy("id").agg(F.max("updated_at").alias("updated_at"))
+    assert _rows(found, ["id", "updated_at"]) == _rows(newest, ["id", "updated_at"])
+    assert found.exceptAll(reports.select(found.columns)).count() == 0
