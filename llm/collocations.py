@@ -28,12 +28,14 @@ from llm.byte_tokens import Numbering
 from llm.shared_tables import SharedTables
 
 BLOCK_BYTES = 16_000_000
+SHARES = 64
 _MARKS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n\n\n\n\n\n\n\n\n ")
 _GAP, _NOTHING = b"\n", b""
 # phrases: for every position the phrase that begins there, as its place in the lists that follow, or
-# a negative number; 32-bit integers in a binary, which Spark moves without looking at each of them.
-_WORDS = "block bigint, lang string, phrases binary, words array<string>, counts array<bigint>"
-_PHRASES = "block bigint, phrases binary, lefts array<bigint>, rights array<bigint>, counts array<bigint>"
+# a negative number. A binary holds 32-bit (phrases) or 64-bit integers (lefts, rights, counts), which
+# Spark moves without looking at each of them.
+_WORDS = "block bigint, lang string, phrases binary, words array<string>, counts binary"
+_PHRASES = "block bigint, phrases binary, lefts binary, rights binary, counts binary"
 
 
 class _Block:
@@ -58,7 +60,7 @@ class _Block:
         counts = np.bincount(words[words >= 0], minlength=len(texts))
         return pa.RecordBatch.from_arrays(
             [pa.array([block]), pa.array([self.lang]), pa.array([words.tobytes()]), pa.ListArray.from_arrays([0, len(texts)], texts),
-             pa.array([counts], pa.list_(pa.int64()))], names=["block", "lang", "phrases", "words", "counts"])
+             pa.array([counts.astype(np.int64).tobytes()])], names=["block", "lang", "phrases", "words", "counts"])
 
 
 def _word_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,6 +85,12 @@ def _word_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     yield from map(finished, list(blocks))
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = [int(np.frombuffer(counts.as_buffer(), np.int64).sum()) for counts in batch["counts"]]
+        yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(sizes, pa.int64())], names=["lang", "n"])
+
+
 def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge-join of each block's frequent phrases with those that begin one position later."""
     for batch in batches:
@@ -97,21 +105,34 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(pairs):
                 longer = np.full(len(phrases), -1, dtype=np.int32)
                 longer[joined] = found
-                lists = [pa.array([values], pa.list_(pa.int64())) for values in (ids[pairs // len(frequent)], ids[pairs % len(frequent)], counts)]
+                lists = [pa.array([values.astype(np.int64).tobytes()]) for values in (ids[pairs // len(frequent)], ids[pairs % len(frequent)], counts)]
                 yield pa.RecordBatch.from_arrays([batch["block"][at:at + 1], pa.array([longer.tobytes()]), *lists],
                                                  names=["block", "phrases", "lefts", "rights", "counts"])
 
 
+def _rows_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each different phrase of each block, with its number and its place in the block."""
+    for batch in batches:
+        for at in range(len(batch)):
+            columns = {}
+            for name in batch.schema.names[1:]:
+                value = batch[name][at]
+                columns[name] = pa.array(np.frombuffer(value.as_buffer(), np.int64)) if name != "words" and name != "lang" else value
+            size = len(columns["counts"])
+            if "words" in columns:
+                columns |= {"lang": pa.repeat(columns["lang"], size), "words": columns["words"].values}
+            places = np.arange(size)
+            yield pa.RecordBatch.from_pydict({"number": places + batch["block"][at].as_py(), "at": places.astype(np.int32), **columns})
+
+
 def _frequent(relation: DataFrame, names: list[str], min_count: int) -> DataFrame:
     """(block, at, own, id, a) and the naming columns of every phrase of a block that is frequent.
 
     a is the phrase's count. Its id is the number of its first row, whose ``own`` is true.
     """
-    lists = [name for name in names if name != "lang"]
-    rows = relation.select("block", *[name for name in names if name == "lang"],
-                           F.posexplode(F.arrays_zip(*lists, "counts")).alias("at", "phrase")).select(
-        (F.col("block") + F.col("at")).alias("number"), "at", *[F.col(f"phrase.{name}") if name != "lang" else F.col(name) for name in names],
-        "phrase.counts")
+    types = {"lang": "string", "words": "string"}
+    schema = ", ".join(f"{name} {types.get(name, 'bigint')}" for name in (*names, "counts"))
+    rows = relation.select("block", *names, "counts").mapInArrow(_rows_of_blocks, f"number bigint, at int, {schema}")
     same = Window.partitionBy(*names)
     return (rows.withColumns({"a": F.sum("counts").over(same), "id": F.min("number").over(same)}).where(F.col("a") >= min_count)
             .select((F.col("number") - F.col("at")).alias("block"), "at", (F.col("id") == F.col("number")).alias("own"), "id", "a", *names))
@@ -140,9 +161,8 @@ def find_collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10,
     tables = SharedTables(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
     relation, stored = tables.write(texts.where(F.length("text") > 0).mapInArrow(_word_occurrences, _WORDS))
-    languages = relation.select("lang", F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count).alias("n")) \
-        .groupBy("lang").agg(F.sum("n").alias("n"))
-    languages, _ = tables.write(languages)
+    words = relation.select("lang", "counts").mapInArrow(_count_words, "lang string, n bigint")
+    languages, _ = tables.write(words.groupBy("lang").agg(F.sum("n").alias("n")))
     frequent, _ = tables.write(_frequent(relation, ["lang", "words"], min_count))
     # firsts and lasts: counts of a phrase's first and last 1, 2, ... words.
     known = frequent.where("own").select("id", "lang", "a", F.col("words").alias("phrase"), F.array("a").alias("firsts"), F.array("a").alias("lasts"))
@@ -168,7 +188,11 @@ def find_collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10,
     found = candidates[0]
     for more in candidates[1:]:
         found = found.unionByName(more)
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    # Each of many shares of a language gives its own best first, so no task sorts all its phrases.
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    share = Window.partitionBy("lang", F.pmod("id", F.lit(SHARES))).orderBy(*order)
+    found = found.withColumn("rank", F.row_number().over(share)).where(F.col("rank") <= top)
+    best = Window.partitionBy("lang").orderBy(*order)
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).join(languages, "lang")
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
 
