@@ -114,7 +114,7 @@ def judge_changes(links: DataFrame, changes: DataFrame, policy: PatternPolicy =
     """The change log with ``_applied`` and, for a change that is skipped, its ``reason``.
 
     A change whose resulting row breaks a constraint, or that does not fit the slug's existence
-    (an insert of a present slug, an update or delete of an absent one), is skipped.
+    (an insert of an existing slug, an update or delete of an absent one), is skipped.
     """
     order = F.struct("changed_at", "change_id")
     known_op = F.col("op").isin("insert", "update", "delete")

@@ -24,14 +24,14 @@ def _brute_force(catalog_rows, change_rows, valid):
     for c in sorted(change_rows, key=lambda r: (r["changed_at"], r["change_id"])):
         if c["op"] not in ("insert", "update", "delete") or not valid[c["change_id"]]:
             continue
-        present = c["slug"] in state
-        if c["op"] == "insert" and not present:
+        held = c["slug"] in state
+        if c["op"] == "insert" and not held:
             row = {k: c[k] for k in VALUES}
             row["active"] = True if row["active"] is None else row["active"]
             state[c["slug"]] = dict(slug=c["slug"], created_at=c["changed_at"], updated_at=c["changed_at"], **row)
-        elif c["op"] == "update" and present:
+        elif c["op"] == "update" and held:
             state[c["slug"]].update({k: c[k] for k in VALUES}, updated_at=c["changed_at"])
-        elif c["op"] == "delete" and present:
+        elif c["op"] == "delete" and held:
             del state[c["slug"]]
     return state
 
