@@ -43,7 +43,7 @@ def _features(texts: pa.Array) -> Iterator[tuple[int, int, list[tuple[np.ndarray
 
 
 class FtrlProximal:
-    """Per-coordinate FTRL-proximal state for features that are present or absent."""
+    """Per-coordinate FTRL-proximal state for features that a text holds or lacks."""
 
     def __init__(self):
         self.z = np.zeros(1 << FEATURE_BITS)
