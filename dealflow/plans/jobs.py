@@ -8,11 +8,11 @@ or under ``out_dir`` when it is given; they never write into ``base_dir``.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from dealflow.config import DEFAULT_SETTINGS, LOCAL_ZONE
 from dealflow.functions import sql_functions
@@ -305,21 +305,47 @@ def redirect_outcomes_daily(spark: SparkSession, base_dir: str, zone: str = LOCA
                                              _t(spark, base_dir, "short_links"), zone)
 
 
+CLICK_ID_PARTS = 32
+
+
+def click_part(id_column: str = "id") -> Column:
+    """The part of a day of the click log that holds an id."""
+    return F.pmod(F.xxhash64(id_column), F.lit(CLICK_ID_PARTS)).cast("int")
+
+
+def held_click_ids(spark: SparkSession, log_path: str, places: list[tuple[date, int]]) -> DataFrame | None:
+    """``(click_date, id_part, id)`` of the log's clicks in the given parts of days; None before the first click.
+
+    Only the files of those parts are read, and of them only the ids.
+    """
+    schema = StructType(SHORT_LINK_CLICKS.fields + [StructField("click_date", DateType()), StructField("id_part", IntegerType())])
+    log = if_written(lambda: spark.read.schema(schema).parquet(log_path))
+    if log is None:
+        return None
+    days: dict[date, list[int]] = {}
+    for day, part in places:
+        days.setdefault(day, []).append(part)
+    wanted = F.lit(False)
+    for day, parts in days.items():
+        wanted = wanted | ((F.col("click_date") == F.lit(day)) & F.col("id_part").isin(parts))
+    return log.where(wanted).select("click_date", "id_part", "id")
+
+
 def append_clicks(spark: SparkSession, new_clicks: DataFrame, log_path: str) -> int:
-    """Append clicks to the date-partitioned click log at ``log_path``, skipping ids it already
-    holds. The anti-join is on ``(click_date, id)``, so only the dates being appended are read. Returns the number of rows appended."""
-    batch = _materialize(new_clicks.withColumn("click_date", utc_date(F.col("created_at"))))
-    schema = StructType(SHORT_LINK_CLICKS.fields + [StructField("click_date", DateType())])
-    existing = if_written(lambda: spark.read.schema(schema).parquet(log_path))
-    fresh = batch
-    if existing is not None:
-        dates = [row[0] for row in batch.select("click_date").distinct().collect()]
-        held = existing.where(F.col("click_date").isin(dates)).select("click_date", "id")
-        fresh = batch.join(held, ["click_date", "id"], "left_anti")
-    fresh = _materialize(fresh)
+    """Append clicks to the click log at ``log_path``, skipping ids it already holds.
+
+    The log is split by day and, within a day, by a hash of the id. An append compares its ids with
+    the parts they fall into, so a small batch reads a small part of a busy day. Returns the number
+    of rows appended.
+    """
+    batch = _materialize(new_clicks.withColumn("click_date", utc_date(F.col("created_at"))).withColumn("id_part", click_part()))
+    places = [tuple(row) for row in batch.select("click_date", "id_part").distinct().collect()]
+    held = held_click_ids(spark, log_path, places)
+    fresh = batch if held is None else _materialize(batch.join(held, ["click_date", "id_part", "id"], "left_anti"))
     n = fresh.count()
     if n:
-        fresh.sortWithinPartitions("slug", "created_at").write.mode("append").partitionBy("click_date").parquet(log_path)
+        (fresh.repartition("click_date", "id_part").sortWithinPartitions("click_date", "id_part", "slug", "created_at")
+         .write.mode("append").partitionBy("click_date", "id_part").parquet(log_path))
     return n
 
 

@@ -43,6 +43,23 @@ def _start(writer, trigger: dict | None) -> StreamingQuery:
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+_STATE_ON_DISK = {"spark.sql.streaming.stateStore.providerClass":
+                  "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
+
+def _start_with(settings: dict[str, str], spark: SparkSession, writer, trigger: dict | None) -> StreamingQuery:
+    """Start a query under session settings of its own; a query keeps those it was started with."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        return _start(writer, trigger)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 # ---------------------------------------------------------------------------------------------
 # Clicks
 # ---------------------------------------------------------------------------------------------
@@ -52,8 +69,8 @@ def stream_click_log(requests: DataFrame, links: DataFrame, log_path: str, check
     """Resolve incoming requests and append their clicks to the click log.
 
     Each micro-batch is resolved against the static catalog and appended through an anti-join
-    on ``(click_date, id)`` with the log itself; the click id is derived from the request id, so
-    a repeated request in a later batch, or a replayed batch after a failure, adds nothing.
+    with the parts of the log that its ids fall into; the click id is derived from the request id,
+    so a repeated request in a later batch, or a replayed batch after a failure, adds nothing.
     """
     from dealflow.plans.jobs import append_clicks
 
@@ -124,6 +141,9 @@ def stream_sessions(events: DataFrame, out_path: str, checkpoint: str, lateness:
 
     ``session_window`` merges rows exactly ``gap`` apart, while a session here continues only
     while the gap is strictly shorter; a gap one microsecond shorter gives that rule.
+
+    Rows are spread by event id when repeats are dropped. Each task then merges its own rows into
+    partial sessions, and only those meet by device, so a busy device is not the work of one task.
     """
     acts = (events.withWatermark("ts", lateness)
             .where(_above_watermark(F.col("kind").isin("load", "flush") & F.col("device_id").isNotNull()))
@@ -135,7 +155,7 @@ def stream_sessions(events: DataFrame, out_path: str, checkpoint: str, lateness:
     out = sessions.select("device_id", "session_start", "session_end", "activity_rows")
     writer = out.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint) \
         .option("path", out_path)
-    return _start(writer, trigger)
+    return _start_with(_MERGE_BEFORE_SHUFFLE, events.sparkSession, writer, trigger)
 
 
 SNAPSHOT_OUT = StructType([
@@ -152,18 +172,6 @@ ACCEPTED_CLICK = StructType([
     StructField("ts_us", LongType()), StructField("event_type", StringType()),
     StructField("button_text", StringType()), StructField("source_section", StringType()),
     StructField("href", StringType()), StructField("page_url", StringType())])
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _start_with_state_on_disk(spark: SparkSession, writer, trigger: dict | None) -> StreamingQuery:
-    """Start a query whose state lives in RocksDB; a query keeps the settings it was started with."""
-    before = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _STATE_ON_DISK)
-    try:
-        return _start(writer, trigger)
-    finally:
-        spark.conf.set(_STATE_STORE, before)
 
 
 def stream_page_view_state(events: DataFrame, out_path: str, checkpoint: str, lateness: str = "1 hour",
@@ -186,7 +194,7 @@ def stream_page_view_state(events: DataFrame, out_path: str, checkpoint: str, la
         *ENGAGEMENT_COLUMNS[6:])
     writer = out.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint) \
         .option("path", out_path)
-    return _start_with_state_on_disk(events.sparkSession, writer, trigger)
+    return _start_with(_STATE_ON_DISK, events.sparkSession, writer, trigger)
 
 
 def stream_click_cooldown(events: DataFrame, out_path: str, checkpoint: str, ms: int = CLICK_COOLDOWN_MS,
@@ -208,7 +216,7 @@ def stream_click_cooldown(events: DataFrame, out_path: str, checkpoint: str, ms:
         .withColumn("ts", F.timestamp_micros("ts_us")).select(*conversions.CLICK_COLUMNS)
     writer = accepted.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint) \
         .option("path", out_path)
-    return _start_with_state_on_disk(events.sparkSession, writer, trigger)
+    return _start_with(_STATE_ON_DISK, events.sparkSession, writer, trigger)
 
 
 def stream_once_events(events: DataFrame, out_path: str, checkpoint: str, lateness: str = "1 hour",

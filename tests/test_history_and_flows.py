@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
-from dealflow.functions.policy import target_allowed
+from dealflow.functions import sql_functions
+from dealflow.functions.policy import target_allowed, target_allowed_any
 from dealflow.operators import links, payloads
 from dealflow.operators.ordered import carry_last
 from dealflow.operators.promotions import price_value
@@ -143,6 +144,23 @@ def test_sql_users_can_call_policy_and_statistics(spark, base):
         assert {n: r[column] for n, r in report.items()} == {n: by_network.get(n, 0) for n in report}
     differing = jobs.link_policy_check(spark, base).where("not (short_link_target_allowed(target_url, network) <=> allowed)")
     assert differing.count() == 0
+    targets = read_table(spark, base, "short_links").select("target_url")
+    differing = targets.where(~F.expr("short_link_target_allowed(target_url)").eqNullSafe(target_allowed_any(F.col("target_url"))))
+    assert differing.count() == 0
+
+
+def test_links_are_looked_up_in_sql(spark):
+    at = datetime(2024, 5, 1, tzinfo=timezone.utc)
+    shop, columns = "https://shopee.com.br/x", "slug string, target_url string, title string, network string, product_id string, active boolean, expires_at timestamp"
+    links = spark.createDataFrame([
+        ("served", shop, "A", "shopee", "p", True, None), ("expired", shop, "B", "shopee", "p", True, at), ("idle", shop, "C", "shopee", "p", False, None),
+        ("later", shop, "D", "shopee", "p", True, at + timedelta(days=1)), ("wrong", "https://example.com", "E", "shopee", "p", True, None), ("BAD", shop, "F", "shopee", "p", True, None)], columns)
+    sql_functions.register_link_functions(spark, spark.createDataFrame([], "slug string, created_at timestamp"), links, at)
+    found = {slug: [tuple(r) for r in spark.sql(f"select * from resolve_short_link('{slug}')").collect()]
+             for slug in ("served", "expired", "idle", "later", "wrong", "BAD", "unknown")}
+    assert found.pop("served") == [("served", shop, "A", "shopee", "p")]
+    assert found.pop("later") == [("later", shop, "D", "shopee", "p")]
+    assert not any(found.values())
 
 
 def test_odd_prices(spark):

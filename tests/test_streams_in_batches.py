@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dealflow.operators import payloads
+from dealflow.operators import conversions, payloads, redirects
+from dealflow.plans.jobs import CLICK_ID_PARTS, append_clicks, click_part, held_click_ids
 from dealflow.sources.schemas import TABLES
 from dealflow.sources.snapshots import PartitionedTable, SnapshotStore
 from dealflow.sources.tables import read_table
@@ -111,3 +112,58 @@ def test_latest_audience_over_five_batches(spark, data_dir, scratch):
     newest = reports.groupBy("id").agg(F.max("updated_at").alias("updated_at"))
     assert _rows(found, ["id", "updated_at"]) == _rows(newest, ["id", "updated_at"])
     assert found.exceptAll(reports.select(found.columns)).count() == 0
+
+
+def test_click_log_over_five_batches_with_a_stop(spark, data_dir, scratch):
+    requests, links = (read_table(spark, f"{data_dir}/sf0.001", name) for name in ("link_requests", "short_links"))
+    for numbers in ([1, 2, 3], [4, 5]):
+        _write_files(spark, requests, scratch + "/link_requests.parquet", "ts", numbers)
+        jobs.stream_click_log(stream_path(spark, scratch, "link_requests", 1), links, scratch + "/out", scratch + "/checkpoint").awaitTermination()
+    found, want = spark.read.parquet(scratch + "/out"), redirects.click_log_append(requests, links)
+    assert _rows(found, want.columns) == _rows(want, want.columns)
+
+
+def test_an_append_reads_only_the_parts_of_its_ids(spark, scratch, capsys):
+    schema = "id string, slug string, created_at timestamp, referrer string, page_url string, user_agent string"
+    clicks = spark.range(2000).selectExpr("cast(id as string) id", "'s' slug", "timestamp_seconds(1700000000 + id % 2 * 86400) created_at",
+                                          "null referrer", "null page_url", "null user_agent").to(spark.createDataFrame([], schema).schema)
+    log = scratch + "/log"
+    assert append_clicks(spark, clicks, log) == 2000
+    one = clicks.where("id = '7'").select(F.to_date("created_at"), click_part()).first()
+    held = held_click_ids(spark, log, [tuple(one)])
+    assert len(spark.read.parquet(log).inputFiles()) == 2 * CLICK_ID_PARTS
+    assert held.where("id = '7'").count() == 1 and held.select("click_date", "id_part").distinct().count() == 1
+    held.explain()
+    pruned = capsys.readouterr().out.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    assert "click_date" in pruned and "id_part" in pruned
+    assert append_clicks(spark, clicks.where("id in ('7', '8')"), log) == 0
+
+
+def test_once_events_over_five_batches_with_a_stop(spark, data_dir, scratch):
+    events = read_table(spark, f"{data_dir}/sf0.001", "page_events").orderBy("ts")
+    for numbers in ([1, 2], [3, 4, 5]):
+        _write_files(spark, events, scratch + "/page_events.parquet", "ts", numbers)
+        jobs.stream_once_events(stream_path(spark, scratch, "page_events", 1), scratch + "/out", scratch + "/checkpoint").awaitTermination()
+    found = spark.read.parquet(scratch + "/out")
+    want = conversions.page_once_events(events).select("page_view_id", "event_name").unionByName(
+        conversions.scroll_milestones(events).select("page_view_id", "event_name"))
+    assert _rows(found, ["page_view_id", "event_name"]) == _rows(want, want.columns)
+
+
+def test_a_busy_device_meets_in_partial_sessions(spark, scratch, capsys):
+    # Made-up events: one device acts every second for an hour and, after two hours, for another one; then the stream goes on elsewhere.
+    hour = spark.range(3600).selectExpr("id", "id / 3600 as hours")
+    busy = hour.unionByName(hour.selectExpr("id + 3600 as id", "hours + 3 as hours")).withColumn("device", F.lit("busy"))
+    rows = busy.unionByName(spark.createDataFrame([(9000, 100.0, "last")], "id long, hours double, device string"))
+    values = {"event_id": F.col("id"), "page_view_id": F.lit("p"), "seq": F.col("id"), "kind": F.lit("flush"), "device_id": F.col("device"),
+              "ts": F.timestamp_micros((F.round(F.col("hours") * 3600) * 1_000_000).cast("long") + 1_700_000_000_000_000)}
+    events = rows.select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in TABLES["page_events"].fields])
+    _write_files(spark, events, scratch + "/page_events.parquet", "ts", range(1, FILES + 1))
+    query = jobs.stream_sessions(stream_path(spark, scratch, "page_events", 1), scratch + "/out", scratch + "/checkpoint")
+    query.awaitTermination()
+    found = spark.read.parquet(scratch + "/out").collect()
+    assert sorted((r.device_id, r.activity_rows, (r.session_end - r.session_start).seconds) for r in found) == [("busy", 3600, 3599)] * 2
+    # Sessions are merged within the tasks that hold a device's rows before they are shuffled by device.
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "MergingSessions" in plan[plan.index("Exchange hashpartitioning(device_id"):]
