@@ -7,7 +7,9 @@ digest. Digits grow eightfold from round to round, so a text of n bytes needs ab
 rounds, and texts that differ early never travel again.
 
 Equal texts within one Arrow batch are put together before the first shuffle, so even a text
-that a third of all rows share reaches a group as one row per batch.
+that a third of all rows share reaches a group as one row per batch. What a group has in common (its
+size, its smallest id, the document to keep) is aggregated before it is shuffled, and joined back to
+the group's rows; adaptive execution splits that join where a group is large.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from llm.shared_tables import SharedTables
@@ -60,39 +62,33 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def keep_one_of_equal(docs: DataFrame) -> DataFrame:
     """The documents, with all their columns, that ``exact_duplicates`` keeps."""
-    numbered, _ = SharedTables(docs.sparkSession).write(docs.withColumn("_row", F.monotonically_increasing_id()))
-    groups = _group_equal_texts(numbered.select("doc_id", "text", F.col("_row").alias("row")))
-    return numbered.join(groups.where("kept").select(F.col("row").alias("_row")), "_row", "left_semi").drop("_row")
+    numbered, _ = SharedTables(docs.sparkSession).write(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")))
+    groups = _group_equal_texts(numbered.select("document.doc_id", "document.text", "row"))
+    return numbered.join(groups.where("kept").select("row"), "row", "left_semi").select("document.*")
 
 
 def _group_equal_texts(docs: DataFrame) -> DataFrame:
     tables = SharedTables(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), "row")
-    state = (texts.mapInArrow(_combine_equal_texts, _COMBINED)
-             .withColumns({"id": F.monotonically_increasing_id(), "group": F.lit(0).cast("long")}))
-    finished, width, path = [], FIRST_DIGIT_BYTES, None
-    while True:
-        same = Window.partitionBy("group", "digit")
+    state, path = tables.write(texts.mapInArrow(_combine_equal_texts, _COMBINED)
+                               .withColumns({"id": F.monotonically_increasing_id(), "group": F.lit(0).cast("long"), "open": F.lit(True)}))
+    finished, width = [], FIRST_DIGIT_BYTES
+    while not state.isEmpty():
+        digit = F.substring("rest", 1, width).alias("digit")
+        shared = (state.select("id", "group", digit).groupBy("group", "digit").agg(F.min("id").alias("next"), F.count(F.lit(1)).alias("together"))
+                  .where("together > 1"))
         split, written = tables.write(
-            state.select("id", "members", "text_sha256", "group",
-                         F.substring("rest", 1, width).alias("digit"),
-                         F.expr(f"substring(rest, {width + 1})").alias("rest"))
-            .withColumns({"together": F.count(F.lit(1)).over(same), "next": F.min("id").over(same)})
-            .withColumn("open", (F.col("together") > 1) & (F.length("digit") == width))
-            .select("id", "members", "text_sha256", F.col("next").alias("group"), "open",
+            state.select("id", "members", "text_sha256", "group", digit, F.expr(f"substring(rest, {width + 1})").alias("rest"))
+            .join(shared, ["group", "digit"], "left")
+            .withColumn("open", F.col("next").isNotNull() & (F.length("digit") == width))
+            .select("id", "members", "text_sha256", F.coalesce("next", "id").alias("group"), "open",
                     F.when(F.col("open"), F.col("rest")).alias("rest")))
-        if path:
-            done, _ = tables.write(state.sparkSession.read.parquet(path).where(~F.col("open"))
-                                   .select("group", "members", "text_sha256"))
-            finished.append(done)
-            tables.remove(path)
-        path = written
-        state = split.where("open").drop("open")
+        tables.remove(path)
+        done, _ = tables.write(split.where("not open").select("id", "group", "members", "text_sha256"))
+        finished.append(done)
+        state, path = split.where("open"), written
         width *= DIGIT_GROWTH
-        if state.isEmpty():
-            finished.append(split.select("group", "members", "text_sha256"))
-            break
-    return _choose_kept(finished)
+    return _choose_kept(finished or [state.select("id", "group", "members", "text_sha256")])
 
 
 def _choose_kept(finished: list[DataFrame]) -> DataFrame:
@@ -103,9 +99,8 @@ def _choose_kept(finished: list[DataFrame]) -> DataFrame:
     rank = F.transform("members", lambda m, i: F.struct(
         (-m["n_chars"]).alias("fewer"), m["doc_id"].isNull().alias("no_id"), m["doc_id"].alias("doc_id"), i.alias("at")))
     groups = groups.withColumn("best", F.array_min(rank)).withColumn(
-        "row", F.struct("best.fewer", "best.no_id", "best.doc_id", F.monotonically_increasing_id().alias("id"), "best.at"))
-    same = Window.partitionBy("group")
-    groups = groups.withColumns({"keep": F.min("row").over(same), "group_size": F.sum(F.size("members")).over(same)})
-    return (groups.select("keep", "row", "group_size", "text_sha256", F.posexplode("members").alias("at", "member"))
+        "row", F.struct("best.fewer", "best.no_id", "best.doc_id", "id", "best.at"))
+    kept = groups.groupBy("group").agg(F.min("row").alias("keep"), F.sum(F.size("members")).alias("group_size"))
+    return (groups.join(kept, "group").select("keep", "row", "group_size", "text_sha256", F.posexplode("members").alias("at", "member"))
             .select(F.col("member.doc_id").alias("doc_id"), F.col("keep.doc_id").alias("keep_id"), "group_size",
                     ((F.col("row") == F.col("keep")) & (F.col("at") == F.col("keep.at"))).alias("kept"), "text_sha256", "member.row"))

@@ -159,7 +159,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     shingle. Texts without words, and null texts, have no shingles and are linked with nothing.
     A null doc_id never becomes a component_id while another id is there.
     """
-    rows = _classes(docs.withColumn("_row", F.monotonically_increasing_id()), words, threshold, SharedTables(docs.sparkSession))
+    rows = _classes(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("_row")), words, threshold, SharedTables(docs.sparkSession))
     least = rows.groupBy("class").agg(F.min("doc_id").alias("component_id"))
     return (rows.join(least, "class")
             .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
@@ -171,13 +171,13 @@ def keep_one_of_similar(docs: DataFrame, words: int = 5, threshold: float = 0.8)
     Texts without words are in no group and stay.
     """
     tables, working = SharedTables(docs.sparkSession), SharedTables(docs.sparkSession)
-    numbered, _ = tables.write(docs.withColumn("_row", F.monotonically_increasing_id()))
+    numbered, _ = tables.write(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("_row")))
     kept, _ = tables.write(
-        _classes(numbered, words, threshold, working).groupBy("class")
+        _classes(numbered.select("document.doc_id", "document.text", "_row"), words, threshold, working).groupBy("class")
         .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")).select(F.col("first.row").alias("_row")))
     working.clear()  # signatures and texts of the comparison, before the documents are shuffled
     # Row numbers take far less room in files than in memory, so their file size is no bound for a broadcast.
-    return numbered.join(kept.hint("merge"), "_row", "left_semi").drop("_row")
+    return numbered.join(kept.hint("merge"), "_row", "left_semi").select("document.*")
 
 
 def _classes(docs: DataFrame, words: int, threshold: float, tables: SharedTables) -> DataFrame:

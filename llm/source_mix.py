@@ -199,33 +199,47 @@ def mixed_word_counts(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
                     F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
 
 
+def _continuous(spans: list[dict]) -> Iterator[tuple[int, int]]:
+    """First and end words of the parts that spans cover without a gap."""
+    begin = end = None
+    for span in sorted(spans, key=lambda s: s["from_word"]):
+        if span["from_word"] != end:
+            if end is not None:
+                yield begin, end
+            begin = span["from_word"]
+        end = span["to_word"]
+    yield begin, end
+
+
 def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each continuous part of a text."""
     for batch in batches:
-        texts, spans = [], batch["spans"].to_pylist()
-        for row, end, content, offsets in text_slices(batch["text"].cast(pa.string())):
+        spans = batch["spans"].to_pylist()
+        for row, end, content, offsets in text_slices(batch["text"]):
             starts, ends, words = find_words(content, offsets)
-            data = content.tobytes()
+            data, texts, rows = content.tobytes(), [], []
             for k in range(end - row):
-                cut = []
-                for span in sorted(spans[row + k], key=lambda s: s["from_word"]):
-                    first, last = words[k] + span["from_word"], words[k] + span["to_word"]
-                    stop = offsets[k + 1] if last == words[k + 1] else starts[last]
-                    cut.append(data[offsets[k] if span["from_word"] == 0 else starts[first]:stop])
-                texts.append(b"".join(cut).decode("utf-8"))
-        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+                for from_word, to_word in _continuous(spans[row + k]):
+                    first, last = words[k] + from_word, words[k] + to_word
+                    begin = offsets[k] if from_word == 0 else starts[first]
+                    texts.append(data[begin:offsets[k + 1] if last == words[k + 1] else ends[last - 1]].decode("utf-8"))
+                    rows.append(row + k)
+            yield pa.RecordBatch.from_arrays([batch["document"].take(pa.array(rows, pa.int64())), pa.array(texts, pa.string())], names=["document", "text"])
 
 
 def mixed_documents(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
-    """The mix as documents: a row for each document and pass, with the words that the pass takes of it.
+    """The mix as documents: for each document and pass, a row for every continuous part that the pass takes of it.
 
-    All columns of the input are kept; a document that is taken whole keeps its text as it is, and
-    n_chars, if there is one, is that of the new text. Documents without words are left out.
+    All columns of the input are kept, whatever their names; a document that is taken whole keeps its
+    text as it is, and n_chars, if there is one, is that of the new text. Parts that did not follow
+    each other are never joined. Documents without words are left out.
     """
-    columns = docs.columns
-    if not docs.schema["text"].dataType == T.StringType():
-        docs = docs.withColumn("text", F.col("text").cast("string"))
-    sized, _, spans = _plan_mix(docs, plan, columns)
+    packed = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("document"), "doc_id",
+                         F.col("source").cast("string").alias("source"), F.col("text").cast("string").alias("text"))
+    sized, _, spans = _plan_mix(packed, plan, packed.columns)
     passes = spans.groupBy("_row", "passed").agg(F.collect_list(F.struct("from_word", "to_word")).alias("spans"))
-    chosen = sized.join(passes, "_row").select(*columns, "spans")
-    mixed = chosen.mapInArrow(_cut_texts, chosen.schema).drop("spans")
-    return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in columns else mixed
+    chosen = sized.join(passes, "_row").select("document", "text", "spans")
+    mixed = chosen.mapInArrow(_cut_texts, chosen.drop("spans").schema)
+    made = {"text": F.col("text"), "n_chars": F.length("text")}
+    return mixed.select(*[(made[field.name].cast(field.dataType) if field.name in made else F.col("document").getField(field.name))
+                          .alias(field.name) for field in docs.schema.fields])

@@ -259,3 +259,19 @@ def test_pipeline_stages_keep_the_documents_columns(spark, data_dir):
         if name != "source_mix":
             assert 0.8 * before <= docs.count() <= before
     assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).count() == docs.count()
+
+
+def test_mixed_rows_are_continuous_parts_of_their_documents(spark):
+    texts = [" ".join(f"d{i}w{n}" for n in range(40 + 37 * (i % 9))) + " " for i in range(300)]
+    table = spark.createDataFrame([(i, t, f"s{i % 4}", "kept") for i, t in enumerate(texts)], "doc_id long, text string, source string, spans string")
+    mixed = source_mix.mixed_documents(table).collect()
+    assert all(row.text in texts[row.doc_id] and row.spans == "kept" for row in mixed)
+    assert sum(len(row.text.split()) for row in mixed) == sum(r.taken for r in source_mix.mixed_word_counts(table).collect())
+
+
+def test_columns_with_inner_names_are_kept(docs):
+    clashing = docs.withColumns({name: F.lit(name) for name in ("_row", "_words", "row", "passed", "spans", "document", "group")})
+    for keep in (exact_dedup.keep_one_of_equal, near_dedup.keep_one_of_similar, source_mix.mixed_documents):
+        found = keep(clashing)
+        assert found.schema.names == clashing.schema.names
+        assert all(row["_row"] == "_row" and row["spans"] == "spans" for row in found.collect())
