@@ -220,6 +220,38 @@ def test_text_probabilities(docs, none):
     assert context_mixing.score_texts(none, learn).count() == 0
 
 
+def test_the_word_before_counts(spark):
+    draw = random.Random(6)
+    after = {word: draw.sample(WORDS, 3) for word in WORDS}  # invented texts in which three words can follow each word
+
+    def text() -> str:
+        words = [draw.choice(WORDS)]
+        while len(words) < 60:
+            words.append(draw.choice(after[words[-1]]))
+        return " ".join(words)
+
+    held_out = [text() for _ in range(20)]
+    rows = [(i, text()) for i in range(100, 700)] + list(enumerate(held_out)) + [(20 + i, " ".join(sorted(t.split()))) for i, t in enumerate(held_out)]
+    scored = {r.doc_id: r for r in context_mixing.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 100).collect()}
+    # The same words in another order are less likely, and by as much as the pair counts say.
+    counts, pairs = Counter(), Counter()
+    for i, learned in rows[:600]:
+        words = ["\n", *learned.split(), "\n"]
+        counts.update(words[1:])
+        pairs.update(zip(words, words[1:]))
+    total = sum(counts.values())
+    gain = lambda t: sum(math.log10(1 + pairs[p] / (context_mixing.PRIOR * counts[p[1]] / total)) for p in zip(["\n", *t.split()], [*t.split(), "\n"]))
+    for i, t in enumerate(held_out):
+        assert scored[i].score > scored[i].base_score and scored[i].score > scored[20 + i].score
+        assert scored[i].score - scored[20 + i].score == pytest.approx(gain(t) - gain(rows[620 + i][1]), abs=0.2)
+
+
+def test_held_out_texts_are_likelier_than_by_word_frequency(spark, data_dir):
+    table = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    scored = context_mixing.score_texts(table, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 != 0).where("not learned").toPandas()
+    assert scored["score"].mean() > scored["base_score"].mean()
+
+
 def test_gates_are_learned_on_every_word(spark, monkeypatch):
     learned, learn_gates = [], context_mixing._learn_gates
     monkeypatch.setattr(context_mixing, "_learn_gates", lambda *given: learned.append(learn_gates(*given)) or learned[-1])
