@@ -22,8 +22,6 @@ _EVENT = ("event_id BIGINT, seq BIGINT, ts_us BIGINT, kind STRING, visibility ST
           "viewport_h INT, track STRING, href STRING, is_whatsapp_link BOOLEAN, flush_reason STRING")
 _ENGAGEMENT = ("load_seq BIGINT, load_us BIGINT, visibility STRING, last_seq BIGINT, last_us BIGINT, last_visibility STRING, "
                "visible_us BIGINT, max_scroll BIGINT, click_counts STRING, whatsapp BIGINT, instagram BIGINT, telegram BIGINT, newest_us BIGINT")
-CLICK_COLUMNS = ["event_id", "seq", "ts_us", "href", "page_url"]
-_CLICK = "event_id BIGINT, seq BIGINT, ts_us BIGINT, href STRING, page_url STRING"
 
 
 class _OrderedFold(StatefulProcessor):
@@ -136,34 +134,3 @@ class PageViewEngagement(_OrderedFold):
             "external_redirects": s["whatsapp"] + s["instagram"] + s["telegram"],
             "redirected_to_whatsapp": s["whatsapp"] > 0, "redirected_to_instagram": s["instagram"] > 0,
             "closed": kind == "flush" and row["flush_reason"] in CLOSING_REASONS}
-
-
-class ClickCooldown(_OrderedFold):
-    """The click cooldown of one key; returns the accepted clicks.
-
-    Once the watermark is ``ms`` past the last accepted click, any later click is accepted anyway,
-    so the key's state goes.
-    """
-
-    columns, row_type, order = CLICK_COLUMNS, _CLICK, ("ts_us", "seq", "event_id")
-
-    def __init__(self, ms: int):
-        self.ms = ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        super().init(handle)
-        self.accepted = handle.getValueState("accepted", "ts_us BIGINT")
-
-    def fold(self, key, rows, more, watermark_ms):
-        last = before = self.accepted.get()[0] if self.accepted.exists() else None
-        page_view_id, event_type, source_section, button_text, _ = key
-        for row in rows:
-            if last is None or row["ts_us"] - last >= self.ms * 1000:
-                last = row["ts_us"]
-                yield Row(event_id=row["event_id"], page_view_id=page_view_id, seq=row["seq"], ts_us=last, event_type=event_type,
-                          button_text=button_text, source_section=source_section, href=row["href"], page_url=row["page_url"])
-        if not more and last is not None and last // 1000 + self.ms < watermark_ms:
-            self.accepted.clear()
-        elif last != before:
-            self.accepted.update((last,))
-            self.handle.registerTimer(last // 1000 + self.ms + 1)

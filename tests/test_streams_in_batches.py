@@ -167,3 +167,26 @@ def test_a_busy_device_meets_in_partial_sessions(spark, scratch, capsys):
     query.explain()
     plan = capsys.readouterr().out
     assert "MergingSessions" in plan[plan.index("Exchange hashpartitioning(device_id"):]
+
+
+def test_click_cooldown_over_five_batches_with_a_stop(spark, scratch, capsys):
+    # Made-up clicks: bursts of a few keys that go on from file to file, some exactly one cooldown apart; then the stream goes on elsewhere.
+    step = "cast(1700000000000000 + id * 400000 + if(id % 7 = 0, 1, 0) + id div 50 * 1200000 as long)"
+    clicks = spark.range(1000).selectExpr("id", f"{step} as us", "concat('p', id % 3) as page", "if(id % 2 = 0, null, 'h') as href")
+    rows = clicks.unionByName(spark.createDataFrame([(9000, 1_800_000_000_000_000, "last", None)], "id long, us long, page string, href string"))
+    values = {"event_id": F.col("id"), "page_view_id": F.col("page"), "seq": F.col("id"), "kind": F.lit("click"), "meta_event": F.lit("Lead"),
+              "href": F.col("href"), "inner_text": F.lit("go"), "ts": F.timestamp_micros("us")}
+    events = rows.select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in TABLES["page_events"].fields])
+    for ms in (1200, 0):
+        folder = f"{scratch}/{ms}"
+        for numbers in ([1, 2, 3], [4, 5]):
+            _write_files(spark, events, folder + "/page_events.parquet", "ts", numbers)
+            query = jobs.stream_click_cooldown(stream_path(spark, folder, "page_events", 1), folder + "/out", folder + "/checkpoint", ms)
+            query.awaitTermination()
+        found = spark.read.parquet(folder + "/out")
+        want = conversions.click_cooldown(events, ms).where("page_view_id <> 'last'")
+        assert _rows(found, want.columns) == _rows(want, want.columns)
+    # The state is kept by Spark's own operators, without a call to Python for every key.
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "SessionWindowStateStoreSave" in plan and "Python" not in plan
