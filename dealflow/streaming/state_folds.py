@@ -1,9 +1,12 @@
-"""Ordered per-key folds over event streams, as processors of ``transformWithState``.
+"""The ordered fold of page views over the event stream, as a processor of ``transformWithState``.
 
-Rows of one key arrive in any order. Each processor keeps the rows it cannot fold yet in its
-state, one entry per row, and folds in event order the leading rows whose event time is below the
-watermark: a row that arrives later and is not late has an event time at or above the watermark,
-so it cannot belong before them. A timer folds what is left once the watermark has passed it.
+Rows of a page view arrive in any order. The processor keeps the rows it cannot fold yet in its
+state and folds in event order the leading rows whose event time is below the watermark: a row that
+arrives later and is not late has an event time at or above the watermark, so it cannot belong before
+them. A timer folds what is left once the watermark has passed it.
+
+Every call to the state store and every typed row in it costs far more than folding a row, so page
+views are kept in groups and a group's state is read and written as one JSON text.
 """
 
 from __future__ import annotations
@@ -14,51 +17,25 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import Row
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import ValueState
 
 CLOSING_REASONS = ("pagehide", "beforeunload")
-EVENT_COLUMNS = ["event_id", "seq", "ts_us", "kind", "visibility", "scroll_top", "scroll_height", "viewport_h", "track",
+EVENT_COLUMNS = ["page_view_id", "event_id", "seq", "ts_us", "kind", "visibility", "scroll_top", "scroll_height", "viewport_h", "track",
                  "href", "is_whatsapp_link", "flush_reason"]
-_EVENT = ("event_id BIGINT, seq BIGINT, ts_us BIGINT, kind STRING, visibility STRING, scroll_top DOUBLE, scroll_height INT, "
-          "viewport_h INT, track STRING, href STRING, is_whatsapp_link BOOLEAN, flush_reason STRING")
-_ENGAGEMENT = ("load_seq BIGINT, load_us BIGINT, visibility STRING, last_seq BIGINT, last_us BIGINT, last_visibility STRING, "
-               "visible_us BIGINT, max_scroll BIGINT, click_counts STRING, whatsapp BIGINT, instagram BIGINT, telegram BIGINT, newest_us BIGINT")
-
-
-class _OrderedFold(StatefulProcessor):
-    """Keeps waiting rows and hands over those that are complete, in order."""
+_ENGAGEMENT_COLUMNS = ["page_view_id", "load_seq", "load_us", "visibility", "last_seq", "last_us", "last_visibility", "visible_us", "max_scroll",
+                       "click_counts", "whatsapp", "instagram", "telegram", "newest_us"]
 
-    columns: list[str]
-    row_type: str
-    order: tuple[str, ...]
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.waiting = handle.getListState("waiting", self.row_type)
 
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        arrived = [{name: row[name] for name in self.columns} for row in rows]
-        self.handle.registerTimer(max(row["ts_us"] for row in arrived) // 1000 + 1)
-        yield from self._advance(key, arrived, timerValues.getCurrentWatermarkInMs())
+def _read(state: ValueState, columns: list[str]) -> list[dict]:
+    held = state.get()
+    return [dict(zip(columns, row)) for row in json.loads(held[0])] if held else []
 
-    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        yield from self._advance(key, [], timerValues.getCurrentWatermarkInMs())
-
-    def _advance(self, key: tuple, arrived: list[dict], watermark_ms: int) -> Iterator[Row]:
-        held = [dict(zip(self.columns, row)) for row in self.waiting.get()] if self.waiting.exists() else []
-        rows = sorted(held + arrived, key=lambda row: tuple(row[name] for name in self.order))
-        complete = next((at for at, row in enumerate(rows) if row["ts_us"] >= watermark_ms * 1000), len(rows))
-        if complete == len(rows):
-            self.waiting.clear()
-        elif arrived or complete:
-            self.waiting.put([tuple(row[name] for name in self.columns) for row in rows[complete:]])
-        yield from self.fold(key, rows[:complete], complete < len(rows), watermark_ms)
-
-    def fold(self, key: tuple, rows: list[dict], more: bool, watermark_ms: int) -> Iterator[Row]:
-        """Fold complete rows; ``more`` tells that others still wait."""
-        raise NotImplementedError
 
-    def close(self) -> None:
-        pass
+def _write(state: ValueState, columns: list[str], rows: list[dict]) -> None:
+    if rows:
+        state.update((json.dumps([[row[name] for name in columns] for row in rows], separators=(",", ":")),))
+    else:
+        state.clear()
 
 
 def _scroll_pct(row: dict) -> int | None:
@@ -68,40 +45,70 @@ def _scroll_pct(row: dict) -> int | None:
     return min(100, max(0, int(Decimal(row["scroll_top"] / d * 100).quantize(Decimal(1), rounding=ROUND_HALF_UP))))
 
 
-class PageViewEngagement(_OrderedFold):
-    """Running engagement of a page view; one snapshot for each folded load or flush row.
+class PageViewEngagement(StatefulProcessor):
+    """Running engagement of a group of page views; one snapshot for each folded load or flush row.
 
     A page may be left open and flush again much later, so its summary stays until the watermark
     is ``retention_ms`` past the page view's newest row. Then all its state goes.
     """
 
-    columns, row_type, order = EVENT_COLUMNS, _EVENT, ("seq", "event_id")
-
     def __init__(self, retention_ms: int):
         self.retention_ms = retention_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        super().init(handle)
-        self.engagement = handle.getValueState("engagement", _ENGAGEMENT)
-
-    def fold(self, key, rows, more, watermark_ms):
-        names = [field.split()[0] for field in _ENGAGEMENT.split(", ")]
-        if self.engagement.exists():
-            s = dict(zip(names, self.engagement.get()))
-        else:
-            s = dict.fromkeys(names) | dict.fromkeys(("visible_us", "whatsapp", "instagram", "telegram", "newest_us"), 0)
+        self.handle = handle
+        self.waiting = handle.getValueState("waiting", "rows STRING")
+        self.engagement = handle.getValueState("engagement", "views STRING")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        arrived = [{name: row[name] for name in EVENT_COLUMNS} for row in rows]
+        yield from self._advance(arrived, timerValues.getCurrentWatermarkInMs())
+
+    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        yield from self._advance([], timerValues.getCurrentWatermarkInMs())
+
+    def close(self) -> None:
+        pass
+
+    def _advance(self, arrived: list[dict], watermark_ms: int) -> Iterator[Row]:
+        """Fold the rows that are complete and set a timer for the next change."""
+        views, waiting, folded = {}, [], 0
+        for row in _read(self.waiting, EVENT_COLUMNS) + arrived:
+            views.setdefault(row["page_view_id"], []).append(row)
+        engagement = {s["page_view_id"]: s for s in _read(self.engagement, _ENGAGEMENT_COLUMNS)}
+        due = []
+        for view, rows in views.items():
+            rows.sort(key=lambda row: (row["seq"], row["event_id"]))
+            complete = next((at for at, row in enumerate(rows) if row["ts_us"] >= watermark_ms * 1000), len(rows))
+            if complete:
+                folded += complete
+                yield from self._fold(engagement, view, rows[:complete])
+            if complete < len(rows):
+                waiting += rows[complete:]
+                due.append(rows[complete]["ts_us"] // 1000 + 1)
+        if arrived or folded:
+            _write(self.waiting, EVENT_COLUMNS, waiting)
+        still_open = {row["page_view_id"] for row in waiting}
+        ends = {view: s["newest_us"] // 1000 + self.retention_ms for view, s in engagement.items()}
+        kept = [s for view, s in engagement.items() if view in still_open or ends[view] > watermark_ms]
+        if folded or len(kept) < len(engagement):
+            _write(self.engagement, _ENGAGEMENT_COLUMNS, kept)
+        due += [end for end in ends.values() if end > watermark_ms]
+        if due:
+            self.handle.registerTimer(min(due))
+
+    def _fold(self, engagement: dict[str, dict], view: str, rows: list[dict]) -> Iterator[Row]:
+        s = engagement.get(view)
+        if s is None:
+            s = engagement[view] = dict.fromkeys(_ENGAGEMENT_COLUMNS) | dict.fromkeys(("visible_us", "whatsapp", "instagram", "telegram", "newest_us"), 0)
+            s["page_view_id"] = view
         counts = json.loads(s["click_counts"] or "{}")
         for row in rows:
             snapshot = self._add(s, counts, row)
             if snapshot:
-                yield Row(event_id=row["event_id"], page_view_id=key[0], seq=row["seq"], ts_us=row["ts_us"], **snapshot)
-        if rows:
-            s["newest_us"] = max(s["newest_us"], *(row["ts_us"] for row in rows))
-            s["click_counts"] = json.dumps(counts)
-            self.engagement.update(tuple(s[name] for name in names))
-            self.handle.registerTimer(s["newest_us"] // 1000 + self.retention_ms)
-        elif not more and s["newest_us"] // 1000 + self.retention_ms <= watermark_ms:
-            self.engagement.clear()
+                yield Row(event_id=row["event_id"], page_view_id=view, seq=row["seq"], ts_us=row["ts_us"], **snapshot)
+        s["newest_us"] = max(s["newest_us"], *(row["ts_us"] for row in rows))
+        s["click_counts"] = json.dumps(counts)
 
     @staticmethod
     def _add(s: dict, counts: dict[str, int], row: dict) -> dict | None:

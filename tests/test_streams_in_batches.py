@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dealflow.operators import conversions, payloads, redirects
+from dealflow.operators import conversions, pageviews, payloads, redirects
 from dealflow.plans.jobs import CLICK_ID_PARTS, append_clicks, click_part, held_click_ids
 from dealflow.sources.schemas import TABLES
 from dealflow.sources.snapshots import PartitionedTable, SnapshotStore
@@ -190,3 +190,19 @@ def test_click_cooldown_over_five_batches_with_a_stop(spark, scratch, capsys):
     query.explain()
     plan = capsys.readouterr().out
     assert "SessionWindowStateStoreSave" in plan and "Python" not in plan
+
+
+def test_page_views_share_the_state_of_their_group(spark, scratch):
+    # Made-up page views that load, are clicked and flush in different batches; then the stream goes on elsewhere.
+    kinds = ("load", "click", "flush")
+    batches = [[(1000 * n + i, f"view-{i}", n + i / 1000, kind) for i in range(300)] for n, kind in enumerate(kinds)] + [[(9000, "last", 50.0, "load")]]
+    for batch in batches:  # every batch is a run of its own, resumed from the checkpoint
+        _events(spark, batch).write.mode("append").parquet(scratch + "/page_events.parquet")
+        query = jobs.stream_page_view_state(stream_path(spark, scratch, "page_events", 1), scratch + "/out", scratch + "/checkpoint", groups=4)
+        query.awaitTermination()
+    found = spark.read.parquet(scratch + "/out")
+    want = pageviews.page_view_snapshots(read_table(spark, scratch, "page_events")).where("page_view_id <> 'last'")
+    columns = [c for c in want.columns if c != "click_counts"]
+    assert found.count() == 600 and _rows(found, columns) == _rows(want, columns)
+    # 300 page views are held, but the state has only a few entries for each group.
+    assert sum(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"]) < 50
