@@ -27,6 +27,7 @@ from llm import (
     toxicity,
     vector_search,
 )
+from llm.word_hashes import hash_spans
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, score string"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "su", "ra") for b in ("t", "n", "rim", "dol", "pes")]
@@ -233,17 +234,73 @@ def test_the_word_before_counts(spark):
     held_out = [text() for _ in range(20)]
     rows = [(i, text()) for i in range(100, 700)] + list(enumerate(held_out)) + [(20 + i, " ".join(sorted(t.split()))) for i, t in enumerate(held_out)]
     scored = {r.doc_id: r for r in context_mixing.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 100).collect()}
-    # The same words in another order are less likely, and by as much as the pair counts say.
-    counts, pairs = Counter(), Counter()
-    for i, learned in rows[:600]:
-        words = ["\n", *learned.split(), "\n"]
-        counts.update(words[1:])
-        pairs.update(zip(words, words[1:]))
-    total = sum(counts.values())
-    gain = lambda t: sum(math.log10(1 + pairs[p] / (context_mixing.PRIOR * counts[p[1]] / total)) for p in zip(["\n", *t.split()], [*t.split(), "\n"]))
+    # The same words in another order are less likely, and by as much as a plain count of all contexts says.
+    gain = _plain_context_gains([(i, t.split(), i >= 100) for i, t in rows])
     for i, t in enumerate(held_out):
         assert scored[i].score > scored[i].base_score and scored[i].score > scored[20 + i].score
-        assert scored[i].score - scored[20 + i].score == pytest.approx(gain(t) - gain(rows[620 + i][1]), abs=0.2)
+        assert scored[i].score - scored[20 + i].score == pytest.approx(gain[i] - gain[20 + i], abs=0.2)
+
+
+def _plain_context_gains(texts) -> Counter:
+    """Gains by the one and two words before, each start of a code looked up in plain dictionaries."""
+    bits = context_mixing.CODE_BITS
+    seen = [(i, *run, learned) for i, words, learned in texts for run in zip(["\n", "\n", *words], ["\n", *words], [*words, "\n"])]
+    code = {w: int(hash_spans(np.frombuffer(w.encode(), dtype=np.uint8), np.array([0]), np.array([len(w)]))[0][0]) >> (64 - bits) for *_, w, _ in seen}
+    uses = Counter(w for *_, w, learned in seen if learned)
+    total = sum(uses.values())
+    new = min(max((sum(n == 1 for n in uses.values()) + 1) / (total + 2), 1e-6), 0.5)
+    gains, weights = Counter(), np.tile(np.array(context_mixing.FIRST_MIX), (64, 1))
+    for left in range(bits, 0, -1):
+        share, counts = Counter(), Counter()
+        for w, n in uses.items():
+            share[code[w] >> (left - 1)] += (1 - new) * n / total
+        for _, two, one, w, learned in seen:
+            counts[one, code[w] >> (left - 1)] += learned
+            counts[two, one, code[w] >> (left - 1)] += learned
+        rows = []
+        for i, two, one, w, learned in seen:
+            start, bit = code[w] >> left, (code[w] >> (left - 1)) & 1
+            zero_share, one_share = (share[2 * start + b] + new / 2 ** (bits - left + 1) for b in (0, 1))
+            p = one_share / (zero_share + one_share)
+            inputs, levels = [math.log(p / (1 - p))], []
+            for context in ((one,), (two, one)):
+                no, yes = (counts[(*context, 2 * start + b)] - (learned and bit == b) for b in (0, 1))
+                inputs.append(math.log((yes + 0.5 * p) / (no + 0.5 * (1 - p))) - inputs[0])
+                levels.append(min(int(math.log2(no + yes + 1)), 7))
+            if levels[0]:
+                rows.append((i, bit, learned, p, 8 * levels[0] + levels[1], *inputs))
+        i, bit, learned, p, gate, *inputs = (np.array(v) for v in zip(*rows))
+        weights = context_mixing._learn_weights(weights, gate[learned], [v[learned] for v in inputs], bit[learned])
+        mixed = 1 / (1 + np.exp(-sum(weights[gate, k] * v for k, v in enumerate(inputs))))
+        for text, gain in zip(i.tolist(), np.log10(np.where(bit == 1, mixed / p, (1 - mixed) / (1 - p)))):
+            gains[text] += gain
+    return gains
+
+
+def test_two_words_before_count_together(spark):
+    # Invented texts: what follows two words depends on both, and either of them alone tells nothing.
+    draw = random.Random(8)
+
+    def text(turn: int) -> str:
+        words = []
+        for _ in range(30):
+            one, two = draw.randrange(4), draw.randrange(4)
+            words += [f"first{one}", f"second{two}", f"third{(one + two + turn) % 4}"]
+        return " ".join(words)
+
+    rows = [(i, text(0)) for i in range(100, 500)] + [(i, text(i % 2)) for i in range(40)]
+    scored = {r.doc_id: r.score for r in context_mixing.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 100).collect()}
+    assert min(scored[i] for i in range(0, 40, 2)) > max(scored[i] for i in range(1, 40, 2)) + 30
+
+
+def test_busy_words_are_counted_in_parts(spark, monkeypatch):
+    draw = random.Random(9)
+    rows = [(i, " ".join(w for _ in range(40) for w in ("the", draw.choice(WORDS[:8])))) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    whole = {r.doc_id: r.score for r in context_mixing.score_texts(table, F.col("doc_id") >= 30).collect()}
+    monkeypatch.setattr(context_mixing, "PART_WORDS", 2000)
+    parts = {r.doc_id: r.score for r in context_mixing.score_texts(table, F.col("doc_id") >= 30).collect()}
+    assert parts.keys() == whole.keys() and all(parts[i] == pytest.approx(whole[i], rel=0.05) for i in whole)
 
 
 def test_held_out_texts_are_likelier_than_by_word_frequency(spark, data_dir):
