@@ -7,9 +7,12 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -303,6 +306,18 @@ def test_busy_words_are_counted_in_parts(spark, monkeypatch):
     assert parts.keys() == whole.keys() and all(parts[i] == pytest.approx(whole[i], rel=0.05) for i in whole)
 
 
+def test_listing_long_texts_takes_bounded_memory():
+    draw = np.random.default_rng(10)
+    texts = [" ".join(map(str, draw.integers(0, 50_000, 4000))) for _ in range(1000)]  # invented texts of 4 million words in one batch
+    batch = pa.RecordBatch.from_pydict({"row": range(1000), "doc_id": range(1000), "learn": [True] * 1000, "text": texts})
+    frequent, ranks = SimpleNamespace(value=[np.zeros(1, dtype=np.int64)] * 3), SimpleNamespace(value=np.zeros(1, dtype=np.uint32))
+    tracemalloc.start()
+    listed = sum(sum(found["size"].to_pylist()) for found in context_mixing._list_followers(frequent, ranks, 8, 1.0)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert listed == 4001 * 1000 and peak < 160e6
+
+
 def test_held_out_texts_are_likelier_than_by_word_frequency(spark, data_dir):
     table = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     scored = context_mixing.score_texts(table, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 != 0).where("not learned").toPandas()
