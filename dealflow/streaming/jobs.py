@@ -19,7 +19,12 @@ from pyspark.sql.types import (
 
 from dealflow.config import CLICK_COOLDOWN_MS, SESSION_GAP_MS
 from dealflow.operators import conversions, payloads, redirects
-from dealflow.operators.pageviews import ENGAGEMENT_COLUMNS
+from dealflow.operators.pageviews import (
+    ENGAGEMENT_COLUMNS,
+    outbound_flags,
+    scroll_sample_pct,
+    tracked_click,
+)
 from dealflow.sources.schemas import AUDIENCE_STATS, PAGE_SESSIONS, PAYLOAD_COLUMNS, SESSION_COLUMNS
 from dealflow.sources.snapshots import PartitionedTable, SnapshotStore, cut_lineage
 from dealflow.streaming import state_folds
@@ -181,9 +186,16 @@ def stream_page_view_state(events: DataFrame, out_path: str, checkpoint: str, la
     The state is kept by groups of page views, as each access to it costs much more than a row. A
     group's rows are held in memory at once, so ``groups`` should grow with the site; it cannot be
     changed between runs that share a checkpoint.
+
+    Events are shuffled once, to their group, with only the values that engagement is made of.
+    Copies of an event meet in the group's state and count once.
     """
-    rows = (events.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["event_id"])
-            .withColumn("ts_us", F.unix_micros("ts")).select(F.pmod(F.xxhash64("page_view_id"), F.lit(groups)).alias("view_group"), "ts", *state_folds.EVENT_COLUMNS))
+    outbound = outbound_flags()
+    rows = events.withWatermark("ts", lateness).withColumns({
+        "view_group": F.pmod(F.xxhash64("page_view_id"), F.lit(groups)), "ts_us": F.unix_micros("ts"),
+        "scroll_pct": scroll_sample_pct(), "track": F.when(tracked_click(), F.col("track")),
+        "whatsapp": outbound["wa"], "instagram": outbound["ig"], "telegram": outbound["tg"],
+    }).select("view_group", "ts", *state_folds.EVENT_COLUMNS)
     snaps = rows.groupBy("view_group").transformWithState(
         state_folds.PageViewEngagement(_seconds(retention) * 1000), SNAPSHOT_OUT, "append", "EventTime")
     out = snaps.select(

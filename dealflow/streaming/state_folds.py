@@ -5,6 +5,9 @@ state and folds in event order the leading rows whose event time is below the wa
 arrives later and is not late has an event time at or above the watermark, so it cannot belong before
 them. A timer folds what is left once the watermark has passed it.
 
+For the same reason a copy of an event that is not late finds the first one still waiting, and is
+dropped there.
+
 Every call to the state store and every typed row in it costs far more than folding a row, so page
 views are kept in groups and a group's state is read and written as one JSON text.
 """
@@ -12,16 +15,15 @@ views are kept in groups and a group's state is read and written as one JSON tex
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
-from decimal import ROUND_HALF_UP, Decimal
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Row
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.stateful_processor import ValueState
 
 CLOSING_REASONS = ("pagehide", "beforeunload")
-EVENT_COLUMNS = ["page_view_id", "event_id", "seq", "ts_us", "kind", "visibility", "scroll_top", "scroll_height", "viewport_h", "track",
-                 "href", "is_whatsapp_link", "flush_reason"]
+EVENT_COLUMNS = ["page_view_id", "event_id", "seq", "ts_us", "kind", "visibility", "flush_reason", "scroll_pct", "track",
+                 "whatsapp", "instagram", "telegram"]
 _ENGAGEMENT_COLUMNS = ["page_view_id", "load_seq", "load_us", "visibility", "last_seq", "last_us", "last_visibility", "visible_us", "max_scroll",
                        "click_counts", "whatsapp", "instagram", "telegram", "newest_us"]
 
@@ -38,13 +40,6 @@ def _write(state: ValueState, columns: list[str], rows: list[dict]) -> None:
         state.clear()
 
 
-def _scroll_pct(row: dict) -> int | None:
-    if row["kind"] not in ("load", "scroll", "flush") or row["scroll_top"] is None:
-        return None
-    d = max(1, (row["scroll_height"] or 0) - (row["viewport_h"] or 0))
-    return min(100, max(0, int(Decimal(row["scroll_top"] / d * 100).quantize(Decimal(1), rounding=ROUND_HALF_UP))))
-
-
 class PageViewEngagement(StatefulProcessor):
     """Running engagement of a group of page views; one snapshot for each folded load or flush row.
 
@@ -61,8 +56,7 @@ class PageViewEngagement(StatefulProcessor):
         self.engagement = handle.getValueState("engagement", "views STRING")
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        arrived = [{name: row[name] for name in EVENT_COLUMNS} for row in rows]
-        yield from self._advance(arrived, timerValues.getCurrentWatermarkInMs())
+        yield from self._advance(rows, timerValues.getCurrentWatermarkInMs())
 
     def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[Row]:
         yield from self._advance([], timerValues.getCurrentWatermarkInMs())
@@ -70,10 +64,15 @@ class PageViewEngagement(StatefulProcessor):
     def close(self) -> None:
         pass
 
-    def _advance(self, arrived: list[dict], watermark_ms: int) -> Iterator[Row]:
+    def _advance(self, arrived: Iterable[Row], watermark_ms: int) -> Iterator[Row]:
         """Fold the rows that are complete and set a timer for the next change."""
+        events = {row["event_id"]: row for row in _read(self.waiting, EVENT_COLUMNS)}
+        held = len(events)
+        for row in arrived:
+            if row["event_id"] not in events:
+                events[row["event_id"]] = {name: row[name] for name in EVENT_COLUMNS}
         views, waiting, folded = {}, [], 0
-        for row in _read(self.waiting, EVENT_COLUMNS) + arrived:
+        for row in events.values():
             views.setdefault(row["page_view_id"], []).append(row)
         engagement = {s["page_view_id"]: s for s in _read(self.engagement, _ENGAGEMENT_COLUMNS)}
         due = []
@@ -86,7 +85,7 @@ class PageViewEngagement(StatefulProcessor):
             if complete < len(rows):
                 waiting += rows[complete:]
                 due.append(rows[complete]["ts_us"] // 1000 + 1)
-        if arrived or folded:
+        if len(events) > held or folded:
             _write(self.waiting, EVENT_COLUMNS, waiting)
         still_open = {row["page_view_id"] for row in waiting}
         ends = {view: s["newest_us"] // 1000 + self.retention_ms for view, s in engagement.items()}
@@ -122,15 +121,12 @@ class PageViewEngagement(StatefulProcessor):
             if s["last_visibility"] != "hidden":
                 s["visible_us"] += max(0, row["ts_us"] - s["last_us"])
         s["last_seq"], s["last_us"], s["last_visibility"] = row["seq"], row["ts_us"], s["visibility"] or "visible"
-        pct = _scroll_pct(row)
-        if pct is not None:
-            s["max_scroll"] = max(s["max_scroll"] or 0, pct)
-        if kind == "click" and row["track"]:
+        if row["scroll_pct"] is not None:
+            s["max_scroll"] = max(s["max_scroll"] or 0, row["scroll_pct"])
+        if row["track"]:
             counts[row["track"]] = counts.get(row["track"], 0) + 1
-            href = row["href"] or ""
-            s["whatsapp"] += bool(row["is_whatsapp_link"])
-            s["instagram"] += "instagram.com/" in href
-            s["telegram"] += "t.me/" in href or "telegram.me/" in href
+            for name in ("whatsapp", "instagram", "telegram"):
+                s[name] += row[name]
         if kind not in ("load", "flush") or s["load_seq"] is None:
             return None
         return {

@@ -206,3 +206,20 @@ def test_page_views_share_the_state_of_their_group(spark, scratch):
     assert found.count() == 600 and _rows(found, columns) == _rows(want, columns)
     # 300 page views are held, but the state has only a few entries for each group.
     assert sum(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"]) < 50
+
+
+def test_copies_of_an_event_count_once_in_a_page_view_after_one_shuffle(spark, scratch, capsys):
+    # Made-up events: copies in the same file, in a later file while the first one waits, and after it has been counted.
+    load, click, flush = (1, "v", 0.0, "load"), (2, "v", 0.1, "click"), (3, "v", 0.2, "flush")
+    for batch in ([load, load, click], [click, load, flush, flush], [(4, "other", 5.0, "load")], [load, click, flush], [(5, "last", 50.0, "load")]):
+        events = _events(spark, batch).withColumn("track", F.when(F.col("kind") == "click", "buy"))
+        events.withColumn("href", F.when(F.col("kind") == "click", "https://t.me/deals")).write.mode("append").parquet(scratch + "/page_events.parquet")
+        query = jobs.stream_page_view_state(stream_path(spark, scratch, "page_events", 1), scratch + "/out", scratch + "/checkpoint")
+        query.awaitTermination()
+        if batch[0] == load and len(batch) == 3:
+            query.explain()
+            assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    found = {row.event_id: row for row in spark.read.parquet(scratch + "/out").collect()}
+    assert sorted(found) == [1, 3, 4] and spark.read.parquet(scratch + "/out").count() == 3
+    assert found[1].click_counts == {} and found[3].click_counts == {"buy": 1} and found[3].external_redirects == 1
+    assert found[3].duration_ms == found[3].visible_ms == 720_000
