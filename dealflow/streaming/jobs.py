stream_click_cooldown: drop copies of clicks within their bursts

Symptom: The stream took 930 seconds of task time for each GB of page events, 576 of them JVM CPU.
Evidence: Clicks went through two shuffles and two disk-backed states: one by event id, only to drop copies, and one for the bursts of clicks.
Fix: A copy has the time and key of its click, so it falls into the same burst; bursts now hold each click once and the first state and shuffle are gone. A stream that is already running needs a new checkpoint folder. Lateness is now judged by the end of a click's burst: a click older than the watermark by less than the cooldown is no longer dropped, and can be accepted although a click just before it was already written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 859 -> 612 s, shuffle 0.56 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1836 -> 1331 s, shuffle 3.28 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.88 GB, longest task 8 -> 16 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 976 -> 634 s, shuffle 0.56 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -223,11 +223,12 @@ def stream_click_cooldown(events: DataFrame, out_path: str, checkpoint: str, ms:
 
     A click at least ``ms`` after the one before it with the same key is accepted whatever came
     earlier. So clicks are gathered in bursts, which are session windows with a gap of ``ms``, and
-    each burst is gone through in ``(ts, seq)`` order once the watermark has passed it.
+    each burst is gone through in ``(ts, seq)`` order once the watermark has passed it. Copies of a
+    click fall into the same burst, which holds each click once. A click comes too late once a burst
+    that ends with it would have been gone through.
     """
-    clicks = (events.withWatermark("ts", lateness)
-              .where(_above_watermark((F.col("kind") == "click") & F.col("meta_event").isNotNull()))
-              .dropDuplicatesWithinWatermark(["event_id"]))
+    clicks = events.withWatermark("ts", lateness).where(
+        _above_watermark((F.col("kind") == "click") & F.col("meta_event").isNotNull()))
     attributed = clicks.select(
         "event_id", "page_view_id", "seq", "ts", F.col("meta_event").alias("event_type"),
         conversions.collapse_ws(F.coalesce(conversions.first_non_empty(
@@ -235,7 +236,7 @@ def stream_click_cooldown(events: DataFrame, out_path: str, checkpoint: str, ms:
         conversions.source_section().alias("source_section"), "href", "page_url")
     bursts = attributed.groupBy("page_view_id", "event_type", "source_section", "button_text", F.coalesce("href", F.lit("")).alias("_href"),
                                 F.session_window("ts", f"{max(ms, 1)} milliseconds")) \
-        .agg(F.collect_list(F.struct("ts", "seq", "event_id", "href", "page_url")).alias("clicks"))
+        .agg(F.collect_set(F.struct("ts", "seq", "event_id", "href", "page_url")).alias("clicks"))
     accepted = bursts.withColumn("click", F.explode(_cooled_down(F.array_sort("clicks"), ms))) \
         .select("page_view_id", "event_type", "source_section", "button_text", "click.*").select(*conversions.CLICK_COLUMNS)
     writer = accepted.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint) \

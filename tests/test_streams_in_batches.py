@@ -223,3 +223,18 @@ def test_copies_of_an_event_count_once_in_a_page_view_after_one_shuffle(spark, s
     assert sorted(found) == [1, 3, 4] and spark.read.parquet(scratch + "/out").count() == 3
     assert found[1].click_counts == {} and found[3].click_counts == {"buy": 1} and found[3].external_redirects == 1
     assert found[3].duration_ms == found[3].visible_ms == 720_000
+
+
+def test_copies_of_a_click_count_once_after_one_shuffle(spark, scratch, capsys):
+    # Made-up clicks: copies in the same file, in a later file while the first one waits, and after it has been written.
+    first, soon, later = (1, "v", 0.0, "click"), (2, "v", 0.0002, "click"), (3, "v", 0.1, "click")
+    batches = [[first, first, soon], [soon, first, later, later], [(4, "other", 5.0, "click")], [first, soon, later], [(5, "last", 50.0, "click")]]
+    for ms, want in ((1200, [1, 3, 4]), (0, [1, 2, 3, 4])):
+        folder = f"{scratch}/{ms}"
+        for batch in batches:
+            _events(spark, batch).withColumn("meta_event", F.lit("Lead")).write.mode("append").parquet(folder + "/page_events.parquet")
+            query = jobs.stream_click_cooldown(stream_path(spark, folder, "page_events", 1), folder + "/out", folder + "/checkpoint", ms)
+            query.awaitTermination()
+        assert sorted(row.event_id for row in spark.read.parquet(folder + "/out").collect()) == want
+    query.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
