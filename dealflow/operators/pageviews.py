page_view_snapshots: store events by bucket and count tracks in one pass

Symptom: The query wrote 521 MB of shuffle and read 526 MB for 37 MB of page events.
Evidence: Stored events lay spread by all their values, so the summaries of their buckets hardly shrank before the shuffle (892,500 rows for 150,000 buckets, twice), and clicks per track were counted and joined through three more shuffles.
Fix: The shuffle that removes repeated events now brings each bucket together, so only finished summaries travel; clicks per track come from one aggregate instead of a union, a distinct and a join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1451 -> 1185 s, shuffle 5.79 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 581 -> 679 MB; at 6 GB of input CPU 4747 -> 3773 s, shuffle 38.18 -> 21.62 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 990 -> 893 MB; with hot keys, at 1 GB of input CPU 1383 -> 1062 s, shuffle 5.80 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 581 -> 679 MB.

@@ -332,6 +332,10 @@ def _prefix(col: str, w) -> Column:
 SNAPSHOT_COLUMNS = ("seq", "ts", "visibility", "flush_reason", *SCROLL_COLUMNS, *CLICK_COLUMNS)
 
 
+def _bucket(rows_per_bucket: int) -> Column:
+    return F.floor(F.col("seq") / F.lit(rows_per_bucket))
+
+
 def _snapshot_rows(unique: DataFrame, rows_per_bucket: int, with_click_counts: bool) -> DataFrame:
     """Load and flush rows with the cumulative engagement of their page view up to that row.
 
@@ -349,7 +353,7 @@ def _snapshot_rows(unique: DataFrame, rows_per_bucket: int, with_click_counts: b
     # The first load row sets the state (null means visible); afterwards only visibility rows change it.
     vis_value = F.when((F.col("kind") == "visibility") & F.col("visibility").isNotNull(), F.struct("seq", "visibility"))
     ev = unique.withColumns({
-        "_b": F.floor(F.col("seq") / F.lit(rows_per_bucket)), "_t": t, "_vis_value": vis_value,
+        "_b": _bucket(rows_per_bucket), "_t": t, "_vis_value": vis_value,
         "_pct": scroll_sample_pct(), "_c": F.when(tracked, 1).otherwise(0),
         "_wa": F.when(f["wa"], 1).otherwise(0), "_ig": F.when(f["ig"], 1).otherwise(0),
         "_tg": F.when(f["tg"], 1).otherwise(0)})
@@ -441,12 +445,9 @@ def _click_counts(rows: DataFrame) -> DataFrame:
     w = (Window.partitionBy("page_view_id", "_b", "_track").orderBy("seq", F.col("_is_click").desc(), "event_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     inner = both.withColumn("_n_in", F.sum("_is_click").over(w)).where(F.col("_is_click") == 0)
-    per_bucket = clicks.groupBy("page_view_id", "_track", "_b").agg(F.count(F.lit(1)).alias("_n_b"))
-    grid = markers.select("page_view_id", "_track", "_b").distinct().unionByName(
-        per_bucket.select("page_view_id", "_track", "_b")).distinct() \
-        .join(per_bucket, ["page_view_id", "_track", "_b"], "left")
+    per_bucket = both.groupBy("page_view_id", "_track", "_b").agg(F.sum("_is_click").alias("_n_b"))
     wt = Window.partitionBy("page_view_id", "_track").orderBy("_b")
-    prefix = grid.select("page_view_id", "_track", "_b", _prefix("_n_b", wt).alias("_n_before"))
+    prefix = per_bucket.select("page_view_id", "_track", "_b", _prefix("_n_b", wt).alias("_n_before"))
     counted = inner.join(prefix, ["page_view_id", "_track", "_b"]).withColumn(
         "_n", (F.col("_n_in") + F.col("_n_before")).cast("long"))
     return counted.where(F.col("_n") > 0).groupBy("event_id").agg(
@@ -455,7 +456,7 @@ def _click_counts(rows: DataFrame) -> DataFrame:
 
 def page_view_snapshots(events: DataFrame, rows_per_bucket: int = 4096) -> DataFrame:
     """One cumulative engagement snapshot per load or flush row of page views with a load."""
-    rows = cut_lineage(_snapshot_rows(_stored_events(events), rows_per_bucket, with_click_counts=True).select(
+    rows = cut_lineage(_snapshot_rows(_stored_by_bucket(events, rows_per_bucket), rows_per_bucket, with_click_counts=True).select(
         "event_id", "page_view_id", "_b", "seq", "ts", "track", "_is_snap", *ENGAGEMENT_COLUMNS[:5],
         *ENGAGEMENT_COLUMNS[6:]))
     counts = _click_counts(rows)
@@ -464,9 +465,17 @@ def page_view_snapshots(events: DataFrame, rows_per_bucket: int = 4096) -> DataF
     return snaps.select("event_id", "page_view_id", "seq", "ts", *ENGAGEMENT_COLUMNS)
 
 
-def _stored_events(events: DataFrame) -> DataFrame:
+def _stored_events(events: DataFrame, *more_columns: str) -> DataFrame:
     """Events without repeats, stored once for the ordered steps that read them several times."""
-    return cut_lineage(unique_events(events, *SNAPSHOT_COLUMNS))
+    return cut_lineage(unique_events(events, *SNAPSHOT_COLUMNS, *more_columns))
+
+
+def _stored_by_bucket(events: DataFrame, rows_per_bucket: int) -> DataFrame:
+    """Stored events of which each bucket lies in one part, so it is summed up there and only its summary is shuffled.
+
+    Repeats of an event share its bucket, so removing them takes no other shuffle.
+    """
+    return _stored_events(events.withColumn("_b", _bucket(rows_per_bucket)).repartition("page_view_id", "_b"), "_b")
 
 
 def dwell_time(events: DataFrame) -> DataFrame:

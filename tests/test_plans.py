@@ -4,6 +4,7 @@ from __future__ import annotations
 
 
 import pytest
+from pyspark.sql import functions as F
 
 from dealflow.operators import pageviews
 from dealflow.plans import jobs
@@ -41,3 +42,17 @@ def test_snapshot_event_rows_are_shuffled_by_bucket(spark, data_dir):
     assert "Exchange hashpartitioning(page_view_id#" in plan
     assert "Exchange hashpartitioning(event_id#" in plan
     assert plan.count("Window [") >= 2
+
+
+def test_snapshots_sum_up_each_bucket_where_it_is_stored(spark, data_dir):
+    events = read_table(spark, f"{data_dir}/sf0.01", "page_events")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")  # small parts would be merged into one
+    try:
+        stored = pageviews._stored_by_bucket(events, 3)
+    finally:
+        spark.conf.set(merging, before)
+    buckets = stored.select("page_view_id", "_b", F.spark_partition_id().alias("part")).distinct()
+    assert buckets.select("part").distinct().count() > 1
+    assert buckets.count() == stored.select("page_view_id", "_b").distinct().count()
